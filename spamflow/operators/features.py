@@ -131,3 +131,16 @@ def labelled_messages(corpus: DataFrame) -> DataFrame:
     """Rows whose label text is exactly 'ham' or 'spam', with numeric ``label`` and text columns."""
     labelled = corpus.withColumn("label", text.label_value("label_text")).where(F.col("label").isNotNull())
     return with_text_columns(labelled)
+
+
+def apply_featuriser(messages: DataFrame, idf: IdfModel, id_col: str = "msg_id",
+                     label_col: str = "label") -> tuple[DataFrame, DataFrame]:
+    """Featurise messages (with ``tokens`` and ``length``) using a frozen idf.
+
+    Returns ``(examples, entries)`` shaped like those of :func:`build_examples`.
+    """
+    base = messages.select(id_col, label_col, "tokens", "length")
+    counts = term_counts(base, [id_col, label_col], idf.hash_bits)
+    entries = idf.weigh(counts, [id_col, label_col]).unionByName(
+        length_entries(base, [id_col, label_col], idf.num_features))
+    return base.select(id_col, label_col, "length"), entries

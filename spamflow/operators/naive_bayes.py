@@ -118,19 +118,55 @@ class NaiveBayesModel:
                                      F.col(f"theta{c}").alias("log_theta")))
         return rows[0].unionByName(rows[1])
 
+    def freeze(self) -> "FrozenNaiveBayes":
+        """The scoring form: dense ``(index, theta0, theta1)`` and the two log priors."""
+        priors, totals = self._scalars()
+        return FrozenNaiveBayes(self.width, priors[0], priors[1], self.theta_table((priors, totals)))
+
     def predict(self, examples: DataFrame, entries: DataFrame, id_col: str = "msg_id") -> DataFrame:
         """``examples`` columns plus ``score0``, ``score1`` and ``prediction`` (0.0 or 1.0)."""
-        priors, totals = self._scalars()
-        theta = maybe_broadcast(self.theta_table((priors, totals)), self.width)
+        return self.freeze().predict(examples, entries, id_col)
+
+
+@dataclass
+class FrozenNaiveBayes:
+    """A fitted naive Bayes model as a parameter table, ready to score or save."""
+
+    width: int
+    log_prior0: float
+    log_prior1: float
+    theta: DataFrame          # index int, theta0 double, theta1 double
+
+    def predict(self, examples: DataFrame, entries: DataFrame, id_col: str = "msg_id") -> DataFrame:
+        """Score rows: ``log_prior[c] + sum_j x_j log_theta[c, j]``; larger wins, 0 on a tie.
+
+        The parameter table has ``width`` rows, so it is broadcast when that
+        bound is small; the per-row sums then need one shuffle keyed by row id.
+        """
+        theta = maybe_broadcast(self.theta, self.width)
         scores = (entries.select(id_col, "index", "value").join(theta, "index")
                   .groupBy(id_col).agg(F.sum(F.col("value") * F.col("theta0")).alias("_s0"),
                                        F.sum(F.col("value") * F.col("theta1")).alias("_s1")))
         out = (examples.join(scores, id_col, "left")
-               .withColumn("score0", F.lit(priors[0]) + F.coalesce(F.col("_s0"), F.lit(0.0)))
-               .withColumn("score1", F.lit(priors[1]) + F.coalesce(F.col("_s1"), F.lit(0.0)))
+               .withColumn("score0", F.lit(self.log_prior0) + F.coalesce(F.col("_s0"), F.lit(0.0)))
+               .withColumn("score1", F.lit(self.log_prior1) + F.coalesce(F.col("_s1"), F.lit(0.0)))
                .drop("_s0", "_s1"))
         return out.withColumn("prediction", F.when(F.col("score1") > F.col("score0"), 1.0).otherwise(0.0))
 
+    def parameter_rows(self) -> DataFrame:
+        rows = [self.theta.select(F.lit(float(c)).alias("label"), "index",
+                                  F.lit(p).alias("log_prior"), F.col(f"theta{c}").alias("log_theta"))
+                for c, p in ((0, self.log_prior0), (1, self.log_prior1))]
+        return rows[0].unionByName(rows[1])
+
+    @staticmethod
+    def from_parameter_rows(params: DataFrame, width: int) -> "FrozenNaiveBayes":
+        priors = {float(r["label"]): float(r["log_prior"])
+                  for r in params.groupBy("label").agg(F.first("log_prior").alias("log_prior")).collect()}
+        theta = (params.groupBy("index").pivot("label", [0.0, 1.0]).agg(F.first("log_theta"))
+                 .withColumnRenamed("0.0", "theta0").withColumnRenamed("1.0", "theta1"))
+        return FrozenNaiveBayes(width, priors.get(0.0, float("-inf")), priors.get(1.0, float("-inf")), theta)
+
 
 def parameter_schema() -> T.StructType:
     return T.StructType([T.StructField("label", T.DoubleType()), T.StructField("index", T.IntegerType()),

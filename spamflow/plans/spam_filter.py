@@ -27,9 +27,9 @@ def mail_examples(spark: SparkSession, root: str, hash_bits: int = DEFAULT_HASH_
     return build_examples(labelled_messages(corpus), hash_bits)
 
 
-def _split(table: ExampleTable, split: str):
+def _split(table: ExampleTable, split: str, id_col: str = "msg_id"):
     ex = table.examples.where(F.col("split") == split)
-    entries = table.entries.join(ex.select("msg_id"), "msg_id", "left_semi")
+    entries = table.entries.join(ex.select(id_col), id_col, "left_semi")
     return ex, entries
 
 
@@ -125,3 +125,60 @@ def message_features(spark: SparkSession, root: str) -> DataFrame:
     """The default example table as ``(msg_id, label, index, value)`` rows of non-zero features."""
     table = mail_examples(spark, root)
     return table.entries.select("msg_id", "label", F.col("index").cast("int"), "value")
+
+
+def model_save_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Save the trained filter with its featuriser, load both in a new session, score the test split again.
+
+    Returns one row per labelled test message with the prediction of the
+    in-memory model and that of the loaded one.
+    """
+    from spamflow.operators.features import IdfModel, apply_featuriser
+    from spamflow.operators.naive_bayes import FrozenNaiveBayes
+    from spamflow.session import fresh_dir
+    from spamflow.sources import model_store
+
+    store_root = store_root or fresh_dir(spark, "models")
+    table = mail_examples(spark, root)
+    model, _ = fit_naive_bayes(table)
+    frozen = model.freeze()
+    before = predict_test(table, model).select("msg_id", F.col("prediction").alias("prediction_before"))
+    model_store.save_tables(store_root, "tf", "NB", frozen.parameter_rows(), table.idf.doc_freq,
+                            {"hash_bits": table.idf.hash_bits, "n_docs": table.idf.n_docs, "width": table.width})
+    before_path = f"{store_root}/scored-before"
+    before.write.parquet(before_path)
+
+    fresh = spark.newSession()
+    params, doc_freq, meta = model_store.load_tables(fresh, store_root, "tf", "NB")
+    loaded = FrozenNaiveBayes.from_parameter_rows(params, int(meta["width"]))
+    idf = IdfModel(int(meta["hash_bits"]), int(meta["n_docs"]), doc_freq)
+    corpus = read_table(fresh, root, MAIL_CORPUS).where(F.col("split") == "test").select(
+        "msg_id", "split", "subject", "body", "label_text")
+    examples, entries = apply_featuriser(labelled_messages(corpus), idf)
+    after = loaded.predict(examples.select("msg_id", "label"), entries).select(
+        "msg_id", F.col("prediction").alias("prediction_after"))
+    return fresh.read.parquet(before_path).join(after, "msg_id").select(
+        "msg_id", "prediction_before", "prediction_after")
+
+
+def sentiment_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
+    """Naive Bayes on sentiment posts (0 negative, 4 positive) with the mail features, held-out fifth scored.
+
+    Posts whose id is a multiple of 5 are the test set; the text alone is
+    tokenised and its code-point length is the last feature.
+    """
+    from spamflow.functions import text
+    from spamflow.sources.tables import SENTIMENT_POSTS
+
+    posts = read_table(spark, root, SENTIMENT_POSTS).select("post_id", "sentiment", "text")
+    labelled = (posts.where(F.col("sentiment").isin(0, 4))
+                .withColumn("label", F.when(F.col("sentiment") == 4, 1.0).otherwise(0.0))
+                .withColumn("split", F.when(F.pmod(F.col("post_id"), F.lit(5)) == 0, "test").otherwise("train"))
+                .withColumn("tokens", text.without_stop_words(text.word_tokens("text")))
+                .withColumn("length", text.body_length("text")))
+    table = build_examples(labelled, DEFAULT_HASH_BITS, id_col="post_id")
+    train_ex, train_entries = _split(table, "train", "post_id")
+    model = NaiveBayesModel.fit(train_ex, train_entries, table.width)
+    test_ex, test_entries = _split(table, "test", "post_id")
+    return model.predict(test_ex.select("post_id", "label"), test_entries, id_col="post_id").select(
+        "post_id", "label", "prediction")
