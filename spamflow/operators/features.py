@@ -133,14 +133,16 @@ def labelled_messages(corpus: DataFrame) -> DataFrame:
     return with_text_columns(labelled)
 
 
-def apply_featuriser(messages: DataFrame, idf: IdfModel, id_col: str = "msg_id",
+def apply_featuriser(messages: DataFrame, idf: IdfModel, id_col="msg_id",
                      label_col: str = "label") -> tuple[DataFrame, DataFrame]:
     """Featurise messages (with ``tokens`` and ``length``) using a frozen idf.
 
-    Returns ``(examples, entries)`` shaped like those of :func:`build_examples`.
+    ``id_col`` is one key column or a list of them.  Returns ``(examples,
+    entries)`` shaped like those of :func:`build_examples`.
     """
-    base = messages.select(id_col, label_col, "tokens", "length")
-    counts = term_counts(base, [id_col, label_col], idf.hash_bits)
-    entries = idf.weigh(counts, [id_col, label_col]).unionByName(
-        length_entries(base, [id_col, label_col], idf.num_features))
-    return base.select(id_col, label_col, "length"), entries
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    base = messages.select(*ids, label_col, "tokens", "length")
+    counts = term_counts(base, [*ids, label_col], idf.hash_bits)
+    entries = idf.weigh(counts, [*ids, label_col]).unionByName(
+        length_entries(base, [*ids, label_col], idf.num_features))
+    return base.select(*ids, label_col, "length"), entries

@@ -137,17 +137,18 @@ class FrozenNaiveBayes:
     log_prior1: float
     theta: DataFrame          # index int, theta0 double, theta1 double
 
-    def predict(self, examples: DataFrame, entries: DataFrame, id_col: str = "msg_id") -> DataFrame:
+    def predict(self, examples: DataFrame, entries: DataFrame, id_col="msg_id") -> DataFrame:
         """Score rows: ``log_prior[c] + sum_j x_j log_theta[c, j]``; larger wins, 0 on a tie.
 
         The parameter table has ``width`` rows, so it is broadcast when that
         bound is small; the per-row sums then need one shuffle keyed by row id.
         """
+        ids = [id_col] if isinstance(id_col, str) else list(id_col)
         theta = maybe_broadcast(self.theta, self.width)
-        scores = (entries.select(id_col, "index", "value").join(theta, "index")
-                  .groupBy(id_col).agg(F.sum(F.col("value") * F.col("theta0")).alias("_s0"),
-                                       F.sum(F.col("value") * F.col("theta1")).alias("_s1")))
-        out = (examples.join(scores, id_col, "left")
+        scores = (entries.select(*ids, "index", "value").join(theta, "index")
+                  .groupBy(*ids).agg(F.sum(F.col("value") * F.col("theta0")).alias("_s0"),
+                                     F.sum(F.col("value") * F.col("theta1")).alias("_s1")))
+        out = (examples.join(scores, ids, "left")
                .withColumn("score0", F.lit(self.log_prior0) + F.coalesce(F.col("_s0"), F.lit(0.0)))
                .withColumn("score1", F.lit(self.log_prior1) + F.coalesce(F.col("_s1"), F.lit(0.0)))
                .drop("_s0", "_s1"))

@@ -87,8 +87,8 @@ def batch_size_comparison(spark: SparkSession, root: str, sizes=(50, 60, 70)) ->
         model, batched = fit_naive_bayes(table, b)
         scored = predict_test(table, model)
         cells = scored.agg(*metrics.confusion_cells("label", "prediction"))
-        n_batches = batched.agg(F.countDistinct("batch_id").alias("batches"))
-        rows.append(cells.crossJoin(n_batches).withColumn("batch_size", F.lit(b)))
+        n_batches = batched.agg(F.countDistinct("batch_id")).first()[0]
+        rows.append(cells.withColumn("batches", F.lit(int(n_batches))).withColumn("batch_size", F.lit(b)))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
