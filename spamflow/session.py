@@ -81,3 +81,36 @@ def is_local_file_system(path: str) -> bool:
 
 __all__ = ["build_session", "checkpoint_root", "fresh_dir", "path_exists", "local_path",
            "is_local_file_system", "os"]
+
+
+_SHIPPED: set = set()
+
+
+def ensure_workers_can_import(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session's context.
+
+    Jobs that run Python code in tasks (``mapInPandas``) need the package on
+    the executors.  Where it is not installed there, a zip of it is written
+    once per context under the shared checkpoint folder and added with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parent
+    target_dir = local_path(fresh_dir(spark, "pyfiles"))
+    if not is_local_file_system(target_dir):
+        _SHIPPED.add(key)
+        return
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "spamflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, os.path.join("spamflow", str(path.relative_to(package))))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
