@@ -109,17 +109,16 @@ class NaiveBayesModel:
 
     def parameters(self) -> DataFrame:
         """``(label, index, log_prior, log_theta)`` for both classes and every feature."""
-        priors, totals = self._scalars()
-        theta = self.theta_table((priors, totals))
-        rows = []
-        for c in CLASSES:
-            rows.append(theta.select(F.lit(float(c)).alias("label"), "index",
-                                     F.lit(priors[c]).alias("log_prior"),
-                                     F.col(f"theta{c}").alias("log_theta")))
-        return rows[0].unionByName(rows[1])
+        return self.freeze().parameter_rows()
 
     def freeze(self) -> "FrozenNaiveBayes":
-        """The scoring form: dense ``(index, theta0, theta1)`` and the two log priors."""
+        """The scoring form: dense ``(index, theta0, theta1)`` and the two log priors.
+
+        The statistics (at most two rows per feature) are materialised once, so
+        the driver-side scalars and the parameter table share one computation.
+        """
+        self.class_counts = self.class_counts.persist()
+        self.feature_sums = self.feature_sums.persist()
         priors, totals = self._scalars()
         return FrozenNaiveBayes(self.width, priors[0], priors[1], self.theta_table((priors, totals)))
 

@@ -73,9 +73,10 @@ def _report(scored: DataFrame, n_train) -> DataFrame:
 def spam_filter_report(spark: SparkSession, root: str) -> DataFrame:
     """One row: labelled train/test sizes, confusion counts and metrics of the default filter."""
     table = mail_examples(spark, root)
-    model, batched = fit_naive_bayes(table)
+    train_ex, train_entries = _split(table, "train")
+    model = NaiveBayesModel.fit(train_ex, train_entries, table.width)
     scored = predict_test(table, model)
-    n_train = table.examples.where(F.col("split") == "train").count()
+    n_train = model.class_counts.agg(F.sum("n")).first()[0] or 0
     return _report(scored, n_train)
 
 
