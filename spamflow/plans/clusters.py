@@ -88,3 +88,12 @@ def minibatch_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """Count-weighted running centroids per run, updated once per batch."""
     pts = _points(spark, root, "run_id", "batch_seq", "coords")
     return kmeans.minibatch_kmeans(pts, ["run_id"], "batch_seq", START_CENTROIDS)
+
+
+def birch_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """BIRCH per run over its batches: bounded subcluster summaries, Ward into two clusters, every point labelled."""
+    from spamflow.operators import birch
+
+    pts = _points(spark, root, "run_id", "point_id", "batch_seq", "coords", "label")
+    labelled, _ = birch.birch(pts, ["run_id"], "batch_seq", DIM, n_clusters=2)
+    return labelled.select("run_id", "point_id", "batch_seq", "cluster", "label")

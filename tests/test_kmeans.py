@@ -44,3 +44,27 @@ def test_init_picks_distinct_rows_whatever_the_partitioning(spark):
     assert len({r.point_id for r in a}) == 2
     with pytest.raises(ValueError):
         kmeans.init_centroids(df, ["run_id"], 10, 7, "point_id")
+
+
+def test_birch_labels_every_point_and_separates_blobs(spark):
+    from spamflow.operators import birch
+
+    rng = np.random.default_rng(0)
+    a = rng.normal(0, 0.3, (60, 2))
+    b = rng.normal(8, 0.3, (60, 2))
+    rows = [(1, i // 20, i, [float(x), float(y)]) for i, (x, y) in enumerate(np.vstack([a, b]))]
+    df = spark.createDataFrame(rows, "run_id long, batch_seq long, point_id long, coords array<double>")
+    labelled, subs = birch.birch(df, ["run_id"], "batch_seq", 2, n_clusters=2, cap=8)
+    got = {r.point_id: r.cluster for r in labelled.collect()}
+    assert len(got) == 120
+    assert len({got[i] for i in range(60)}) == 1 and len({got[i] for i in range(60, 120)}) == 1
+    assert got[0] != got[60]
+    assert sum(r.n for r in subs.collect()) == pytest.approx(120)
+    assert subs.count() <= 8
+
+
+def test_ward_merges_nearest_groups():
+    from spamflow.operators.birch import ward_labels
+
+    labels = ward_labels(np.ones(4), np.array([[0.0], [0.1], [5.0], [5.2]]), 2)
+    assert labels[0] == labels[1] and labels[2] == labels[3] and labels[0] != labels[2]
