@@ -98,7 +98,7 @@ def gram_times(rows: DataFrame, width: int, basis: np.ndarray) -> np.ndarray:
     return summed.reshape(width, basis.shape[1])
 
 
-def truncated_svd(rows: DataFrame, width: int, k: int = 10, oversample: int = 20, max_iter: int = 100,
+def truncated_svd(rows: DataFrame, width: int, k: int = 10, oversample: int = 60, max_iter: int = 100,
                   tol: float = 1e-10, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Top-``k`` right singular vectors (``width x k``, sign-fixed) and singular values of X.
 

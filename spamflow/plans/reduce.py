@@ -33,6 +33,7 @@ class TextBasis:
         self.rows = sgd.example_rows(table.examples, entries).persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.rows.where(F.col("split") == "train")
         self.width = text_width
+        self.idf = table.idf
         self.basis, self.singular_values = reduce.truncated_svd(self.train, text_width, rank)
 
 

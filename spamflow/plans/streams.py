@@ -89,3 +89,62 @@ def stream_running_confusion(spark: SparkSession, root: str, state: str | None =
     state = state or fresh_dir(spark, "running-confusion")
     runs.running_confusion(stream_table(spark, root, RUN_PREDICTIONS, RUN_PREDICTION_SCHEMA), state)
     return runs.cumulative_confusion(spark, state)
+
+
+# --------------------------------------------------------------------------- clustering streams
+def _reducer(spark: SparkSession, root: str):
+    """Frozen idf and ten-dimensional SVD basis fitted once on the corpus's labelled train split."""
+    from spamflow.plans.reduce import TextBasis
+    from spamflow.streaming.clusters import Reducer
+
+    tb = TextBasis(spark, root)
+    return Reducer(tb.idf, tb.basis)
+
+
+def stream_train_clusterer(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Two centroids updated batch by batch from the reduced train-source stream, with each batch's shift."""
+    from spamflow.streaming import clusters
+
+    state = state or fresh_dir(spark, "train-clusterer")
+    clusters.train_clusterer(_mail(spark, root, "train"), state, _reducer(spark, root))
+    return clusters.training_log(spark, state)
+
+
+def stream_assign_clusters(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Test-source records with reduced coordinates, the frozen clusterer's cluster and the true label."""
+    from spamflow.streaming import clusters
+
+    state = state or fresh_dir(spark, "assign-clusters")
+    reducer = _reducer(spark, root)
+    clusters.train_clusterer(_mail(spark, root, "train"), f"{state}/train", reducer)
+    centroids = clusters.final_centroids(spark, f"{state}/train")
+    clusters.assign_clusters(_mail(spark, root, "test"), f"{state}/test", reducer, centroids)
+    return clusters.assigned_points(spark, f"{state}/test")
+
+
+def stream_converge_clusters(spark: SparkSession, root: str, state: str | None = None,
+                             max_epochs: int = 5, tol: float = 0.001) -> DataFrame:
+    """Replay the train stream, carrying the centroids, until a batch's shift is below ``tol`` or ``max_epochs``.
+
+    Each epoch is a fresh pass of the stream (its own checkpoint and ledger)
+    that starts from the centroids the previous epoch ended with.
+    """
+    from spamflow.streaming import clusters
+
+    state = state or fresh_dir(spark, "converge-clusters")
+    reducer = _reducer(spark, root)
+    logs = None
+    for epoch in range(max_epochs):
+        epoch_state = f"{state}/epoch-{epoch}"
+        if epoch > 0:
+            previous = clusters.final_centroids(spark, f"{state}/epoch-{epoch - 1}")
+            if previous is not None:
+                seed = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(previous)],
+                                             clusters.STATE_SCHEMA)
+                seed.write.parquet(f"{epoch_state}/centroids/epoch_id=-1")
+        clusters.train_clusterer(_mail(spark, root, "train"), epoch_state, reducer)
+        log = clusters.training_log(spark, epoch_state).withColumn("epoch", F.lit(epoch))
+        logs = log if logs is None else logs.unionByName(log)
+        if log.where(F.col("shift") < tol).limit(1).count() > 0:
+            break
+    return logs.select("epoch", "batch_seq", "rounds", "shift", "inertia", "centroids")

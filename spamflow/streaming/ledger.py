@@ -26,7 +26,7 @@ def read_committed(spark: SparkSession, table: str, schema: str | None = None,
     if not path_exists(spark, table):
         if schema is None:
             return None
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], f"{schema}, {EPOCH} long")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(f"{schema}, {EPOCH} long")
