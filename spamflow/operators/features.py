@@ -122,7 +122,7 @@ def build_examples(messages: DataFrame, hash_bits: int = DEFAULT_HASH_BITS, id_c
     idf = fit_idf(counts, fit_ids, id_col, hash_bits=hash_bits)
     width = (1 << hash_bits) + 1
     entries = idf.weigh(counts, [id_col, label_col]).unionByName(
-        length_entries(base, [id_col, label_col], 1 << hash_bits))
+        length_entries(base, [id_col, label_col], 1 << hash_bits)).persist(StorageLevel.MEMORY_AND_DISK)
     examples = base.select(id_col, split_col, label_col, "length")
     return ExampleTable(examples, entries, idf, width)
 

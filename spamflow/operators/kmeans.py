@@ -163,6 +163,22 @@ class BatchFitLog:
     rows: list = field(default_factory=list)
 
 
+def _centroid_column(group_cols: list[str], state: dict) -> Column:
+    """Each row's group centroids as a literal ``array<array<double>>`` (one literal per group)."""
+    if len(group_cols) == 1:
+        entries = []
+        for key, cents in state.items():
+            entries += [F.lit(key[0]), literal_centroids(cents)]
+        return F.element_at(F.create_map(*entries), F.col(group_cols[0]))
+    col = None
+    for key, cents in state.items():
+        cond = None
+        for c, v in zip(group_cols, key):
+            cond = (F.col(c) == F.lit(v)) if cond is None else cond & (F.col(c) == F.lit(v))
+        col = F.when(cond, literal_centroids(cents)) if col is None else col.when(cond, literal_centroids(cents))
+    return col
+
+
 def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start, coords: str = "coords",
                 max_rounds: int = MAX_ROUNDS, tol: float = STOP_SHIFT) -> DataFrame:
     """Custom k-means run batch by batch, each batch warm-started from the previous result.
@@ -173,6 +189,9 @@ def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start,
     batch stops once it falls below ``tol``.  A batch of fewer than 2 rows
     changes nothing (rounds 0, shift NULL).  Output per (group, batch): rounds,
     shift, inertia (to the result centroids) and centroids.
+
+    When a round leaves the centroids where they were, every later round would
+    repeat it, so the batch ends there with ``max_rounds`` reported.
     """
     spark = points.sparkSession
     start = np.asarray(start, dtype=float)
@@ -181,12 +200,15 @@ def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start,
                                  "kmeans-steps")
     group_types = [table.schema[c].dataType for c in group_cols]
     batch_type = table.schema[batch_col].dataType
+    step_sizes = {}
+    for r in table.groupBy("_step", *group_cols).agg(F.count(F.lit(1)).alias("n"),
+                                                      F.first(batch_col).alias("b")).collect():
+        step_sizes.setdefault(r["_step"], {})[tuple(r[c] for c in group_cols)] = (int(r["n"]), r["b"])
     state: dict = {}
     log = []
     for step in range(n_steps):
+        sizes = step_sizes.get(step, {})
         rows = table.where(F.col("_step") == step).drop("_step").persist(StorageLevel.MEMORY_AND_DISK)
-        info = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.first(batch_col).alias("b")).collect()
-        sizes = {tuple(r[c] for c in group_cols): (int(r["n"]), r["b"]) for r in info}
         for key in sizes:
             state.setdefault(key, start.copy())
         begin = {key: state[key].copy() for key in sizes}
@@ -196,27 +218,26 @@ def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start,
         for _ in range(max_rounds):
             if not active:
                 break
-            cents = _centroid_frame(spark, group_cols, group_types, {k_: state[k_] for k_ in active})
-            assigned = rows.join(F.broadcast(cents), group_cols).withColumn(
-                "cluster", nearest(coords, "_cents")["cluster"])
+            cents = _centroid_column(group_cols, {k_: state[k_] for k_ in active})
+            live = rows.where(cents.isNotNull())
+            assigned = live.withColumn("cluster", nearest(coords, cents)["cluster"])
             sums = _collect_sums(assigned, group_cols, dim, coords)
             for key in list(active):
                 new = state[key].copy()
                 for c, (n, s) in sums.get(key, {}).items():
                     if n > 0:
                         new[c] = s / n
-                fixed_point = np.array_equal(new, state[key])
+                fixed_point = np.allclose(new, state[key], rtol=1e-12, atol=1e-12)
                 state[key] = new
                 rounds[key] += 1
                 shift[key] = float(np.abs(new - begin[key]).sum())
                 if shift[key] < tol:
                     active.discard(key)
                 elif fixed_point:
-                    rounds[key] = max_rounds      # later rounds would repeat this one exactly
+                    rounds[key] = max_rounds
                     active.discard(key)
-        cents = _centroid_frame(spark, group_cols, group_types, {k_: state[k_] for k_ in sizes})
-        inertia = rows.join(F.broadcast(cents), group_cols).groupBy(*group_cols).agg(
-            F.sum(nearest(coords, "_cents")["distance"]).alias("inertia")).collect()
+        cents = _centroid_column(group_cols, {k_: state[k_] for k_ in sizes})
+        inertia = rows.groupBy(*group_cols).agg(F.sum(nearest(coords, cents)["distance"]).alias("inertia")).collect()
         inertia = {tuple(r[c] for c in group_cols): float(r["inertia"]) for r in inertia}
         for key, (n, b) in sizes.items():
             log.append((*key, b, rounds[key], shift[key], inertia.get(key, 0.0),
