@@ -1,6 +1,6 @@
 """Streaming clustering of decoded mail in a frozen ten-dimensional space.
 
-A reducer (idf and SVD basis, fitted once on a reference table) turns each
+A reducer (idf and SVD basis, fitted once on a table of labelled messages) turns each
 record's text into ten coordinates.  Training keeps two centroids in a small
 versioned state table: each epoch reads the centroids of the latest earlier
 epoch, updates them batch by batch with the custom warm-started k-means and
