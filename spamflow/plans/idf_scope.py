@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamflow.functions import metrics, text
-from spamflow.operators.features import DEFAULT_HASH_BITS, term_counts, with_text_columns
+from spamflow.operators.features import DEFAULT_HASH_BITS, IdfModel, term_counts, with_text_columns
 from spamflow.operators.naive_bayes import NaiveBayesModel
 from spamflow.sources import envelopes
 from spamflow.sources.tables import MAIL_STREAM, read_table
@@ -57,8 +57,8 @@ def idf_scope_comparison(spark: SparkSession, root: str, hash_bits: int = DEFAUL
     running = (train_df.select("batch_seq", "bucket", F.sum("df_b").over(by_bucket).alias("df_run"))
                .join(running_n, "batch_seq").select("batch_seq", "bucket", _idf("df_run", "n_run").alias("idf")))
     n_all = train_docs.agg(F.sum("n_b")).first()[0] or 0
-    frozen = train_df.groupBy("bucket").agg(F.sum("df_b").alias("df")).select(
-        "bucket", F.log(F.lit(n_all + 1.0) / (F.col("df") + 1.0)).alias("idf"))
+    frozen = IdfModel(hash_bits, int(n_all),
+                      train_df.groupBy("bucket").agg(F.sum("df_b").alias("doc_freq")))
     per_batch = df_b.join(docs, ["source", "batch_seq"]).select("source", "batch_seq", "bucket",
                                                               _idf("df_b", "n_b").alias("idf"))
 
@@ -79,9 +79,13 @@ def idf_scope_comparison(spark: SparkSession, root: str, hash_bits: int = DEFAUL
             *KEY, "label", F.lit(width - 1).alias("index"), F.col("length").cast("double").alias("value"))
         return weighted.unionByName(lengths)
 
+    def weigh_frozen(c: DataFrame) -> DataFrame:
+        """Weights by the idf of all train records; buckets it never saw get ln(N + 1)."""
+        return frozen.weigh(c, [*KEY, "label"])
+
     scopes = {
-        "frozen": (weigh(train_counts, frozen, ["bucket"]), weigh(test_counts, frozen, ["bucket"])),
-        "running": (weigh(train_counts, running, ["batch_seq", "bucket"]), weigh(test_counts, frozen, ["bucket"])),
+        "frozen": (weigh_frozen(train_counts), weigh_frozen(test_counts)),
+        "running": (weigh(train_counts, running, ["batch_seq", "bucket"]), weigh_frozen(test_counts)),
         "batch": (weigh(train_counts, per_batch, ["source", "batch_seq", "bucket"]),
                   weigh(test_counts, per_batch, ["source", "batch_seq", "bucket"])),
     }

@@ -117,3 +117,28 @@ def test_running_confusion_counts_copies_once(spark, scratch):
     runs.running_confusion(stream_folder(spark, src, RUN_PREDICTION_SCHEMA, max_files_per_trigger=1), state)
     got = {r.batch_seq: (r.tp, r.fn, r.fp, r.tn) for r in runs.cumulative_confusion(spark, state).collect()}
     assert got == {0: (1, 0, 0, 1), 1: (1, 1, 0, 1)}
+
+
+def test_streamed_clusterer_resumes_and_assigns(spark, scratch):
+    import numpy as np
+
+    from spamflow.operators.features import IdfModel
+    from spamflow.streaming import clusters
+
+    src, state = f"{scratch}/src", f"{scratch}/state"
+    doc_freq = spark.createDataFrame([], "bucket int, doc_freq long")
+    basis = np.random.default_rng(0).standard_normal((1 << 14, 2))
+    reducer = clusters.Reducer(IdfModel(14, 10, doc_freq), basis)
+    write_arrivals(spark, src, LINES[:1])
+    train = lambda: stream_folder(spark, src, STREAM_LINE_SCHEMA).where(F.col("source") == "train")
+    clusters.train_clusterer(train(), state, reducer)
+    write_arrivals(spark, src, LINES[1:])
+    clusters.train_clusterer(train(), state, reducer)
+    log = clusters.training_log(spark, state).orderBy("batch_seq").collect()
+    assert [r.batch_seq for r in log] == [0, 1]
+    centroids = clusters.final_centroids(spark, state)
+    assert np.allclose(centroids, log[-1].centroids)
+    test = stream_folder(spark, src, STREAM_LINE_SCHEMA).where(F.col("source") == "test")
+    clusters.assign_clusters(test, f"{scratch}/assign", reducer, centroids)
+    pts = clusters.assigned_points(spark, f"{scratch}/assign").collect()
+    assert len(pts) == len(TEST_A) and all(p.cluster in (0, 1) for p in pts)
