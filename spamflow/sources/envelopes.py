@@ -114,3 +114,24 @@ def decode_line_envelopes(lines: DataFrame, keep: list[str], value_col: str = "v
     malformed = parsed.where(F.col("_lines").isNull()).select(*keep, value_col)
     rows = parsed.where(F.col("_lines").isNotNull()).select(*keep, F.posexplode("_lines").alias("position", "line"))
     return rows.withColumn("position", F.col("position").cast("int")), malformed
+
+
+# The two fields a sentiment record carries: polarity and text.
+POST_RECORD = T.StructType([T.StructField("feature0", T.StringType()), T.StructField("feature1", T.StringType())])
+POST_ENVELOPE = T.MapType(T.StringType(), POST_RECORD)
+
+
+def decode_post_envelopes(lines: DataFrame, keep: list[str], value_col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Decode record envelopes of sentiment posts into ``keep + [position, sentiment, text]`` rows.
+
+    ``sentiment`` is read back as an integer (NULL when missing or not a
+    whole number); lines that are not JSON objects of records are returned
+    as the second frame.
+    """
+    parsed = parse_record_envelopes(lines, keep, value_col, POST_ENVELOPE)
+    malformed = parsed.where(F.col("_env").isNull()).select(*keep, value_col)
+    rows = parsed.where(F.col("_env").isNotNull()).select(*keep, F.explode("_env").alias("_k", "_r"))
+    sentiment = missing_as_null(F.col("_r.feature0"))
+    return rows.select(*keep, F.col("_k").cast("int").alias("position"),
+                       F.when(sentiment.rlike(r"^-?[0-9]+$"), sentiment.cast("int")).alias("sentiment"),
+                       missing_as_null(F.col("_r.feature1")).alias("text")), malformed

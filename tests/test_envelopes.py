@@ -87,3 +87,10 @@ def test_text_round_trip_lines(spark):
     expected = [line for p in posts for line in re.split(r"\r\n|\n|\r", p.text)]
     got = [r.line for r in plans.text_roundtrip_posts(spark, root).orderBy("line_no").collect()]
     assert got == expected
+
+
+def test_post_envelopes_decode_back(spark):
+    root = data_root("odd")
+    posts = spark.read.parquet(f"{root}/sentiment_posts.parquet").orderBy("post_id").collect()
+    rows = plans.decode_post_envelopes(spark, root).orderBy("batch_id", "position").collect()
+    assert [(r.sentiment, r.text) for r in rows] == [(p.sentiment, p.text) for p in posts]
