@@ -63,3 +63,33 @@ def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def _as_stream_lines(raw: DataFrame, source: str) -> DataFrame:
+    """Wrap raw text lines as socket-line rows.
+
+    Raw lines carry no producer batch number, so a line's batch key is a
+    64-bit hash of its content: a resent identical line is recognised as a
+    replay.  ``received_at`` is the processing time of the micro-batch.
+    """
+    from pyspark.sql import functions as F
+
+    stamped = raw.select(F.col("value"), F.current_timestamp().alias("received_at"))
+    return stamped.select(
+        F.xxhash64("value", "received_at").alias("line_id"), F.lit(source).alias("source"),
+        F.xxhash64("value").alias("batch_seq"), "received_at", "value")
+
+
+def text_line_stream(spark: SparkSession, folder: str, source: str = "train",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """New newline-delimited files of a folder as a stream of envelope lines (one line per batch)."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _as_stream_lines(reader.load(folder), source)
+
+
+def socket_line_stream(spark: SparkSession, host: str, port: int, source: str = "train") -> DataFrame:
+    """Envelope lines read from a TCP socket (for local experiments; not fault tolerant)."""
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return _as_stream_lines(raw, source)

@@ -142,3 +142,16 @@ def test_streamed_clusterer_resumes_and_assigns(spark, scratch):
     clusters.assign_clusters(test, f"{scratch}/assign", reducer, centroids)
     pts = clusters.assigned_points(spark, f"{scratch}/assign").collect()
     assert len(pts) == len(TEST_A) and all(p.cluster in (0, 1) for p in pts)
+
+
+def test_text_files_stream_as_envelope_lines(spark, scratch):
+    from spamflow.sources.tables import text_line_stream
+
+    import os
+
+    src = f"{scratch}/text"
+    os.makedirs(src)
+    with open(f"{src}/part-0.txt", "w", encoding="utf-8") as f:
+        f.write(envelope(TRAIN_A) + "\n" + envelope(TRAIN_B) + "\n")
+    mail.ingest_mail(text_line_stream(spark, src), f"{scratch}/state")
+    assert mail.ingested_records(spark, f"{scratch}/state").count() == len(TRAIN_A) + len(TRAIN_B)
