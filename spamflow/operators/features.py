@@ -114,15 +114,20 @@ def build_examples(messages: DataFrame, hash_bits: int = DEFAULT_HASH_BITS, id_c
 
     ``messages`` must carry ``id_col``, ``split_col``, ``label_col``,
     ``tokens`` and ``length``; the idf is fitted on rows of ``fit_split``.
+    Entries carry the split, so selecting a split or the fit set is a filter
+    rather than a join against the message list.
     """
     base = messages.select(id_col, split_col, label_col, "tokens", "length")
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = term_counts(base, [id_col, label_col], hash_bits).persist(StorageLevel.MEMORY_AND_DISK)
-    fit_ids = base.where(F.col(split_col) == fit_split).select(id_col)
-    idf = fit_idf(counts, fit_ids, id_col, hash_bits=hash_bits)
+    keys = [id_col, split_col, label_col]
+    counts = term_counts(base, keys, hash_bits).persist(StorageLevel.MEMORY_AND_DISK)
+    doc_freq = counts.where(F.col(split_col) == fit_split).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("doc_freq"))
+    n_docs = base.where(F.col(split_col) == fit_split).count()
+    idf = IdfModel(hash_bits, int(n_docs), doc_freq)
     width = (1 << hash_bits) + 1
-    entries = idf.weigh(counts, [id_col, label_col]).unionByName(
-        length_entries(base, [id_col, label_col], 1 << hash_bits)).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = idf.weigh(counts, keys).unionByName(
+        length_entries(base, keys, 1 << hash_bits)).persist(StorageLevel.MEMORY_AND_DISK)
     examples = base.select(id_col, split_col, label_col, "length")
     return ExampleTable(examples, entries, idf, width)
 

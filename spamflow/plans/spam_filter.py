@@ -28,9 +28,7 @@ def mail_examples(spark: SparkSession, root: str, hash_bits: int = DEFAULT_HASH_
 
 
 def _split(table: ExampleTable, split: str, id_col: str = "msg_id"):
-    ex = table.examples.where(F.col("split") == split)
-    entries = table.entries.join(ex.select(id_col), id_col, "left_semi")
-    return ex, entries
+    return table.examples.where(F.col("split") == split), table.entries.where(F.col("split") == split)
 
 
 def train_batches(examples: DataFrame, batch_size: int) -> DataFrame:
@@ -112,13 +110,14 @@ def tfidf_features(spark: SparkSession, root: str, hash_bits: int = DEFAULT_HASH
     from pyspark import StorageLevel
 
     from spamflow.functions import text
-    from spamflow.operators.features import fit_idf, term_counts, with_text_columns
+    from spamflow.operators.features import IdfModel, term_counts, with_text_columns
 
     corpus = read_table(spark, root, MAIL_CORPUS).select("msg_id", "split", "subject", "body", "label_text")
-    corpus = with_text_columns(corpus).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = term_counts(corpus, ["msg_id"], hash_bits).persist(StorageLevel.MEMORY_AND_DISK)
-    fit_ids = corpus.where((F.col("split") == "train") & text.label_value("label_text").isNotNull())
-    idf = fit_idf(counts, fit_ids.select("msg_id"), "msg_id", hash_bits=hash_bits)
+    fit = (F.col("split") == "train") & text.label_value("label_text").isNotNull()
+    corpus = with_text_columns(corpus.withColumn("fit", fit)).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = term_counts(corpus, ["msg_id", "fit"], hash_bits).persist(StorageLevel.MEMORY_AND_DISK)
+    doc_freq = counts.where(F.col("fit")).groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+    idf = IdfModel(hash_bits, corpus.where(F.col("fit")).count(), doc_freq)
     return idf.weigh(counts, ["msg_id"]).select("msg_id", F.col("index").alias("bucket"), "value")
 
 

@@ -114,3 +114,26 @@ def test_sentiment_filter_scores_the_held_out_fifth(spark):
         F.col("sentiment").isin(0, 4) & (F.col("post_id") % 5 == 0)).count()
     assert len(rows) == posts
     assert sum(r.label == r.prediction for r in rows) / len(rows) > 0.6
+
+
+def test_tfidf_and_counts_match_brute_force_on_odd_rows(spark):
+    root = data_root("odd")
+    corpus = spark.read.parquet(f"{root}/mail_corpus.parquet").collect()
+    docs = {r.msg_id: (r.subject, r.body) for r in corpus}
+    fit = [r.msg_id for r in corpus if r.split == "train" and r.label_text in ("ham", "spam")]
+    stop = set(text.english_stop_words())
+    expected = brute.features(docs, fit, stop)
+    got = {}
+    for r in spam_filter.tfidf_features(spark, root).collect():
+        got.setdefault(r.msg_id, {})[r.bucket] = r.value
+    for msg_id, vec in expected.items():
+        want = {k: v for k, v in vec.items() if k < (1 << 14)}
+        have = got.get(msg_id, {})
+        assert want.keys() == have.keys()
+        assert all(math.isclose(want[k], have[k], rel_tol=1e-12) for k in want)
+    counts = {}
+    for r in spam_filter.hashed_term_counts(spark, root).collect():
+        counts.setdefault(r.msg_id, {})[r.bucket] = r["count"]
+    for msg_id, (subject, body) in docs.items():
+        toks = [t for t in brute.word_tokens((subject or "") + " " + (body or "")) if t not in stop]
+        assert sum(counts.get(msg_id, {}).values()) == len(toks)
