@@ -126,22 +126,36 @@ def init_centroids(points: DataFrame, group_cols: list[str], k: int, seed: int,
 
 
 # --------------------------------------------------------------------------- batch-by-batch learners
+STEPS_PER_FOLDER = 64
+
+
 def _step_table(points: DataFrame, group_cols: list[str], batch_col: str, name: str) -> tuple[DataFrame, int]:
-    """Write points with ``_step`` (0-based rank of the batch within its group), partitioned by step.
+    """Write points with ``_step`` (0-based rank of the batch within its group) to the shared folder.
 
-    The window runs over distinct (group, batch) pairs, i.e. over batches, not rows.
+    The table is partitioned by ``_step_bucket`` (64 steps per folder) and sorted by
+    step inside, so reading one step prunes to one folder without making a
+    folder per batch.  The window runs over distinct (group, batch) pairs,
+    i.e. over batches, not rows.
     """
     spark = points.sparkSession
     batches = points.select(*group_cols, batch_col).distinct()
     w = Window.partitionBy(*group_cols).orderBy(batch_col)
     steps = batches.withColumn("_step", (F.dense_rank().over(w) - 1).cast("int"))
     path = fresh_dir(spark, name)
-    points.join(steps, [*group_cols, batch_col]).write.partitionBy("_step").parquet(path)
+    stepped = points.join(steps, [*group_cols, batch_col]).withColumn(
+        "_step_bucket", F.floor(F.col("_step") / STEPS_PER_FOLDER).cast("int"))
+    stepped.repartition("_step_bucket").sortWithinPartitions("_step").write.partitionBy("_step_bucket").parquet(path)
     table = spark.read.parquet(path)
     n_steps = table.agg(F.max("_step")).first()[0]
     return table, (int(n_steps) + 1 if n_steps is not None else 0)
 
 
+def _step_rows(table: DataFrame, step: int) -> DataFrame:
+    """The rows of one step (its folder is pruned by bucket, the rest filtered)."""
+    return table.where((F.col("_step_bucket") == step // STEPS_PER_FOLDER) & (F.col("_step") == step)).drop(
+        "_step", "_step_bucket")
+
+
 def _centroid_frame(spark, group_cols: list[str], group_types: list[T.DataType], state: dict) -> DataFrame:
     fields = [T.StructField(c, t) for c, t in zip(group_cols, group_types)]
     fields.append(T.StructField("_cents", T.ArrayType(T.ArrayType(T.DoubleType()))))
@@ -208,7 +222,7 @@ def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start,
     log = []
     for step in range(n_steps):
         sizes = step_sizes.get(step, {})
-        rows = table.where(F.col("_step") == step).drop("_step").persist(StorageLevel.MEMORY_AND_DISK)
+        rows = _step_rows(table, step).persist(StorageLevel.MEMORY_AND_DISK)
         for key in sizes:
             state.setdefault(key, start.copy())
         begin = {key: state[key].copy() for key in sizes}
@@ -268,7 +282,7 @@ def minibatch_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, s
     counts: dict = {}
     log = []
     for step in range(n_steps):
-        rows = table.where(F.col("_step") == step).drop("_step")
+        rows = _step_rows(table, step)
         keys = rows.groupBy(*group_cols).agg(F.first(batch_col).alias("b")).collect()
         batch_of = {tuple(r[c] for c in group_cols): r["b"] for r in keys}
         for key in batch_of:
