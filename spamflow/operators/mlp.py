@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -196,5 +195,3 @@ def predict_mlp(state: MlpState, rows: DataFrame, keep: list[str]) -> DataFrame:
                                                              T.StructField("prediction", T.DoubleType())])
     return rows.select(*keep, "indices", "values").mapInPandas(run, schema)
 
-
-__all__ = ["pd"]

@@ -11,7 +11,6 @@ summed block by block; only ``d x k`` numbers reach the driver.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

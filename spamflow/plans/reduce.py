@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,5 +60,3 @@ def explained_variance(spark: SparkSession, root: str) -> DataFrame:
     ratio = float(kept / total) if total > 0 else None
     return spark.createDataFrame([(int(n), ratio)], "n_rows long, explained_ratio double")
 
-
-__all__ = ["np"]

@@ -80,7 +80,7 @@ def is_local_file_system(path: str) -> bool:
 
 
 __all__ = ["build_session", "checkpoint_root", "fresh_dir", "path_exists", "local_path",
-           "is_local_file_system", "os"]
+           "is_local_file_system", "ensure_workers_can_import"]
 
 
 _SHIPPED: set = set()
