@@ -109,17 +109,24 @@ class ExampleTable:
 
 def build_examples(messages: DataFrame, hash_bits: int = DEFAULT_HASH_BITS, id_col: str = "msg_id",
                    fit_split: str = "train", split_col: str = "split",
-                   label_col: str = "label") -> ExampleTable:
+                   label_col: str = "label", with_ordinal: bool = False) -> ExampleTable:
     """Default example table: TF-IDF of subject and body plus raw body length.
 
     ``messages`` must carry ``id_col``, ``split_col``, ``label_col``,
     ``tokens`` and ``length``; the idf is fitted on rows of ``fit_split``.
     Entries carry the split, so selecting a split or the fit set is a filter
-    rather than a join against the message list.
+    rather than a join against the message list.  With ``with_ordinal`` every
+    message and entry also carries ``ordinal``, its 0-based rank by id within
+    its split, so batches of any size are ``ordinal div size`` without a join.
     """
+    from spamflow.operators.batching import sequence_numbers
+
     base = messages.select(id_col, split_col, label_col, "tokens", "length")
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     keys = [id_col, split_col, label_col]
+    if with_ordinal:
+        base = sequence_numbers(base, [split_col], id_col)
+        keys.append("ordinal")
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     counts = term_counts(base, keys, hash_bits).persist(StorageLevel.MEMORY_AND_DISK)
     doc_freq = counts.where(F.col(split_col) == fit_split).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("doc_freq"))
@@ -128,7 +135,7 @@ def build_examples(messages: DataFrame, hash_bits: int = DEFAULT_HASH_BITS, id_c
     width = (1 << hash_bits) + 1
     entries = idf.weigh(counts, keys).unionByName(
         length_entries(base, keys, 1 << hash_bits)).persist(StorageLevel.MEMORY_AND_DISK)
-    examples = base.select(id_col, split_col, label_col, "length")
+    examples = base.select(*keys, "length")
     return ExampleTable(examples, entries, idf, width)
 
 

@@ -65,17 +65,20 @@ class NaiveBayesModel:
         return NaiveBayesModel(width, counts, sums)
 
     @staticmethod
-    def fit_in_batches(examples: DataFrame, entries: DataFrame, width: int, batch_col: str = "batch_id",
-                       id_col: str = "msg_id", label_col: str = "label") -> "NaiveBayesModel":
-        """Fold one update per batch into the model.
-
-        Each batch's update (its class counts and feature sums) is computed in
-        one parallel aggregation keyed by batch; the updates are then summed,
-        which is what applying them one after another yields.
+    def fit_in_batches(examples: DataFrame, entries: DataFrame, width: int, batch_size: int,
+                       ordinal_col: str = "ordinal", label_col: str = "label") -> "NaiveBayesModel":
+        """Fold one update per batch of ``batch_size`` consecutive examples into the model.
+
+        Examples and entries carry their ordinal, so each row's batch is
+        ``ordinal div batch_size``.  Every batch's update (its class counts and
+        feature sums) is computed in one parallel aggregation keyed by batch;
+        the updates are then summed, which is what applying them one after
+        another yields.
         """
-        with_batch = entries.join(examples.select(id_col, batch_col), id_col)
-        counts, sums = NaiveBayesModel.batch_statistics(examples, with_batch, label_col=label_col,
-                                                        by=[batch_col])
+        batch = F.floor(F.col(ordinal_col) / batch_size).alias("_batch")
+        counts, sums = NaiveBayesModel.batch_statistics(examples.withColumn("_batch", batch),
+                                                        entries.withColumn("_batch", batch),
+                                                        label_col=label_col, by=["_batch"])
         return NaiveBayesModel(
             width,
             counts.groupBy("label").agg(F.sum("n").alias("n")),

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamflow.functions import metrics
-from spamflow.operators import batching
 from spamflow.operators.features import DEFAULT_HASH_BITS, ExampleTable, build_examples, labelled_messages
 from spamflow.operators.naive_bayes import NaiveBayesModel
 from spamflow.sources.tables import MAIL_CORPUS, read_table
@@ -22,25 +21,25 @@ from spamflow.sources.tables import MAIL_CORPUS, read_table
 TRAIN_BATCH_SIZE = 70
 
 
-def mail_examples(spark: SparkSession, root: str, hash_bits: int = DEFAULT_HASH_BITS) -> ExampleTable:
+def mail_examples(spark: SparkSession, root: str, hash_bits: int = DEFAULT_HASH_BITS,
+                  with_ordinal: bool = False) -> ExampleTable:
     corpus = read_table(spark, root, MAIL_CORPUS).select("msg_id", "split", "subject", "body", "label_text")
-    return build_examples(labelled_messages(corpus), hash_bits)
+    return build_examples(labelled_messages(corpus), hash_bits, with_ordinal=with_ordinal)
 
 
 def _split(table: ExampleTable, split: str, id_col: str = "msg_id"):
     return table.examples.where(F.col("split") == split), table.entries.where(F.col("split") == split)
 
 
-def train_batches(examples: DataFrame, batch_size: int) -> DataFrame:
-    """Train examples numbered into batches of ``batch_size`` in msg_id order."""
-    return batching.assign_batches(examples, [], "msg_id", batch_size)
+def fit_naive_bayes(table: ExampleTable, batch_size: int = TRAIN_BATCH_SIZE) -> tuple[NaiveBayesModel, int]:
+    """The filter fed the labelled train split in batches of ``batch_size`` in msg_id order.
 
-
-def fit_naive_bayes(table: ExampleTable, batch_size: int = TRAIN_BATCH_SIZE) -> tuple[NaiveBayesModel, DataFrame]:
+    ``table`` must carry ordinals; returns the model and the number of batches fed.
+    """
     train_ex, train_entries = _split(table, "train")
-    batched = train_batches(train_ex, batch_size)
-    model = NaiveBayesModel.fit_in_batches(batched, train_entries, table.width)
-    return model, batched
+    model = NaiveBayesModel.fit_in_batches(train_ex, train_entries, table.width, batch_size)
+    n_train = train_ex.count()
+    return model, -(-n_train // batch_size)
 
 
 def predict_test(table: ExampleTable, model: NaiveBayesModel) -> DataFrame:
@@ -50,7 +49,7 @@ def predict_test(table: ExampleTable, model: NaiveBayesModel) -> DataFrame:
 
 def train_naive_bayes(spark: SparkSession, root: str, batch_size: int = TRAIN_BATCH_SIZE) -> DataFrame:
     """Predictions of the incrementally trained filter for every labelled test message."""
-    table = mail_examples(spark, root)
+    table = mail_examples(spark, root, with_ordinal=True)
     model, _ = fit_naive_bayes(table, batch_size)
     return predict_test(table, model).select("msg_id", "label", "prediction")
 
@@ -80,13 +79,12 @@ def spam_filter_report(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_size_comparison(spark: SparkSession, root: str, sizes=(50, 60, 70)) -> DataFrame:
     """Held-out metrics of the filter trained with several batch sizes (they must agree)."""
-    table = mail_examples(spark, root)
+    table = mail_examples(spark, root, with_ordinal=True)
     rows = []
     for b in sizes:
-        model, batched = fit_naive_bayes(table, b)
+        model, n_batches = fit_naive_bayes(table, b)
         scored = predict_test(table, model)
         cells = scored.agg(*metrics.confusion_cells("label", "prediction"))
-        n_batches = batched.agg(F.countDistinct("batch_id")).first()[0]
         rows.append(cells.withColumn("batches", F.lit(int(n_batches))).withColumn("batch_size", F.lit(b)))
     out = rows[0]
     for r in rows[1:]:
@@ -139,7 +137,7 @@ def model_save_load(spark: SparkSession, root: str, store_root: str | None = Non
     from spamflow.sources import model_store
 
     store_root = store_root or fresh_dir(spark, "models")
-    table = mail_examples(spark, root)
+    table = mail_examples(spark, root, with_ordinal=True)
     model, _ = fit_naive_bayes(table)
     frozen = model.freeze()
     before = predict_test(table, model).select("msg_id", F.col("prediction").alias("prediction_before"))
