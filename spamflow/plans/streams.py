@@ -70,6 +70,44 @@ def stream_doc_frequency(spark: SparkSession, root: str, state: str | None = Non
     return mail.running_doc_frequency(spark, state)
 
 
+_FIRST_POST_LINES = """
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY batch_seq ORDER BY received_at, line_id) AS rn
+                FROM post_lines),
+     firsts AS (SELECT batch_seq, value FROM ranked WHERE rn = 1),
+     parsed AS (SELECT batch_seq, value,
+                       CASE WHEN json_valid(value) AND json_type(value) = 'ARRAY'
+                            THEN coalesce(list_bool_and(list_transform(json_extract(value, '$[*]'),
+                                                                       lambda e: json_type(e) = 'VARCHAR')), true)
+                            ELSE false END AS ok
+                FROM firsts),
+     arrays AS (SELECT batch_seq, json_extract_string(value, '$[*]') AS lines FROM parsed WHERE ok)
+"""
+
+STREAM_DECODE_POSTS_SQL = _FIRST_POST_LINES + """
+SELECT batch_seq, (i - 1)::INTEGER AS position, lines[i] AS line
+FROM arrays, range(1, len(lines) + 1) AS r(i)
+"""
+
+STREAM_LINES_PROFILE_SQL = _FIRST_POST_LINES + """
+SELECT batch_seq, len(lines)::BIGINT AS n_lines,
+       len(list_filter(lines, lambda x: regexp_replace(x, '(\r\n|\n)$', '') = ''))::BIGINT AS n_empty,
+       coalesce(list_sum(list_transform(lines, lambda x: length(x))), 0)::BIGINT AS n_chars
+FROM arrays
+"""
+
+STREAM_RUNNING_CONFUSION_SQL = """
+WITH p AS (SELECT DISTINCT run_id, msg_id, batch_seq, label, prediction FROM run_predictions WHERE label IS NOT NULL),
+     c AS (SELECT run_id, batch_seq,
+                  count_if(label = 0 AND prediction = 0) AS tp, count_if(label = 0 AND prediction = 1) AS fn,
+                  count_if(label = 1 AND prediction = 0) AS fp, count_if(label = 1 AND prediction = 1) AS tn
+           FROM p GROUP BY run_id, batch_seq)
+SELECT run_id, batch_seq,
+       sum(tp) OVER w::BIGINT AS tp, sum(fn) OVER w::BIGINT AS fn,
+       sum(fp) OVER w::BIGINT AS fp, sum(tn) OVER w::BIGINT AS tn
+FROM c WINDOW w AS (PARTITION BY run_id ORDER BY batch_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 def stream_decode_posts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """One row per text line of the post line-envelope stream, replays skipped."""
     state = state or fresh_dir(spark, "decode-posts")
