@@ -109,7 +109,8 @@ class ExampleTable:
 
 def build_examples(messages: DataFrame, hash_bits: int = DEFAULT_HASH_BITS, id_col: str = "msg_id",
                    fit_split: str = "train", split_col: str = "split",
-                   label_col: str = "label", with_ordinal: bool = False) -> ExampleTable:
+                   label_col: str = "label", with_ordinal: bool = False,
+                   cache_entries: bool = True) -> ExampleTable:
     """Default example table: TF-IDF of subject and body plus raw body length.
 
     ``messages`` must carry ``id_col``, ``split_col``, ``label_col``,
@@ -118,6 +119,7 @@ def build_examples(messages: DataFrame, hash_bits: int = DEFAULT_HASH_BITS, id_c
     rather than a join against the message list.  With ``with_ordinal`` every
     message and entry also carries ``ordinal``, its 0-based rank by id within
     its split, so batches of any size are ``ordinal div size`` without a join.
+    ``cache_entries`` keeps the feature rows for jobs that read them several times.
     """
     from spamflow.operators.batching import sequence_numbers
 
@@ -133,8 +135,9 @@ def build_examples(messages: DataFrame, hash_bits: int = DEFAULT_HASH_BITS, id_c
     n_docs = base.where(F.col(split_col) == fit_split).count()
     idf = IdfModel(hash_bits, int(n_docs), doc_freq)
     width = (1 << hash_bits) + 1
-    entries = idf.weigh(counts, keys).unionByName(
-        length_entries(base, keys, 1 << hash_bits)).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = idf.weigh(counts, keys).unionByName(length_entries(base, keys, 1 << hash_bits))
+    if cache_entries:
+        entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     examples = base.select(*keys, "length")
     return ExampleTable(examples, entries, idf, width)
 

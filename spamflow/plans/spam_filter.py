@@ -22,9 +22,10 @@ TRAIN_BATCH_SIZE = 70
 
 
 def mail_examples(spark: SparkSession, root: str, hash_bits: int = DEFAULT_HASH_BITS,
-                  with_ordinal: bool = False) -> ExampleTable:
+                  with_ordinal: bool = False, cache_entries: bool = True) -> ExampleTable:
     corpus = read_table(spark, root, MAIL_CORPUS).select("msg_id", "split", "subject", "body", "label_text")
-    return build_examples(labelled_messages(corpus), hash_bits, with_ordinal=with_ordinal)
+    return build_examples(labelled_messages(corpus), hash_bits, with_ordinal=with_ordinal,
+                          cache_entries=cache_entries)
 
 
 def _split(table: ExampleTable, split: str, id_col: str = "msg_id"):
@@ -121,7 +122,7 @@ def tfidf_features(spark: SparkSession, root: str, hash_bits: int = DEFAULT_HASH
 
 def message_features(spark: SparkSession, root: str) -> DataFrame:
     """The default example table as ``(msg_id, label, index, value)`` rows of non-zero features."""
-    table = mail_examples(spark, root)
+    table = mail_examples(spark, root, cache_entries=False)
     return table.entries.select("msg_id", "label", F.col("index").cast("int"), "value")
 
 
