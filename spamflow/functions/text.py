@@ -42,7 +42,7 @@ def label_value(label_text="label_text") -> Column:
 
 def word_tokens(text: Column | str) -> Column:
     """Lower-case and split at runs of ASCII punctuation and whitespace; empties dropped."""
-    return F.filter(F.split(F.lower(_col(text)), WORD_SPLIT_PATTERN, -1), lambda t: t != "")
+    return F.array_remove(F.split(F.lower(_col(text)), WORD_SPLIT_PATTERN, -1), "")
 
 
 def whitespace_tokens(text: Column | str) -> Column:
@@ -66,12 +66,18 @@ def english_stop_words(language: str = "english") -> tuple[str, ...]:
     return tuple(StopWordsRemover.loadDefaultStopWords(language))
 
 
-def without_stop_words(tokens: Column | str, stop_words: tuple[str, ...] | None = None) -> Column:
-    """Drop stop words (compared in lower case), keeping order and repeats of the rest."""
+def without_stop_words(tokens: Column | str, stop_words: tuple[str, ...] | None = None,
+                       tokens_lowercase: bool = False) -> Column:
+    """Drop stop words (compared in lower case), keeping order and repeats of the rest.
+
+    ``tokens_lowercase`` skips lower-casing tokens that are lower case already.
+    """
     words = list(stop_words if stop_words is not None else english_stop_words())
+    if tokens_lowercase:
+        return F.filter(_col(tokens), lambda t: ~t.isin(words))
     return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(words))
 
 
 def filtered_tokens(subject="subject", body="body", stop_words: tuple[str, ...] | None = None) -> Column:
     """Default token pipeline of a message: joined text, word tokens, no stop words."""
-    return without_stop_words(word_tokens(message_text(subject, body)), stop_words)
+    return without_stop_words(word_tokens(message_text(subject, body)), stop_words, tokens_lowercase=True)

@@ -173,7 +173,7 @@ def sentiment_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     labelled = (posts.where(F.col("sentiment").isin(0, 4))
                 .withColumn("label", F.when(F.col("sentiment") == 4, 1.0).otherwise(0.0))
                 .withColumn("split", F.when(F.pmod(F.col("post_id"), F.lit(5)) == 0, "test").otherwise("train"))
-                .withColumn("tokens", text.without_stop_words(text.word_tokens("text")))
+                .withColumn("tokens", text.without_stop_words(text.word_tokens("text"), tokens_lowercase=True))
                 .withColumn("length", text.body_length("text")))
     table = build_examples(labelled, DEFAULT_HASH_BITS, id_col="post_id")
     train_ex, train_entries = _split(table, "train", "post_id")
