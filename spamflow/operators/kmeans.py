@@ -164,12 +164,18 @@ def _centroid_frame(spark, group_cols: list[str], group_types: list[T.DataType],
 
 
 def _collect_sums(assigned: DataFrame, group_cols: list[str], dim: int, coords: str, with_inertia: bool = False):
-    agg = cluster_sums(assigned, group_cols, dim, coords)
-    out = {}
+    """Per group: {cluster: (n, sums)}; with ``with_inertia`` also the summed ``distance`` per group."""
+    sums = [F.sum(F.col(coords)[i]).alias(f"_s{i}") for i in range(dim)]
+    extra = [F.sum("distance").alias("_d")] if with_inertia else []
+    agg = assigned.groupBy(*group_cols, "cluster").agg(F.count(F.lit(1)).alias("n"), *sums, *extra)
+    out, inertia = {}, {}
     for r in agg.collect():
         key = tuple(r[c] for c in group_cols)
-        out.setdefault(key, {})[int(r["cluster"])] = (int(r["n"]), np.asarray(r["sums"], dtype=float))
-    return out
+        out.setdefault(key, {})[int(r["cluster"])] = (int(r["n"]), np.array([r[f"_s{i}"] for i in range(dim)],
+                                                                            dtype=float))
+        if with_inertia:
+            inertia[key] = inertia.get(key, 0.0) + float(r["_d"])
+    return (out, inertia) if with_inertia else out
 
 
 @dataclass
@@ -229,13 +235,15 @@ def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start,
         active = {key for key, (n, _) in sizes.items() if n >= 2}
         rounds = {key: 0 for key in sizes}
         shift = {key: None for key in sizes}
+        known_inertia: dict = {}
         for _ in range(max_rounds):
             if not active:
                 break
             cents = _centroid_column(group_cols, {k_: state[k_] for k_ in active})
             live = rows.where(cents.isNotNull())
-            assigned = live.withColumn("cluster", nearest(coords, cents)["cluster"])
-            sums = _collect_sums(assigned, group_cols, dim, coords)
+            best = nearest(coords, cents)
+            assigned = live.withColumn("cluster", best["cluster"]).withColumn("distance", best["distance"])
+            sums, distances = _collect_sums(assigned, group_cols, dim, coords, with_inertia=True)
             for key in list(active):
                 new = state[key].copy()
                 for c, (n, s) in sums.get(key, {}).items():
@@ -248,11 +256,17 @@ def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start,
                 if shift[key] < tol:
                     active.discard(key)
                 elif fixed_point:
+                    # This round's assignment already used the final centroids.
+                    known_inertia[key] = distances.get(key, 0.0)
                     rounds[key] = max_rounds
                     active.discard(key)
-        cents = _centroid_column(group_cols, {k_: state[k_] for k_ in sizes})
-        inertia = rows.groupBy(*group_cols).agg(F.sum(nearest(coords, cents)["distance"]).alias("inertia")).collect()
-        inertia = {tuple(r[c] for c in group_cols): float(r["inertia"]) for r in inertia}
+        missing = {k_: state[k_] for k_ in sizes if k_ not in known_inertia}
+        inertia = dict(known_inertia)
+        if missing:
+            cents = _centroid_column(group_cols, missing)
+            found = rows.where(cents.isNotNull()).groupBy(*group_cols).agg(
+                F.sum(nearest(coords, cents)["distance"]).alias("inertia")).collect()
+            inertia.update({tuple(r[c] for c in group_cols): float(r["inertia"]) for r in found})
         for key, (n, b) in sizes.items():
             log.append((*key, b, rounds[key], shift[key], inertia.get(key, 0.0),
                         [list(map(float, r)) for r in state[key]]))
