@@ -93,10 +93,18 @@ def _gram_partition(width: int, basis: np.ndarray):
 def gram_times(rows: DataFrame, width: int, basis: np.ndarray) -> np.ndarray:
     """``X^T X Q`` for rows ``(indices, values)`` of X, summed over all tasks."""
     out = rows.select("indices", "values").mapInPandas(_gram_partition(width, basis), parameters.BLOCK_SCHEMA)
-    summed = parameters.block_sum(out, width * basis.shape[1])
+    if rows.rdd.getNumPartitions() <= DRIVER_SUM_TASKS:
+        summed = parameters.driver_block_sum(out, width * basis.shape[1])
+    else:
+        summed = parameters.block_sum(out, width * basis.shape[1])
     return summed.reshape(width, basis.shape[1])
 
 
+ROWS_PER_TASK = 20000
+# Up to this many task accumulators (each width x p doubles) are summed on the driver directly.
+DRIVER_SUM_TASKS = 4
+
+
 def truncated_svd(rows: DataFrame, width: int, k: int = 10, oversample: int = 60, max_iter: int = 100,
                   tol: float = 1e-10, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Top-``k`` right singular vectors (``width x k``, sign-fixed) and singular values of X.
@@ -106,7 +114,11 @@ def truncated_svd(rows: DataFrame, width: int, k: int = 10, oversample: int = 60
     leading ``k`` vectors moves by more than ``tol`` in a step.
     """
     ensure_workers_can_import(rows.sparkSession)
-    rows = rows.select("indices", "values").persist()
+    rows = rows.select("indices", "values")
+    # Every task returns a dense width x p accumulator, so use no more tasks than the rows need.
+    n_rows = rows.count()
+    tasks = max(1, min(rows.rdd.getNumPartitions(), -(-n_rows // ROWS_PER_TASK)))
+    rows = rows.coalesce(tasks).persist()
     p = min(width, k + oversample)
     rng = np.random.default_rng(seed)
     q, _ = np.linalg.qr(rng.standard_normal((width, p)))
