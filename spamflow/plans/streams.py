@@ -44,7 +44,7 @@ def stream_test_classifier(spark: SparkSession, root: str, state: str | None = N
     """Pooled confusion counts and metrics of the saved stream-trained model on the test-source stream."""
     state = state or fresh_dir(spark, "test-classifier")
     train_from_stream(spark, root, state, f"{state}/models")
-    mail.score_stream(_mail(spark, root, "test"), f"{state}/test", f"{state}/models")
+    mail.score_stream(_mail(spark, root, "test"), f"{state}/test", f"{state}/models", write_predictions=False)
     return mail.pooled_metrics(spark, f"{state}/test")
 
 

@@ -158,11 +158,11 @@ def load_model(spark: SparkSession, model_root: str, featuriser: str = "tf", mod
 
 # --------------------------------------------------------------------------- scoring
 def score_stream(stream: DataFrame, state: str, model_root: str, featuriser: str = "tf", model: str = "NB",
-                 **trigger) -> None:
+                 write_predictions: bool = True, **trigger) -> None:
     """Score new batches with a saved, frozen model (never refitted).
 
-    Commits ``predictions`` (partitioned by batch_seq) and per-batch
-    ``confusion`` counts (ham positive).
+    Commits per-batch ``confusion`` counts (ham positive) and, when
+    ``write_predictions``, the ``predictions`` partitioned by batch_seq.
     """
     spark = stream.sparkSession
     frozen, idf = load_model(spark, model_root, featuriser, model)
@@ -172,8 +172,9 @@ def score_stream(stream: DataFrame, state: str, model_root: str, featuriser: str
         _, records = decode_new_batches(spark, batch, state, epoch_id)
         examples, entries = apply_featuriser(_labelled(records), idf, RECORD_KEY)
         scored = frozen.predict(examples, entries, RECORD_KEY).select(*RECORD_KEY, "label", "prediction")
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        commit(scored.drop("source"), f"{state}/predictions", epoch_id, ["batch_seq"])
+        if write_predictions:
+            scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+            commit(scored.drop("source"), f"{state}/predictions", epoch_id, ["batch_seq"])
         commit(scored.groupBy("batch_seq").agg(*metrics.confusion_cells("label", "prediction")),
                f"{state}/confusion", epoch_id)
         scored.unpersist()
