@@ -86,10 +86,6 @@ def fit_idf(counts: DataFrame, fit_ids: DataFrame, id_col: str, n_docs: int | No
     return IdfModel(hash_bits, int(n_docs), doc_freq)
 
 
-def idf_from_doc_freq(doc_freq: DataFrame, n_docs: int, hash_bits: int = DEFAULT_HASH_BITS) -> IdfModel:
-    return IdfModel(hash_bits, int(n_docs), doc_freq.select("bucket", "doc_freq"))
-
-
 def length_entries(messages: DataFrame, keep: list[str], position: int, length_col: str = "length") -> DataFrame:
     """The body length as one feature row at ``position`` (absent when 0)."""
     return (messages.select(*keep, F.lit(position).cast("int").alias("index"),

@@ -9,8 +9,6 @@ read from a table partitioned by step so each step scans only its own rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -61,12 +59,6 @@ def cluster_sums(assigned: DataFrame, group_cols: list[str], dim: int, coords: s
     return agg.select(*group_cols, "cluster", "n", F.array(*[F.col(f"_s{i}") for i in range(dim)]).alias("sums"))
 
 
-def coords_dim(points: DataFrame, coords: str = "coords") -> int:
-    """Largest coordinate count of a points table (one scalar aggregate)."""
-    value = points.agg(F.max(F.size(coords))).first()[0]
-    return int(value or 0)
-
-
 def update_fixed(points: DataFrame, group_cols: list[str], centroids, coords: str = "coords") -> DataFrame:
     """One Lloyd update from fixed starting centroids, per group.
 
@@ -178,11 +170,6 @@ def _collect_sums(assigned: DataFrame, group_cols: list[str], dim: int, coords:
     return (out, inertia) if with_inertia else out
 
 
-@dataclass
-class BatchFitLog:
-    rows: list = field(default_factory=list)
-
-
 def _centroid_column(group_cols: list[str], state: dict) -> Column:
     """Each row's group centroids as a literal ``array<array<double>>`` (one literal per group)."""
     if len(group_cols) == 1:

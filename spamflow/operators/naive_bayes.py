@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spamflow.operators.features import maybe_broadcast
 
@@ -170,7 +169,3 @@ class FrozenNaiveBayes:
                  .withColumnRenamed("0.0", "theta0").withColumnRenamed("1.0", "theta1"))
         return FrozenNaiveBayes(width, priors.get(0.0, float("-inf")), priors.get(1.0, float("-inf")), theta)
 
-
-def parameter_schema() -> T.StructType:
-    return T.StructType([T.StructField("label", T.DoubleType()), T.StructField("index", T.IntegerType()),
-                         T.StructField("log_prior", T.DoubleType()), T.StructField("log_theta", T.DoubleType())])
