@@ -148,13 +148,6 @@ def _step_rows(table: DataFrame, step: int) -> DataFrame:
         "_step", "_step_bucket")
 
 
-def _centroid_frame(spark, group_cols: list[str], group_types: list[T.DataType], state: dict) -> DataFrame:
-    fields = [T.StructField(c, t) for c, t in zip(group_cols, group_types)]
-    fields.append(T.StructField("_cents", T.ArrayType(T.ArrayType(T.DoubleType()))))
-    rows = [(*key, [list(map(float, r)) for r in cents]) for key, cents in state.items()]
-    return spark.createDataFrame(rows, T.StructType(fields))
-
-
 def _collect_sums(assigned: DataFrame, group_cols: list[str], dim: int, coords: str, with_inertia: bool = False):
     """Per group: {cluster: (n, sums)}; with ``with_inertia`` also the summed ``distance`` per group."""
     sums = [F.sum(F.col(coords)[i]).alias(f"_s{i}") for i in range(dim)]
@@ -289,9 +282,8 @@ def minibatch_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, s
         for key in batch_of:
             state.setdefault(key, start.copy())
             counts.setdefault(key, np.zeros(k, dtype=np.int64))
-        cents = _centroid_frame(spark, group_cols, group_types, {k_: state[k_] for k_ in batch_of})
-        assigned = rows.join(F.broadcast(cents), group_cols).withColumn(
-            "cluster", nearest(coords, "_cents")["cluster"])
+        cents = _centroid_column(group_cols, {k_: state[k_] for k_ in batch_of})
+        assigned = rows.where(cents.isNotNull()).withColumn("cluster", nearest(coords, cents)["cluster"])
         sums = _collect_sums(assigned, group_cols, dim, coords)
         for key, b in batch_of.items():
             for c, (m, s) in sums.get(key, {}).items():
