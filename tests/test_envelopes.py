@@ -14,6 +14,8 @@ FOUR_LINE = ('{"0":{"feature0":"Win CASH!","feature1":"Win cash now, win!","feat
 
 
 def test_decode_envelope_lines(spark):
+    # Made-up envelopes: twelve records with an extra field, an empty object, a deliberately broken line
+    # and a record missing two fields.
     twelve = json.dumps({str(i): {"feature0": f"s{i}", "feature1": "NaN", "feature2": "ham", "feature3": "x"}
                          for i in range(12)})
     lines = spark.createDataFrame([(1, FOUR_LINE), (2, "{}"), (3, "{bad"), (4, twelve),

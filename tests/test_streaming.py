@@ -95,6 +95,7 @@ def test_unknown_names_are_rejected(spark, scratch):
 
 def test_post_lines_skip_replays_and_quarantine(spark, scratch):
     src, state = f"{scratch}/src", f"{scratch}/state"
+    # Made-up post batches: one replayed batch number and one deliberately truncated line.
     rows = [(1, "posts", 0, T0, json.dumps(["a\n", "\r\n", "b"])),
             (2, "posts", 1, T0 + dt.timedelta(seconds=1), "[]"),
             (3, "posts", 0, T0 + dt.timedelta(seconds=2), json.dumps(["other\n"])),
@@ -111,6 +112,7 @@ def test_post_lines_skip_replays_and_quarantine(spark, scratch):
 
 def test_running_confusion_counts_copies_once(spark, scratch):
     src, state = f"{scratch}/src", f"{scratch}/state"
+    # Made-up predictions of one run, with a copy arriving in a later micro-batch and a NULL label.
     batches = [[(7, 1, 0, 0, 0), (7, 2, 0, 1, 1)], [(7, 3, 1, 0, 1), (7, 1, 0, 0, 0)], [(7, 4, 1, None, 0)]]
     for rows in batches:
         spark.createDataFrame(rows, RUN_PREDICTION_SCHEMA).coalesce(1).write.mode("append").parquet(src)
