@@ -47,13 +47,52 @@ def first_arrivals(lines: DataFrame, key_cols: list[str]) -> DataFrame:
         *key_cols, "_f.received_at", "_f.line_id", *[F.col(f"_f.{c}").alias(c) for c in others])
 
 
+# Every this many epochs the ledger's keys are folded into one snapshot table, so a micro-batch reads
+# one snapshot plus fewer than this many epoch folders instead of the whole history.
+SNAPSHOT_EVERY = 100
+
+
+def _epoch_keys(spark: SparkSession, ledger: str, key_cols: list[str], first: int, stop: int) -> DataFrame | None:
+    paths = [f"{ledger}/{EPOCH}={e}" for e in range(first, stop) if path_exists(spark, f"{ledger}/{EPOCH}={e}")]
+    if not paths:
+        return None
+    return spark.read.option("basePath", ledger).parquet(*paths).select(*key_cols)
+
+
+def _snapshot(spark: SparkSession, ledger: str, key_cols: list[str], upto: int) -> DataFrame | None:
+    """Keys committed by epochs below ``upto`` (a multiple of SNAPSHOT_EVERY), written once and reused."""
+    if upto <= 0:
+        return None
+    path = f"{ledger}_snapshot/upto={upto}"
+    if not path_exists(spark, path):
+        parts = [p for p in (_snapshot(spark, ledger, key_cols, upto - SNAPSHOT_EVERY),
+                             _epoch_keys(spark, ledger, key_cols, upto - SNAPSHOT_EVERY, upto)) if p is not None]
+        if not parts:
+            return None
+        keys = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        keys.distinct().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def seen_keys(spark: SparkSession, ledger: str, key_cols: list[str], epoch_id: int) -> DataFrame | None:
+    """Batch keys committed by epochs before ``epoch_id``: the latest snapshot plus the epochs after it."""
+    if not path_exists(spark, ledger):
+        return None
+    upto = (epoch_id // SNAPSHOT_EVERY) * SNAPSHOT_EVERY
+    parts = [p for p in (_snapshot(spark, ledger, key_cols, upto), _epoch_keys(spark, ledger, key_cols, upto, epoch_id))
+             if p is not None]
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def new_batches(spark: SparkSession, lines: DataFrame, ledger: str, key_cols: list[str], epoch_id: int) -> DataFrame:
     """First arrivals of this micro-batch whose key no earlier epoch has committed."""
     firsts = first_arrivals(lines, key_cols)
-    seen = read_committed(spark, ledger, before_epoch=epoch_id)
+    seen = seen_keys(spark, ledger, key_cols, epoch_id)
     if seen is None:
         return firsts
-    return firsts.join(seen.select(*key_cols).distinct(), key_cols, "left_anti")
+    return firsts.join(seen.distinct(), key_cols, "left_anti")
 
 
 def run_available(stream: DataFrame, process, checkpoint: str, idle_timeout_s: float | None = None,

@@ -157,3 +157,16 @@ def test_text_files_stream_as_envelope_lines(spark, scratch):
         f.write(envelope(TRAIN_A) + "\n" + envelope(TRAIN_B) + "\n")
     mail.ingest_mail(text_line_stream(spark, src), f"{scratch}/state")
     assert mail.ingested_records(spark, f"{scratch}/state").count() == len(TRAIN_A) + len(TRAIN_B)
+
+
+def test_ledger_snapshots_cover_earlier_epochs(spark, scratch, monkeypatch):
+    from spamflow.streaming import ledger
+
+    monkeypatch.setattr(ledger, "SNAPSHOT_EVERY", 2)
+    path = f"{scratch}/ledger"
+    for epoch in range(5):
+        ledger.commit(spark.createDataFrame([("train", epoch)], "source string, batch_seq long"), path, epoch)
+    keys = sorted(r.batch_seq for r in ledger.seen_keys(spark, path, ["source", "batch_seq"], 5).collect())
+    assert keys == [0, 1, 2, 3, 4]
+    keys = sorted(r.batch_seq for r in ledger.seen_keys(spark, path, ["source", "batch_seq"], 3).collect())
+    assert keys == [0, 1, 2]
