@@ -275,10 +275,12 @@ def minibatch_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, s
     state: dict = {}
     counts: dict = {}
     log = []
+    step_batches: dict = {}
+    for r in table.groupBy("_step", *group_cols).agg(F.first(batch_col).alias("b")).collect():
+        step_batches.setdefault(r["_step"], {})[tuple(r[c] for c in group_cols)] = r["b"]
     for step in range(n_steps):
         rows = _step_rows(table, step)
-        keys = rows.groupBy(*group_cols).agg(F.first(batch_col).alias("b")).collect()
-        batch_of = {tuple(r[c] for c in group_cols): r["b"] for r in keys}
+        batch_of = step_batches.get(step, {})
         for key in batch_of:
             state.setdefault(key, start.copy())
             counts.setdefault(key, np.zeros(k, dtype=np.int64))
