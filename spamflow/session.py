@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -58,15 +59,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/spamflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
@@ -75,42 +67,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def is_local_file_system(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-__all__ = ["build_session", "checkpoint_root", "fresh_dir", "path_exists", "local_path",
-           "is_local_file_system", "ensure_workers_can_import"]
-
-
 _SHIPPED: set = set()
 
 
 def ensure_workers_can_import(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session's context.
 
-    Jobs that run Python code in tasks (``mapInPandas``) need the package on
-    the executors.  Where it is not installed there, a zip of it is written
-    once per context under the shared checkpoint folder and added with
-    ``addPyFile``.
+    Jobs that run Python code in tasks need the package on the executors.  A
+    zip of it is written once per context to a temporary folder of the driver
+    and handed to ``addPyFile``; Spark itself sends it to every executor, so
+    the kind of the shared file system does not matter.
     """
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import zipfile
-    from pathlib import Path
-
     package = Path(__file__).resolve().parent
-    target_dir = local_path(fresh_dir(spark, "pyfiles"))
-    if not is_local_file_system(target_dir):
-        _SHIPPED.add(key)
-        return
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "spamflow.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for path in package.rglob("*"):
+    target = Path(tempfile.mkdtemp(prefix="spamflow-py-")) / "spamflow.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts:
-                zf.write(path, os.path.join("spamflow", str(path.relative_to(package))))
-    sc.addPyFile(target)
-    _SHIPPED.add(key)
+                archive.write(path, Path("spamflow") / path.relative_to(package))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)
