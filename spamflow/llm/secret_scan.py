@@ -83,19 +83,39 @@ def update_ledger(texts: DataFrame, ledger: str, text_col: str = "text") -> Data
     return _ledger(spark, ledger)
 
 
+def _known_spans(ledger: DataFrame) -> DataFrame:
+    """All spans that the current rules found in each text that has any."""
+    current = F.array(*(F.lit(f"{name}@{rule[0]}") for name, rule in RULES.items()))
+    return ledger.where(F.arrays_overlap("rules", current) & (F.size("spans") > 0)).groupBy(F.col("blob").alias("_blob")).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+
+
 def scan_secrets(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFrame:
     """Add ``spans`` to every row of ``docs``: its secrets by start, then in the order of the rules.
 
     Each span is a struct (start, kind, stop); ``kind`` numbers the rules from 0.  A null text has none.  The
     text itself is not carried to the result; an older ``spans`` column is replaced.
     """
-    scanned = update_ledger(docs, ledger, text_col)
-    current = F.array(*(F.lit(f"{name}@{rule[0]}") for name, rule in RULES.items()))
-    found = scanned.where(F.arrays_overlap("rules", current) & (F.size("spans") > 0)).groupBy(
-        F.col("blob").alias("_blob")).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
-    paths = docs.withColumn("_of", blob_of(F.col(text_col))).drop("spans", text_col)
-    joined = paths.join(found, F.col("_of") == F.col("_blob"), "left").drop("_of", "_blob")
-    return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    found = _known_spans(update_ledger(docs, ledger, text_col)).withColumnRenamed("spans", "_spans")
+    paths = docs.withColumn("_of", blob_of(F.col(text_col))).drop(text_col)
+    joined = paths.join(found, F.col("_of") == F.col("_blob"), "left")
+    return joined.withColumn("spans", F.coalesce("_spans", F.array().cast(SPANS))).drop("_of", "_blob", "_spans")
+
+
+def mask_secrets(docs: DataFrame, ledger: str, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+    """The rows of ``docs`` with every secret in the text replaced by ``mask``; other texts stay as they are."""
+    found = _known_spans(update_ledger(docs, ledger, text_col))
+    joined = docs.withColumn("_of", blob_of(F.col(text_col))).join(found, F.col("_of") == F.col("_blob"), "left")
+    text = F.col(text_col)
+
+    def replace(done: Column, span: Column) -> Column:
+        between = F.substr(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), F.when(
+            span["start"] >= done["at"], F.concat(done["out"], between, F.lit(mask))).otherwise(done["out"]).alias("out"))
+
+    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
+                         lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)))
+    return joined.withColumn(text_col, F.when(F.col("_blob").isNull(), text).otherwise(masked)).select(docs.columns)
 
 
 def _listed(spans: Column) -> Column:

@@ -179,6 +179,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(names, "fingerprint").select(F.col("doc_id").alias(id_col), "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of a stored table without those that are near-duplicates of a kept one.
+
+    Of each class the row with the smallest id stays, and one of them if the id repeats.
+    """
+    rows = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row")))
+    classes = near_duplicates(rows, "_key", text_col, shingle_words, max_bits)
+    kept = classes.where(F.col("_key.row") == F.col("component_id.row")).select(F.col("_key.row").alias("_kept"))
+    return rows.join(kept, F.col("_key.row") == F.col("_kept"), "left_semi").drop("_key")
+
+
 def simhash_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and the smallest document id of its near-duplicate class."""
     found = near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
