@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamflow.session import fresh_dir
+from spamflow.session import fresh_dir, path_exists
 from spamflow.sources.tables import (MAIL_STREAM, POST_LINES, RUN_PREDICTION_SCHEMA, RUN_PREDICTIONS,
                                      STREAM_LINE_SCHEMA, stream_table)
 from spamflow.streaming import mail, posts, runs
@@ -176,10 +176,11 @@ def stream_converge_clusters(spark: SparkSession, root: str, state: str | None =
         epoch_state = f"{state}/epoch-{epoch}"
         if epoch > 0:
             previous = clusters.final_centroids(spark, f"{state}/epoch-{epoch - 1}")
-            if previous is not None:
+            start = f"{epoch_state}/centroids/epoch_id=-1"
+            if previous is not None and not path_exists(spark, f"{start}/_SUCCESS"):
                 seed = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(previous)],
                                              clusters.STATE_SCHEMA)
-                seed.write.parquet(f"{epoch_state}/centroids/epoch_id=-1")
+                seed.write.mode("overwrite").parquet(start)
         clusters.train_clusterer(_mail(spark, root, "train"), epoch_state, reducer)
         log = clusters.training_log(spark, epoch_state).withColumn("epoch", F.lit(epoch))
         logs = log if logs is None else logs.unionByName(log)

@@ -27,6 +27,9 @@ LINE_ENVELOPE = T.ArrayType(T.StringType())
 # into a string field into its quoted form; such a token marks a missing cell.
 BARE_NON_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
+# Sent texts that look like that, with quotes of their own, carry this character while a line is parsed.
+GUARD = "\x01"
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -37,7 +40,8 @@ def _by_key(entries: Column) -> Column:
 
 def missing_as_null(c: Column) -> Column:
     """NULL for a missing cell sent as a bare NaN token; other text unchanged."""
-    return F.when(c.isin(*BARE_NON_NUMBERS), F.lit(None).cast("string")).otherwise(c)
+    text = F.regexp_replace(c, f'"{GUARD}(NaN|-?Infinity)"', '"$1"')
+    return F.when(c.isin(*BARE_NON_NUMBERS), F.lit(None).cast("string")).otherwise(text)
 
 
 def pack_records(batched: DataFrame, batch_col: str, position_col: str, record: Column,
@@ -74,7 +78,8 @@ def image_vector_record(pixels: str = "pixels", label: str = "label") -> Column:
 def parse_record_envelopes(lines: DataFrame, keep: list[str], value_col: str = "value",
                            schema: T.MapType = MAIL_ENVELOPE) -> DataFrame:
     """Parse each line as a record envelope; adds ``_env`` (NULL when malformed)."""
-    return lines.select(*keep, value_col, F.from_json(F.col(value_col), schema).alias("_env"))
+    guarded = F.regexp_replace(F.col(value_col), r'"\\"(NaN|-?Infinity)\\""', r'"\\"\\u0001$1\\""')
+    return lines.select(*keep, value_col, F.from_json(guarded, schema).alias("_env"))
 
 
 def explode_mail_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
@@ -104,7 +109,8 @@ def decode_mail_envelopes(lines: DataFrame, keep: list[str], value_col: str = "v
 def parse_line_envelopes(lines: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
     """Parse each line as a line envelope; adds ``_lines`` (NULL when not an array of strings)."""
     arr = F.from_json(F.col(value_col), LINE_ENVELOPE)
-    ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
+    kind = F.schema_of_variant(F.try_parse_json(F.col(value_col)))
+    ok = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
     return lines.select(*keep, value_col, F.when(ok, arr).alias("_lines"))
 
 

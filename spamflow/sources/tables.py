@@ -34,6 +34,10 @@ RUN_PREDICTION_SCHEMA = T.StructType([
 ])
 
 
+#: Files of a table that one micro-batch reads, so that a long backlog is committed in steps.
+FILES_PER_TRIGGER = 200
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -44,7 +48,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Read one named table of a folder as a file stream with a declared schema.
 
     ``root`` may hold one ``<name>.parquet`` file or a ``<name>.parquet`` folder
@@ -53,7 +57,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/{name}[.]parquet")  # a pattern may match a file or a folder
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,

@@ -64,7 +64,10 @@ def train_clusterer(stream: DataFrame, state: str, reducer: Reducer, k: int = 2,
         start = _latest_centroids(spark, state, epoch_id)
         if start is None:
             first = pts.agg(F.min("batch_seq")).first()[0]
-            init = kmeans.init_centroids(pts.where(F.col("batch_seq") == first).withColumn(
+            seeds = pts.where(F.col("batch_seq") == first)
+            if seeds.limit(k).count() < k:
+                seeds = pts
+            init = kmeans.init_centroids(seeds.withColumn(
                 "_id", F.col("position").cast("long")), ["_g"], k, seed, "_id")
             start = np.array([r["centroid"] for r in init.orderBy("slot").collect()])
         log = kmeans.warm_kmeans(pts, ["_g"], "batch_seq", start).drop("_g")

@@ -64,7 +64,7 @@ def _snapshot(spark: SparkSession, ledger: str, key_cols: list[str], upto: int)
     if upto <= 0:
         return None
     path = f"{ledger}_snapshot/upto={upto}"
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         parts = [p for p in (_snapshot(spark, ledger, key_cols, upto - SNAPSHOT_EVERY),
                              _epoch_keys(spark, ledger, key_cols, upto - SNAPSHOT_EVERY, upto)) if p is not None]
         if not parts:

@@ -196,9 +196,13 @@ def pooled_metrics(spark: SparkSession, state: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- profiles and document frequency
-def profile_stream(stream: DataFrame, state: str, run_id: str = "run", **trigger) -> None:
-    """Append each new batch's class counts, shares and body length statistics to a batch log."""
+def profile_stream(stream: DataFrame, state: str, run_id: str | None = None, **trigger) -> None:
+    """Append each new batch's class counts, shares and body length statistics to a batch log.
+
+    The run is named after its state folder unless ``run_id`` is given, so a resumed run keeps its name.
+    """
     spark = stream.sparkSession
+    run_id = run_id or state.rstrip("/").rsplit("/", 1)[-1]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         _, records = decode_new_batches(spark, batch, state, epoch_id)
