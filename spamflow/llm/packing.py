@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,8 +22,10 @@ from spamflow.sources.tables import read_table
 CAPACITY = 2048
 #: Ends every document.
 END_ID = 0
-#: Words whose ids a task keeps at hand; then it starts anew.
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker keeps at hand.
+CACHED_WORDS = 1_200_000
+#: ASCII punctuation but the apostrophe, which may begin a token of its own kind.
+PUNCTUATION = string.punctuation.replace("'", "")
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
 
@@ -29,19 +33,41 @@ PIECES_PER_TASK = 50_000
 class _WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: str) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
-
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        new = list({word for word in words if word not in self})
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True
+        self.parts: dict[str, bytes] = {"": b""}
+
+    @staticmethod
+    def _split(word: bytes) -> tuple[str, str]:
+        """A word and the ASCII punctuation at its end, which the tokenizer parts from a letter or digit."""
+        whole = word.decode()
+        core = whole.rstrip(PUNCTUATION)
+        if not core or not core[-1].isalnum():
+            return whole, ""
+        return core.lower() if core.isascii() else core, whole[len(core):]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of whole texts.  Beyond ``CACHED_WORDS`` new words are forgotten after their texts."""
+        lists = [(text or "").encode().split() for text in texts]
+        new = {word: self._split(word) for words in lists for word in set(words).difference(self)}
+        parts = list({part for pair in new.values() for part in pair if part not in self.parts})
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.parts[part] = np.array(found.ids, "<u4").tobytes()
+        self.update((word, self.parts[core] + self.parts[tail]) for word, (core, tail) in new.items())
+        encoded = [b"".join(map(self.__getitem__, words)) for words in lists]
+        for known, fresh in ((self, new), (self.parts, parts)):
+            if len(known) > CACHED_WORDS:
+                for word in fresh:
+                    del known[word]
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> _WordIds:
+    """One table for all tasks of a Python worker."""
+    return _WordIds(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -58,15 +84,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     names = schema.names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _WordIds(Tokenizer.from_str(tokenizer))
-        ids_of.tokenizer.encode_special_tokens = True
+        ids_of = _word_ids(tokenizer)
         end, width = np.array([END_ID], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             for first in range(0, len(batch), 512):
                 part = batch.slice(first, 512)
                 rows = [[], [], [], [], []]
-                for place, text in enumerate(part.column(1)):
-                    data = ids_of.encode(text.as_py() or "") + end
+                for place, data in enumerate(ids_of.encode(part.column(1).to_pylist())):
+                    data += end
                     for piece, at in enumerate(range(0, len(data), width)):
                         ids = data[at:at + width]
                         for column, value in zip(rows, (place, piece, at // 4, len(ids) // 4, ids)):

@@ -11,11 +11,11 @@ from spamflow.sources.tables import read_table
 #: A syncmer has this many words; its inner substrings are single words.
 WORDS = 3
 #: A fingerprint keeps this many anchors of the whole text, those with the smallest codes.
-ANCHORS = 96
+ANCHORS = 64
 
 
 def syncmers(text: Column, k: int = WORDS) -> Column:
-    """A 32-bit code for each closed syncmer of a text, in order.
+    """A 31-bit code for each closed syncmer of a text, in order.
 
     Of all runs of k words, those are chosen whose smallest word hash is that of the first or the last word.
     The choice depends on the run alone, so equal passages have equal anchors wherever they stand.  A text of
@@ -28,12 +28,12 @@ def syncmers(text: Column, k: int = WORDS) -> Column:
         def code(first: Column, i: Column) -> Column:
             rest = [F.get(words, i + j) for j in range(1, k)]
             inner = F.least(*rest[:-1]) if k > 3 else rest[0]
-            return F.when((first <= inner) | (rest[-1] <= inner), F.shiftrightunsigned(F.xxhash64(first, *rest), 32))
+            return F.when(rest[-1].isNotNull() & ((first <= inner) | (rest[-1] <= inner)), F.shiftrightunsigned(F.xxhash64(first, *rest), 33).cast("int"))
 
         found = F.array_compact(F.transform(words, code))
-        return F.when(F.size(words) < k, F.array(F.shiftrightunsigned(F.xxhash64(whole), 32))).otherwise(found)
+        return F.when(F.size(words) < k, F.array(F.shiftrightunsigned(F.xxhash64(whole), 33).cast("int"))).otherwise(found)
 
-    # The last runs reach past the end; what they lack is null, and so is what they compare.
+    # The last runs reach past the end: what they lack is null, and so are their codes.
     return F.get(F.transform(F.array(hashes), choose), F.lit(0))
 
 
@@ -85,7 +85,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     numbered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
     prints = write_shared(numbered.select(
         "row", "doc_id", F.length("text").cast("long").alias("n_chars"), fingerprint(F.col("text")).alias("print")), "prints")
-    pairs = write_shared(with_next(prints, ["doc_id", "row"], ["row", "print"]), "pairs")
+    pairs = with_next(prints, ["doc_id", "row"], ["row", "print"])
     texts = numbered.select("row", "text")
     given = texts.join(pairs.select(F.col("next_row").alias("row"), F.col("row").alias("to"), F.floor(F.col("n_chars") / 4).alias("n")),
                        "row").select(F.col("to").alias("row"), F.left("text", F.col("n").cast("int")).alias("tail"))
@@ -93,7 +93,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited = texts.join(pairs, "row").join(given, "row").withColumn("edited", F.concat(kept, "tail"))
     edited = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "print", "next_print",
                            fingerprint(F.col("edited")).alias("edited_print"))
-    return write_shared(edited, "edited").select(
+    return edited.select(
         "doc_id", "n_chars", "edited_sha256", _text(F.col("print")).alias("fingerprint"),
         _text(F.col("edited_print")).alias("edited_fingerprint"),
         likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
