@@ -51,7 +51,7 @@ class _WordIds(dict):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of whole texts.  Beyond ``CACHED_WORDS`` new words are forgotten after their texts."""
         lists = [(text or "").encode().split() for text in texts]
-        new = {word: self._split(word) for words in lists for word in set(words).difference(self)}
+        new = {word: self._split(word) for words in lists for word in set(words) if word not in self}
         parts = list({part for pair in new.values() for part in pair if part not in self.parts})
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             self.parts[part] = np.array(found.ids, "<u4").tobytes()
