@@ -10,26 +10,14 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_VECTOR_PARTS = T.StructType([
-    T.StructField("v", T.StructType([
-        T.StructField("type", T.ByteType()),
-        T.StructField("size", T.IntegerType()),
-        T.StructField("indices", T.ArrayType(T.IntegerType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]))
-])
 
 
 def vector_entries(df: DataFrame, vector_col: str, keep: list[str]) -> DataFrame:
     """Explode an MLlib vector column into ``keep + [index, value]`` rows of its non-zeros.
 
-    The vector is unpacked on the JVM through its JSON form (type, size, indices,
-    values), so no Python worker touches the rows.  Dense vectors are handled too.
+    The vector's own arrays are read in place.  Dense vectors are handled too.
     """
-    parts = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_PARTS)["v"]
-    unpacked = df.select(*keep, parts.alias("_v"))
+    unpacked = df.select(*keep, F.unwrap_udt(vector_col).alias("_v"))
     dense = F.col("_v.type") == 1
     indices = F.when(dense, F.sequence(F.lit(0), F.col("_v.size") - 1)).otherwise(F.col("_v.indices"))
     entries = F.arrays_zip(indices.alias("index"), F.col("_v.values").alias("value"))

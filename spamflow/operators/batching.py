@@ -3,8 +3,9 @@
 ``row_number`` over a window partitioned only by a group key would put a whole
 group (one split can hold most of a table) into one task.  Here rows are range
 partitioned on ``(group, order)``, numbered inside each range partition, and
-shifted by the row counts of the earlier partitions of the same group; the
-per-partition count table has at most ``partitions + groups`` rows.
+shifted by the row counts of the earlier partitions of the same group.  The
+per-partition count table has at most ``partitions + groups`` rows; it is
+counted, and broadcast when it is small, so the rows are shuffled only once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spamflow.operators.features import maybe_broadcast
+
 
 def sequence_numbers(df: DataFrame, group_cols: list[str], order_col: str,
                      ordinal_col: str = "ordinal", partitions: int | None = None) -> DataFrame:
@@ -33,7 +36,8 @@ def sequence_numbers(df: DataFrame, group_cols: list[str], order_col: str,
                                                       F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (ranged.join(blocks.select("_pid", *group_cols, "_offset", "_first"), ["_pid", *group_cols])
+    blocks = blocks.select("_pid", *group_cols, "_offset", "_first").persist(StorageLevel.MEMORY_AND_DISK)
+    return (ranged.join(maybe_broadcast(blocks, blocks.count()), ["_pid", *group_cols])
                   .withColumn(ordinal_col, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"))
                   .drop("_pid", "_pos", "_offset", "_first"))
 
