@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from spamflow.operators import parameters
 from spamflow.operators.sgd import ordered_for_training
+
+#: A network needs many optimiser steps in a row, so its shards are longer than those of the linear learners.
+SHARD_BATCHES = 100
 from spamflow.session import ensure_workers_can_import
 
 
@@ -158,14 +161,15 @@ def _train_partition(width: int, cfg: MlpConfig, start_bc):
     return run
 
 
-def fit_mlp(rows: DataFrame, width: int, cfg: MlpConfig, shards: int, seed: int = 0,
+def fit_mlp(rows: DataFrame, width: int, cfg: MlpConfig, shard_batches: int = SHARD_BATCHES, seed: int = 0,
             start: MlpState | None = None) -> MlpState:
     """Train on ``rows`` (``msg_id, batch_id, label, indices, values``), one step per batch per shard."""
     spark = rows.sparkSession
     ensure_workers_can_import(spark)
     init = start or MlpState(width, cfg)
     start_bc = spark.sparkContext.broadcast((init.flat, init.steps))
-    ordered = ordered_for_training(rows.select("msg_id", "batch_id", "label", "indices", "values"), shards, seed)
+    ordered = ordered_for_training(rows.select("msg_id", "batch_id", "label", "indices", "values"),
+                                   shard_batches, seed)
     out = ordered.select("shard", "batch_id", "label", "indices", "values").mapInPandas(
         _train_partition(width, cfg, start_bc), parameters.BLOCK_SCHEMA)
     averaged, _ = parameters.weighted_average(out, len(init.flat) + 1)

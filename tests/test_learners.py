@@ -47,18 +47,30 @@ def accuracy(model, df):
 def test_one_shard_equals_sequential_rule(spark, cfg):
     df = separable_rows(spark)
     train = df.where(F.col("split") == "train")
-    model = sgd.fit_linear(train, WIDTH, cfg, shards=1, seed=3)
+    model = sgd.fit_linear(train, WIDTH, cfg, shard_batches=100, seed=3)
     w, b = sequential(cfg, train.collect(), 3)
     assert np.allclose(model.weights, w, atol=1e-9) and model.bias == pytest.approx(b)
     assert model.seen == train.count()
-    four = sgd.fit_linear(train, WIDTH, cfg, shards=4, seed=3)
+    four = sgd.fit_linear(train, WIDTH, cfg, shard_batches=3, seed=3)
     assert accuracy(model, df) >= 0.95 and accuracy(four, df) >= 0.95
 
 
+def test_model_does_not_depend_on_shuffle_partitions(spark):
+    train = separable_rows(spark).where(F.col("split") == "train")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("4", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sgd.fit_linear(train, WIDTH, sgd.LinearConfig(loss="log"), shard_batches=2, seed=3))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert np.allclose(found[0].weights, found[1].weights, rtol=1e-9) and found[0].seen == found[1].seen
+
+
 def test_network_learns_separable_rows(spark):
     df = separable_rows(spark, 2000)
     train = df.where(F.col("split") == "train")
-    state = mlp.fit_mlp(train, WIDTH, mlp.MlpConfig(hidden=16, rate=0.05), shards=1, seed=3)
+    state = mlp.fit_mlp(train, WIDTH, mlp.MlpConfig(hidden=16, rate=0.05), seed=3)
     test = df.where(F.col("split") == "test")
     pred = mlp.predict_mlp(state, test, ["msg_id", "label"]).collect()
     assert sum(p.label == p.prediction for p in pred) / len(pred) >= 0.95
