@@ -2,20 +2,19 @@
 
 PCA needs only ``dim x dim`` second moments per group, gathered in two
 aggregation passes (means, then centred moments) so outliers do not cost
-precision.  The truncated SVD of a wide sparse matrix is found by subspace
-iteration on ``X^T X``: each step is one pass in which every task multiplies
-its rows into a partition-local ``d x k`` accumulator, and the accumulators are
-summed block by block; only ``d x k`` numbers reach the driver.
+precision.  The truncated SVD of a wide sparse matrix is MLlib's: each pass
+multiplies the rows with one vector, and only ``d x k`` numbers reach the driver.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.mllib.linalg import Vectors, VectorUDT
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spamflow.operators import parameters
 from spamflow.session import ensure_workers_can_import
 
 
@@ -70,73 +69,30 @@ def project_centred(points: DataFrame, pca: DataFrame, group_cols: list[str], co
 
 
 # --------------------------------------------------------------------------- truncated SVD of sparse rows
-def _gram_partition(width: int, basis: np.ndarray):
-    """``mapInPandas``: each task adds ``x (x . Q)`` over its rows into one ``width x k`` block set."""
+def _sparse_vectors(rows: DataFrame, width: int) -> DataFrame:
+    """Rows ``(indices, values)`` as one column of sparse vectors."""
 
-    def run(batches):
-        acc = np.zeros((width, basis.shape[1]))
-        n = 0
-        for pdf in batches:
-            for idx, val in zip(pdf["indices"], pdf["values"]):
-                idx = np.asarray(idx, dtype=np.int64)
-                val = np.asarray(val, dtype=float)
-                if len(idx) == 0:
-                    continue
-                y = val @ basis[idx]
-                np.add.at(acc, idx, np.outer(val, y))
-                n += 1
-        yield parameters.blocks_frame(0, n, acc.ravel())
-
-    return run
+    @F.udf(VectorUDT())
+    def vector(indices, values):
+        return Vectors.sparse(width, indices, values)
 
+    return rows.select(vector("indices", "values").alias("vector"))
 
-def gram_times(rows: DataFrame, width: int, basis: np.ndarray) -> np.ndarray:
-    """``X^T X Q`` for rows ``(indices, values)`` of X, summed over all tasks."""
-    out = rows.select("indices", "values").mapInPandas(_gram_partition(width, basis), parameters.BLOCK_SCHEMA)
-    if rows.rdd.getNumPartitions() <= DRIVER_SUM_TASKS:
-        summed = parameters.driver_block_sum(out, width * basis.shape[1])
-    else:
-        summed = parameters.block_sum(out, width * basis.shape[1])
-    return summed.reshape(width, basis.shape[1])
 
-
-ROWS_PER_TASK = 20000
-# Up to this many task accumulators (each width x p doubles) are summed on the driver directly.
-DRIVER_SUM_TASKS = 4
-
-
-def truncated_svd(rows: DataFrame, width: int, k: int = 10, oversample: int = 60, max_iter: int = 100,
-                  tol: float = 1e-10, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def truncated_svd(rows: DataFrame, width: int, k: int = 10) -> tuple[np.ndarray, np.ndarray]:
     """Top-``k`` right singular vectors (``width x k``, sign-fixed) and singular values of X.
 
-    Subspace iteration with Rayleigh-Ritz on ``X^T X`` (Halko et al. 2011) over
-    ``k + oversample`` directions, stopping once no entry of the sign-fixed
-    leading ``k`` vectors moves by more than ``tol`` in a step.
+    Directions beyond the rank of X are zero.  MLlib raises an error when its iteration does not converge.
     """
-    ensure_workers_can_import(rows.sparkSession)
-    rows = rows.select("indices", "values")
-    # Every task returns a dense width x p accumulator, so use no more tasks than the rows need.
-    n_rows = rows.count()
-    tasks = max(1, min(rows.rdd.getNumPartitions(), -(-n_rows // ROWS_PER_TASK)))
-    rows = rows.coalesce(tasks).persist()
-    p = min(width, k + oversample)
-    rng = np.random.default_rng(seed)
-    q, _ = np.linalg.qr(rng.standard_normal((width, p)))
-    previous = None
-    vals = top = None
-    for _ in range(max_iter):
-        z = gram_times(rows, width, q)
-        t = q.T @ z
-        vals, u = np.linalg.eigh((t + t.T) / 2)
-        order = np.argsort(vals)[::-1]
-        vals, u = vals[order], u[:, order]
-        top = sign_fixed((q @ u)[:, :k])
-        q, _ = np.linalg.qr(z @ u)
-        if previous is not None and np.max(np.abs(top - previous)) <= tol:
-            break
-        previous = top
-    rows.unpersist()
-    return top, np.sqrt(np.clip(vals[:k], 0, None))
+    vectors = _sparse_vectors(rows, width).persist()
+    basis, values = np.zeros((width, k)), np.zeros(k)
+    if not vectors.isEmpty():
+        svd = RowMatrix(vectors, numCols=width).computeSVD(min(k, width))
+        found = svd.s.toArray()
+        basis[:, :len(found)] = sign_fixed(svd.V.toArray())
+        values[:len(found)] = found
+    vectors.unpersist()
+    return basis, values
 
 
 def _project_partition(basis: np.ndarray, keep: list[str]):

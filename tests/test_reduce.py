@@ -38,7 +38,7 @@ def test_truncated_svd_matches_numpy(spark):
     rows = [(i, [int(j) for j in np.nonzero(r)[0]], [float(x) for x in r[np.nonzero(r)[0]]])
             for i, r in enumerate(dense)]
     df = spark.createDataFrame(rows, "msg_id long, indices array<int>, values array<double>")
-    basis, sv = reduce.truncated_svd(df, width, k=5, oversample=10)
+    basis, sv = reduce.truncated_svd(df, width, k=5)
     _, s, vt = np.linalg.svd(dense, full_matrices=False)
     assert np.allclose(sv, s[:5], rtol=1e-8)
     assert np.allclose(basis, fixed(vt[:5].T), atol=1e-7)
