@@ -24,6 +24,8 @@ from spamflow.session import ensure_workers_can_import
 
 THRESHOLD = 0.5
 CAP = 256
+#: Tasks that summarise points; fixed, so that the clusters do not depend on the session's settings.
+TASKS = 64
 
 
 class CFList:
@@ -117,16 +119,15 @@ def ward_labels(n: np.ndarray, centroids: np.ndarray, k: int) -> np.ndarray:
 
 def birch(points: DataFrame, group_cols: list[str], batch_col: str, dim: int, n_clusters: int = 2,
           threshold: float = THRESHOLD, cap: int = CAP, coords: str = "coords") -> tuple[DataFrame, DataFrame]:
-    """Returns ``(labelled points, subclusters)``.
+    """Returns ``(labelled points, subclusters)``; points of a batch are taken in the order of their coordinates.
 
     ``labelled points`` adds ``cluster``; ``subclusters`` has per group the CF
     centroid, count and cluster label of every subcluster.
     """
     spark = points.sparkSession
     ensure_workers_can_import(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (points.select(*group_cols, batch_col, coords)
-               .repartition(n_parts, *group_cols, batch_col).sortWithinPartitions(*group_cols, batch_col))
+               .repartition(TASKS, *group_cols, batch_col).sortWithinPartitions(*group_cols, batch_col, coords))
     schema = T.StructType([points.schema[c] for c in group_cols] + [
         T.StructField("n", T.DoubleType()), T.StructField("ls", T.ArrayType(T.DoubleType())),
         T.StructField("ss", T.DoubleType()), T.StructField("threshold", T.DoubleType())])
