@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamflow.operators import reduce, sgd
-from spamflow.operators.features import DEFAULT_HASH_BITS
+from spamflow.operators.features import DEFAULT_HASH_BITS, ExampleTable
 from spamflow.plans.clusters import DIM
 from spamflow.plans.spam_filter import mail_examples
 from spamflow.sources.tables import CLUSTER_POINTS, read_table
@@ -23,10 +23,9 @@ def pca_projection(spark: SparkSession, root: str, components: int = 3) -> DataF
 
 
 class TextBasis:
-    """Labelled messages as sparse TF-IDF rows (length dropped) and the SVD basis of the train split."""
+    """Examples as sparse TF-IDF rows (length dropped) and the SVD basis of their train split."""
 
-    def __init__(self, spark: SparkSession, root: str, rank: int = SVD_RANK):
-        table = mail_examples(spark, root)
+    def __init__(self, table: ExampleTable, rank: int = SVD_RANK):
         text_width = 1 << DEFAULT_HASH_BITS
         entries = table.entries.where(F.col("index") < text_width)
         self.rows = sgd.example_rows(table.examples, entries).persist(StorageLevel.MEMORY_AND_DISK)
@@ -38,13 +37,13 @@ class TextBasis:
 
 def svd_projection(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled message projected on the ten leading uncentred singular directions of the train features."""
-    tb = TextBasis(spark, root)
+    tb = TextBasis(mail_examples(spark, root))
     return reduce.project_rows(tb.rows, tb.basis, ["msg_id"])
 
 
 def explained_variance(spark: SparkSession, root: str) -> DataFrame:
     """Share of the train features' total population variance kept by the ten-dimensional projection."""
-    tb = TextBasis(spark, root)
+    tb = TextBasis(mail_examples(spark, root))
     n = tb.train.count()
     coords = reduce.project_rows(tb.train, tb.basis, ["msg_id"])
     k = tb.basis.shape[1]

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spamflow.operators.features import build_examples, labelled_messages
 from spamflow.session import fresh_dir, path_exists
+from spamflow.sources.envelopes import decode_mail_envelopes
 from spamflow.sources.tables import (MAIL_STREAM, POST_LINES, RUN_PREDICTION_SCHEMA, RUN_PREDICTIONS,
-                                     STREAM_LINE_SCHEMA, stream_table)
+                                     STREAM_LINE_SCHEMA, read_table, stream_table)
 from spamflow.streaming import mail, posts, runs
+from spamflow.streaming.ledger import first_arrivals
 
 
 def _mail(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
@@ -131,11 +134,15 @@ def stream_running_confusion(spark: SparkSession, root: str, state: str | None =
 
 # --------------------------------------------------------------------------- clustering streams
 def _reducer(spark: SparkSession, root: str):
-    """Frozen idf and ten-dimensional SVD basis fitted once on the corpus's labelled train split."""
+    """Frozen idf and ten-dimensional SVD basis fitted once on the labelled records of the train source's batches."""
     from spamflow.plans.reduce import TextBasis
     from spamflow.streaming.clusters import Reducer
 
-    tb = TextBasis(spark, root)
+    lines = read_table(spark, root, MAIL_STREAM).where(F.col("source") == "train")
+    firsts = first_arrivals(lines.select("line_id", "received_at", *mail.BATCH_KEY, "value"), mail.BATCH_KEY)
+    records, _ = decode_mail_envelopes(firsts, mail.BATCH_KEY)
+    messages = records.withColumn("msg_id", F.struct(*mail.RECORD_KEY)).withColumn("split", F.lit("train"))
+    tb = TextBasis(build_examples(labelled_messages(messages)))
     return Reducer(tb.idf, tb.basis)
 
 

@@ -57,25 +57,25 @@ def train_clusterer(stream: DataFrame, state: str, reducer: Reducer, k: int = 2,
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        _, records = decode_new_batches(spark, batch, state, epoch_id)
-        pts = reducer.coords(records).withColumn("_g", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
-        if pts.limit(1).count() == 0:
-            return
-        start = _latest_centroids(spark, state, epoch_id)
-        if start is None:
-            first = pts.agg(F.min("batch_seq")).first()[0]
-            seeds = pts.where(F.col("batch_seq") == first)
-            if seeds.limit(k).count() < k:
-                seeds = pts
-            init = kmeans.init_centroids(seeds.withColumn(
-                "_id", F.col("position").cast("long")), ["_g"], k, seed, "_id")
-            start = np.array([r["centroid"] for r in init.orderBy("slot").collect()])
-        log = kmeans.warm_kmeans(pts, ["_g"], "batch_seq", start).drop("_g")
-        commit(log, f"{state}/log", epoch_id)
-        last = log.orderBy(F.col("batch_seq").desc()).first()["centroids"]
-        cents = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(last)], STATE_SCHEMA)
-        commit(cents, f"{state}/centroids", epoch_id)
-        pts.unpersist()
+        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+            pts = reducer.coords(records).withColumn("_g", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
+            if pts.limit(1).count() == 0:
+                return
+            start = _latest_centroids(spark, state, epoch_id)
+            if start is None:
+                first = pts.agg(F.min("batch_seq")).first()[0]
+                seeds = pts.where(F.col("batch_seq") == first)
+                if seeds.limit(k).count() < k:
+                    seeds = pts
+                init = kmeans.init_centroids(seeds.withColumn(
+                    "_id", F.col("position").cast("long")), ["_g"], k, seed, "_id")
+                start = np.array([r["centroid"] for r in init.orderBy("slot").collect()])
+            log = kmeans.warm_kmeans(pts, ["_g"], "batch_seq", start).drop("_g")
+            commit(log, f"{state}/log", epoch_id)
+            last = log.orderBy(F.col("batch_seq").desc()).first()["centroids"]
+            cents = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(last)], STATE_SCHEMA)
+            commit(cents, f"{state}/centroids", epoch_id)
+            pts.unpersist()
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 
@@ -94,9 +94,9 @@ def assign_clusters(stream: DataFrame, state: str, reducer: Reducer, centroids:
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        _, records = decode_new_batches(spark, batch, state, epoch_id)
-        pts = kmeans.assign(reducer.coords(records), centroids)
-        commit(pts.select("batch_seq", "position", "coords", "cluster", "label"), f"{state}/points", epoch_id)
+        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+            pts = kmeans.assign(reducer.coords(records), centroids)
+            commit(pts.select("batch_seq", "position", "coords", "cluster", "label"), f"{state}/points", epoch_id)
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 

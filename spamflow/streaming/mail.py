@@ -10,6 +10,8 @@ and later copies are replays.  Layout of a job's state folder::
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,11 @@ RECORD_SCHEMA = ("source string, batch_seq long, position int, subject string, b
 STATS_SCHEMA = "kind string, label double, bucket int, value double"
 
 
+@contextmanager
 def decode_new_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_id: int):
     """Decode this micro-batch's new producer batches; commit ledger and quarantine.
 
-    Returns ``(ledger_rows, records)``; ``ledger_rows`` has one row per new
+    Gives ``(ledger_rows, records)`` for a ``with`` block, whose end releases the cached lines; ``ledger_rows`` has one row per new
     batch key with ``malformed``; ``records`` has ``RECORD_KEY`` plus subject,
     body and label_text.
     """
@@ -47,7 +50,10 @@ def decode_new_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_
            f"{state}/quarantine", epoch_id)
     commit(ledger_rows, f"{state}/ledger", epoch_id)
     records = envelopes.explode_mail_records(parsed, BATCH_KEY)
-    return ledger_rows, records
+    try:
+        yield ledger_rows, records
+    finally:
+        parsed.unpersist()
 
 
 # --------------------------------------------------------------------------- ingest
@@ -56,8 +62,8 @@ def ingest_mail(stream: DataFrame, state: str, **trigger) -> None:
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        _, records = decode_new_batches(spark, batch, state, epoch_id)
-        commit(records, f"{state}/records", epoch_id, ["source"])
+        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+            commit(records, f"{state}/records", epoch_id, ["source"])
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 
@@ -78,21 +84,21 @@ def naive_bayes_statistics(labelled: DataFrame, hash_bits: int) -> DataFrame:
 
     ``class``: examples per label; ``tf``: raw term counts per label and
     bucket; ``len``: summed body length per label; ``df``: labelled documents
-    per bucket.  Summing these over any set of batches and then weighting the
+    per bucket, in a row per label.  Summing these over any set of batches and then weighting the
     term counts by the idf from ``df`` gives the naive Bayes model of all of
     them with a frozen idf.
     """
     counts = term_counts(labelled, [*RECORD_KEY, "label"], hash_bits)
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     classes = labelled.groupBy("label").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("class").alias("kind"), "label", F.lit(None).cast("int").alias("bucket"), "value")
     lengths = labelled.groupBy("label").agg(F.sum("length").cast("double").alias("value")).select(
         F.lit("len").alias("kind"), "label", F.lit(None).cast("int").alias("bucket"), "value")
-    tf = counts.groupBy("label", "bucket").agg(F.sum("count").alias("value")).select(
-        F.lit("tf").alias("kind"), "label", "bucket", "value")
-    df = counts.groupBy("bucket").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-        F.lit("df").alias("kind"), F.lit(None).cast("double").alias("label"), "bucket", "value")
-    return classes.unionByName(lengths).unionByName(tf).unionByName(df)
+    cells = counts.groupBy("label", "bucket").agg(F.sum("count").alias("tf"), F.count(F.lit(1)).cast("double").alias("df"))
+    terms = cells.select("bucket", F.explode(F.array(
+        F.struct(F.lit("tf").alias("kind"), F.col("label"), F.col("tf").alias("value")),
+        F.struct(F.lit("df").alias("kind"), F.lit(None).cast("double").alias("label"), F.col("df").alias("value"))
+    )).alias("_s")).select("_s.kind", "_s.label", "bucket", "_s.value")
+    return classes.unionByName(lengths).unionByName(terms)
 
 
 def train_classifier(stream: DataFrame, state: str, featuriser: str = "tf", model: str = "NB",
@@ -104,19 +110,19 @@ def train_classifier(stream: DataFrame, state: str, featuriser: str = "tf", mode
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        ledger_rows, records = decode_new_batches(spark, batch, state, epoch_id)
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)
-        report = records.groupBy("batch_seq").agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.count_if(F.col("label_text") == text.HAM).cast("long").alias("n_ham"),
-            F.count_if(F.col("label_text") == text.SPAM).cast("long").alias("n_spam"))
-        wellformed = ledger_rows.where(~F.col("malformed")).select("batch_seq")
-        report = wellformed.join(report, "batch_seq", "left").select(
-            "batch_seq", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                           for c in ("n_records", "n_ham", "n_spam")])
-        commit(report, f"{state}/batches", epoch_id)
-        commit(naive_bayes_statistics(_labelled(records), hash_bits), f"{state}/nb_stats", epoch_id)
-        records.unpersist()
+        with decode_new_batches(spark, batch, state, epoch_id) as (ledger_rows, records):
+            records = records.persist(StorageLevel.MEMORY_AND_DISK)
+            report = records.groupBy("batch_seq").agg(
+                F.count(F.lit(1)).alias("n_records"),
+                F.count_if(F.col("label_text") == text.HAM).cast("long").alias("n_ham"),
+                F.count_if(F.col("label_text") == text.SPAM).cast("long").alias("n_spam"))
+            wellformed = ledger_rows.where(~F.col("malformed")).select("batch_seq")
+            report = wellformed.join(report, "batch_seq", "left").select(
+                "batch_seq", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                               for c in ("n_records", "n_ham", "n_spam")])
+            commit(report, f"{state}/batches", epoch_id)
+            commit(naive_bayes_statistics(_labelled(records), hash_bits), f"{state}/nb_stats", epoch_id)
+            records.unpersist()
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 
@@ -169,15 +175,15 @@ def score_stream(stream: DataFrame, state: str, model_root: str, featuriser: str
     frozen.theta.persist(StorageLevel.MEMORY_AND_DISK)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        _, records = decode_new_batches(spark, batch, state, epoch_id)
-        examples, entries = apply_featuriser(_labelled(records), idf, RECORD_KEY)
-        scored = frozen.predict(examples, entries, RECORD_KEY).select(*RECORD_KEY, "label", "prediction")
-        if write_predictions:
-            scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-            commit(scored.drop("source"), f"{state}/predictions", epoch_id, ["batch_seq"])
-        commit(scored.groupBy("batch_seq").agg(*metrics.confusion_cells("label", "prediction")),
-               f"{state}/confusion", epoch_id)
-        scored.unpersist()
+        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+            examples, entries = apply_featuriser(_labelled(records), idf, RECORD_KEY)
+            scored = frozen.predict(examples, entries, RECORD_KEY).select(*RECORD_KEY, "label", "prediction")
+            if write_predictions:
+                scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+                commit(scored.drop("source"), f"{state}/predictions", epoch_id, ["batch_seq"])
+            commit(scored.groupBy("batch_seq").agg(*metrics.confusion_cells("label", "prediction")),
+                   f"{state}/confusion", epoch_id)
+            scored.unpersist()
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 
@@ -205,10 +211,10 @@ def profile_stream(stream: DataFrame, state: str, run_id: str | None = None, **t
     run_id = run_id or state.rstrip("/").rsplit("/", 1)[-1]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        _, records = decode_new_batches(spark, batch, state, epoch_id)
-        rows = records.withColumn("length", text.body_length("body"))
-        profile = with_label_share(length_profile(rows, BATCH_KEY), BATCH_KEY)
-        commit(profile.withColumn("run_id", F.lit(run_id)), f"{state}/profile", epoch_id)
+        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+            rows = records.withColumn("length", text.body_length("body"))
+            profile = with_label_share(length_profile(rows, BATCH_KEY), BATCH_KEY)
+            commit(profile.withColumn("run_id", F.lit(run_id)), f"{state}/profile", epoch_id)
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 
@@ -225,13 +231,13 @@ def doc_frequency_stream(stream: DataFrame, state: str, hash_bits: int = DEFAULT
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        _, records = decode_new_batches(spark, batch, state, epoch_id)
-        docs = with_text_columns(records).persist(StorageLevel.MEMORY_AND_DISK)
-        df = term_counts(docs, RECORD_KEY, hash_bits).groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("doc_freq"))
-        n = docs.agg(F.count(F.lit(1)).alias("doc_freq")).select(F.lit(-1).alias("bucket"), "doc_freq")
-        commit(df.unionByName(n), f"{state}/doc_freq", epoch_id)
-        docs.unpersist()
+        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+            docs = with_text_columns(records).persist(StorageLevel.MEMORY_AND_DISK)
+            df = term_counts(docs, RECORD_KEY, hash_bits).groupBy("bucket").agg(
+                F.count(F.lit(1)).alias("doc_freq"))
+            n = docs.agg(F.count(F.lit(1)).alias("doc_freq")).select(F.lit(-1).alias("bucket"), "doc_freq")
+            commit(df.unionByName(n), f"{state}/doc_freq", epoch_id)
+            docs.unpersist()
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +17,8 @@ POST_KEY = ["batch_seq"]
 TRAILING_TERMINATOR = r"(\r\n|\n)\z"
 
 
-def _new_line_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_id: int) -> DataFrame:
+@contextmanager
+def _new_line_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_id: int) -> Iterator[DataFrame]:
     firsts = new_batches(spark, lines.select("line_id", "batch_seq", "received_at", "value"),
                          f"{state}/ledger", POST_KEY, epoch_id)
     parsed = envelopes.parse_line_envelopes(firsts, ["line_id", "batch_seq", "received_at"])
@@ -23,7 +27,10 @@ def _new_line_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_i
            f"{state}/quarantine", epoch_id)
     commit(parsed.select("batch_seq", "line_id", "received_at", F.col("_lines").isNull().alias("malformed")),
            f"{state}/ledger", epoch_id)
-    return parsed.where(F.col("_lines").isNotNull())
+    try:
+        yield parsed.where(F.col("_lines").isNotNull())
+    finally:
+        parsed.unpersist()
 
 
 def decode_posts(stream: DataFrame, state: str, **trigger) -> None:
@@ -31,9 +38,9 @@ def decode_posts(stream: DataFrame, state: str, **trigger) -> None:
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        parsed = _new_line_batches(spark, batch, state, epoch_id)
-        rows = parsed.select("batch_seq", F.posexplode("_lines").alias("position", "line"))
-        commit(rows.withColumn("position", F.col("position").cast("int")), f"{state}/lines", epoch_id)
+        with _new_line_batches(spark, batch, state, epoch_id) as parsed:
+            rows = parsed.select("batch_seq", F.posexplode("_lines").alias("position", "line"))
+            commit(rows.withColumn("position", F.col("position").cast("int")), f"{state}/lines", epoch_id)
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 
@@ -48,13 +55,13 @@ def profile_lines(stream: DataFrame, state: str, **trigger) -> None:
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        parsed = _new_line_batches(spark, batch, state, epoch_id)
-        arr = F.col("_lines")
-        empty = F.filter(arr, lambda x: F.regexp_replace(x, TRAILING_TERMINATOR, "") == "")
-        chars = F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + F.length(x))
-        log = parsed.select("batch_seq", F.size(arr).cast("long").alias("n_lines"),
-                            F.size(empty).cast("long").alias("n_empty"), chars.alias("n_chars"))
-        commit(log, f"{state}/batch_log", epoch_id)
+        with _new_line_batches(spark, batch, state, epoch_id) as parsed:
+            arr = F.col("_lines")
+            empty = F.filter(arr, lambda x: F.regexp_replace(x, TRAILING_TERMINATOR, "") == "")
+            chars = F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + F.length(x))
+            log = parsed.select("batch_seq", F.size(arr).cast("long").alias("n_lines"),
+                                F.size(empty).cast("long").alias("n_empty"), chars.alias("n_chars"))
+            commit(log, f"{state}/batch_log", epoch_id)
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 
