@@ -18,8 +18,8 @@ def syncmers(text: Column, k: int = WORDS) -> Column:
     """A 31-bit code for each closed syncmer of a text, in order.
 
     Of all runs of k words, those are chosen whose smallest word hash is that of the first or the last word.
-    The choice depends on the run alone, so equal passages have equal anchors wherever they stand.  A text of
-    fewer than k words is its own anchor; null counts as empty.
+    The choice depends on the run alone, so equal passages have equal anchors wherever they stand.  A text
+    without such a run, as any of fewer than k words, is its own anchor; null counts as empty.
     """
     whole = F.coalesce(text, F.lit(""))
     hashes = F.transform(F.split(F.translate(whole, "\n\t\r", "   "), " "), lambda word: F.xxhash64(word))
@@ -30,11 +30,13 @@ def syncmers(text: Column, k: int = WORDS) -> Column:
             inner = F.least(*rest[:-1]) if k > 3 else rest[0]
             return F.when(rest[-1].isNotNull() & ((first <= inner) | (rest[-1] <= inner)), F.shiftrightunsigned(F.xxhash64(first, *rest), 33).cast("int"))
 
-        found = F.array_compact(F.transform(words, code))
-        return F.when(F.size(words) < k, F.array(F.shiftrightunsigned(F.xxhash64(whole), 33).cast("int"))).otherwise(found)
+        return F.array_compact(F.transform(words, code))
+
+    def or_whole(found: Column) -> Column:
+        return F.when(F.size(found) == 0, F.array(F.shiftrightunsigned(F.xxhash64(whole), 33).cast("int"))).otherwise(found)
 
     # The last runs reach past the end: what they lack is null, and so are their codes.
-    return F.get(F.transform(F.array(hashes), choose), F.lit(0))
+    return F.get(F.transform(F.transform(F.array(hashes), choose), or_whole), F.lit(0))
 
 
 def fingerprint(text: Column, k: int = WORDS, anchors: int = ANCHORS) -> Column:
@@ -46,11 +48,12 @@ def likeness(a: Column, b: Column, anchors: int = ANCHORS) -> Column:
     """How much of two texts is shared, 0 to 1, by their fingerprints.
 
     The smallest codes of both together are a fair sample of all their anchors; the share of these that both
-    have estimates the overlap of the sets, and is given as the mean share of either text (Dice).
+    have estimates the overlap of the sets, and is given as the mean share of either text (Dice).  Two empty
+    sets are equal.
     """
     sample = F.slice(F.sort_array(F.array_union(a, b)), 1, anchors)
     both = F.size(F.array_intersect(sample, F.array_intersect(a, b)))
-    return 2 * both / (both + F.size(sample))
+    return F.when(F.size(sample) == 0, 1.0).otherwise(2 * both / (both + F.size(sample)))
 
 
 def with_next(rows: DataFrame, order: list[str], values: list[str]) -> DataFrame:

@@ -164,6 +164,19 @@ def test_fingerprints_follow_the_text(spark):
     assert syncmers.compare_with_edits(spark.read.parquet(path).limit(0)).count() == 0
 
 
+def test_texts_without_a_syncmer_are_their_own_anchor(spark):
+    """The middle word of each text has the smallest hash; so it is in the edited text, which has three words too."""
+    words = spark.range(40).select(F.concat(F.lit("w"), F.col("id") + 10).alias("w")).orderBy(F.xxhash64("w")).limit(3)
+    least, *more = [r["w"] for r in words.collect()]
+    texts = [f"{more[0]} {least} {more[1]}", f"{more[1]} {least} {more[0]}"]
+    path = fresh_dir(spark, "docs")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    found = syncmers.compare_with_edits(spark.read.parquet(path)).collect()
+    assert len({r["fingerprint"] for r in found} - {""}) == 2 and {r["near_next"] for r in found} == {0.0}
+    empty = F.array().cast("array<int>")
+    assert spark.range(1).select(syncmers.likeness(empty, empty)).first()[0] == 1.0
+
+
 def test_toxicity_is_learned_and_held_out(spark):
     """Invented words stand for insults."""
     rng = random.Random(2)
