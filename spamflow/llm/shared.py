@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spamflow.session import ensure_workers_can_import, fresh_dir
 
@@ -19,6 +20,14 @@ def write_shared(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_row() -> Column:
+    """What tells a row of a stored Parquet table from all others: its file and its place there.
+
+    Unlike numbers given while reading, it stays the same however the files are split among tasks.
+    """
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+
+
 def parts_for(units: int | None, per_part: int) -> int:
     """How many groups of about ``per_part`` units hold ``units`` of them."""
     return max(1, -(-int(units or 0) // per_part))

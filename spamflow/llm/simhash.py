@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spamflow.llm.components import connected_components
-from spamflow.llm.shared import parts_for, write_shared
+from spamflow.llm.shared import parts_for, stored_row, write_shared
 from spamflow.session import ensure_workers_can_import
 from spamflow.sources.tables import read_table
 
@@ -181,11 +181,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of a stored table without those that are near-duplicates of a kept one.
+    """The rows of a stored Parquet table without those that are near-duplicates of a kept one.
 
     Of each class the row with the smallest id stays, and one of them if the id repeats.
     """
-    rows = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row")))
+    rows = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), stored_row().alias("row")))
     classes = near_duplicates(rows, "_key", text_col, shingle_words, max_bits)
     kept = classes.where(F.col("_key.row") == F.col("component_id.row")).select(F.col("_key.row").alias("_kept"))
     return rows.join(kept, F.col("_key.row") == F.col("_kept"), "left_semi").drop("_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spamflow.llm.shared import write_shared
+from spamflow.llm.shared import stored_row, write_shared
 from spamflow.sources.tables import read_table
 
 #: A syncmer has this many words; its inner substrings are single words.
@@ -81,11 +81,11 @@ def _text(codes: Column) -> Column:
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and a version whose last quarter is taken from the next document's beginning.
 
-    ``docs`` (doc_id, text) is a stored table.  The next document has the next greater id; null ids come first
+    ``docs`` (doc_id, text) is a stored Parquet table.  The next document has the next greater id; null ids come first
     and rows with equal ids follow each other.  A document alone is its own next one.  Texts move once, by row,
     and of each only the beginning that its predecessor needs moves again.
     """
-    numbered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    numbered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), stored_row().alias("row"))
     prints = write_shared(numbered.select(
         "row", "doc_id", F.length("text").cast("long").alias("n_chars"), fingerprint(F.col("text")).alias("print")), "prints")
     pairs = with_next(prints, ["doc_id", "row"], ["row", "print"])

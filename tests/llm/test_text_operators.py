@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from spamflow.llm import byte_bpe, packing, secret_scan, substring_dedup, syncmers, toxicity
+from spamflow.llm import byte_bpe, packing, secret_scan, simhash, substring_dedup, syncmers, toxicity
 from spamflow.session import fresh_dir
 
 DOCS = "doc_id long, text string, lang string, ids string"
@@ -177,6 +177,29 @@ def test_texts_without_a_syncmer_are_their_own_anchor(spark):
     assert spark.range(1).select(syncmers.likeness(empty, empty)).first()[0] == 1.0
 
 
+def test_rows_keep_their_identity_when_files_are_split_anew(spark):
+    """Tables are planned while each file has its own task, and read when one task has them all."""
+    texts = [" ".join(f"{i}x{i * j % 89}" for j in range(30)) for i in range(1, 61)]
+    path = fresh_dir(spark, "docs")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(12).write.parquet(path)
+    split = "spark.sql.files.maxPartitionBytes"
+    try:
+        spark.conf.set(split, "2000")
+        kept = simhash.drop_near_duplicates(spark.read.parquet(path))
+        compared = syncmers.compare_with_edits(spark.read.parquet(path))
+        spark.conf.unset(split)
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert {r["doc_id"]: r["text"] for r in kept.collect()} == dict(enumerate(texts))
+        edited = {r["doc_id"]: r["edited_sha256"] for r in compared.collect()}
+    finally:
+        spark.conf.unset(split)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    for i, text in enumerate(texts):
+        part = len(text) // 4
+        whole = text[:len(text) - part] + texts[(i + 1) % len(texts)][:part]
+        assert edited[i] == hashlib.sha256(whole.encode()).hexdigest()
+
+
 def test_toxicity_is_learned_and_held_out(spark):
     """Invented words stand for insults."""
     rng = random.Random(2)
