@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -177,6 +178,43 @@ def test_texts_without_a_syncmer_are_their_own_anchor(spark):
     assert spark.range(1).select(syncmers.likeness(empty, empty)).first()[0] == 1.0
 
 
+def plain_syncmers(text):
+    words = re.split("[ \n\t\r]", text)
+    codes = [int(np.uint64(xxhash.xxh64_intdigest(w, 42)).astype(np.int64)) for w in words]
+    return {i: tuple(words[i:i + 3]) for i in range(len(words) - 2) if min(codes[i], codes[i + 2]) <= codes[i + 1]}
+
+
+def test_short_passages_of_long_texts_count(spark):
+    """Neighbours share twelve words of two thousand; some ids are null or repeat."""
+    texts = [" ".join([f"{i}x{j * j % 997}" for j in range(2000)] + [f"s{i // 2}y{j}" for j in range(12)]) for i in range(12)]
+    path = fresh_dir(spark, "docs")
+    ids = [None, None, 3, 3, *range(4, 12)]
+    spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").coalesce(1).write.parquet(path)
+    found = {r["edited_sha256"]: r for r in syncmers.compare_with_edits(spark.read.parquet(path)).collect()}
+    for text, after in zip(texts, texts[1:] + texts[:1]):
+        part = len(text) // 4
+        edited = text[:len(text) - part] + after[:part]
+        row = found[hashlib.sha256(edited.encode()).hexdigest()]
+        own, new, following = (plain_syncmers(t) for t in (text, edited, after))
+        assert row["positions"] == list(own) and row["edited_positions"] == list(new)
+        assert len(row["fingerprint"]) == 8 * len(own)
+        for name, other in (("near_edited", new), ("near_next", following)):
+            a, b = set(own.values()), set(other.values())
+            assert row[name] == pytest.approx(2 * len(a & b) / (len(a) + len(b)), abs=1e-9)
+    assert sum(r["near_next"] > 0 for r in found.values()) == 6
+
+
+@pytest.mark.parametrize("group_rows", [1, 4, 100])
+def test_each_group_has_the_first_row_of_the_next(spark, group_rows):
+    rows = spark.range(30).select(F.struct(F.when(F.col("id") > 2, F.col("id") % 9).alias("a"), F.col("id").alias("b")).alias("key"))
+    groups = {}
+    for r in syncmers.with_guests(rows, group_rows).collect():
+        groups.setdefault(r["group"], []).append((r["guest"], r["key"]["a"] if r["key"]["a"] is not None else -1, r["key"]["b"]))
+    dealt = [sorted(groups[g]) for g in sorted(groups)]
+    assert [r[1:] for g in dealt for r in g[:-1]] == sorted((i % 9 if i > 2 else -1, i) for i in range(30))
+    assert [g[-1] for g in dealt] == [(True, *g[0][1:]) for g in dealt[1:] + dealt[:1]]
+
+
 def test_rows_keep_their_identity_when_files_are_split_anew(spark):
     """Tables are planned while each file has its own task, and read when one task has them all."""
     texts = [" ".join(f"{i}x{i * j % 89}" for j in range(30)) for i in range(1, 61)]
