@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spamflow.llm.shared import write_shared
 from spamflow.llm.words import BYTES, text_words
 from spamflow.session import ensure_workers_can_import
 from spamflow.sources.tables import read_table
@@ -22,8 +23,12 @@ BUCKETS, DIMS, FILTERS, WIDTHS = 1 << 20, 8, 8, (1, 2, 3)
 #: Rarer words have no embedding.
 LEAST_TEXTS = 5
 EPOCHS, BATCH, RATE = 6, 32, 0.15
-#: Scores are shifted so that this one separates the classes best on the rows kept for calibration.
+#: Scores are shifted so that this one separates the classes best on the labelled rows that were not learned from.
 CUT = 0.3
+#: A language with fewer toxic rows to calibrate on has no cut of its own.
+LEAST_TOXIC = 20
+#: Scores are counted in so many steps for each unit of their log-odds.
+STEPS = 50
 #: Words and texts that a task scores at once.
 SPAN, TEXTS = 1 << 13, 256
 
@@ -90,18 +95,11 @@ def _answers(projected: np.ndarray) -> np.ndarray:
     return np.concatenate(out, axis=1)
 
 
-def train(texts: list[str | None], labels: np.ndarray, langs: list[str | None], seed: int = 7) -> ToxicityModel:
-    """Fit the network by Adagrad on four fifths of the rows and calibrate its cuts on the rest.
-
-    A language gets a cut of its own if it has at least 20 toxic rows to calibrate on; else ``CUT`` holds.
-    Without rows of both classes the model gives every text one low score.
-    """
+def train(texts: list[str | None], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
+    """Fit the network by Adagrad.  Its scores are not calibrated yet."""
     model, rng = ToxicityModel(), np.random.default_rng(seed)
     labels = np.asarray(labels, np.float32)
-    if len(set(labels.tolist())) < 2:
-        return model
-    order = rng.permutation(len(texts))
-    fit, held = order[len(order) // 5:], order[:len(order) // 5]
+    fit = np.arange(len(texts))
     words, begins = word_buckets(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(np.append(begins, len(words))))
     counts = np.bincount(np.unique(text_of * BUCKETS + words) % BUCKETS, minlength=BUCKETS)
@@ -151,27 +149,40 @@ def train(texts: list[str | None], labels: np.ndarray, langs: list[str | None],
                 value -= RATE * change / np.sqrt(square)
             square_bias += float(error.sum()) ** 2
             model.bias -= RATE * float(error.sum()) / np.sqrt(square_bias)
-    scores = model.score([texts[i] for i in held])
-    scores = np.log(scores / (1 - scores))
-    level = np.log(CUT / (1 - CUT))
-    model.shift = float(level - _best_cut(scores, labels[held], level))
-    scores += model.shift
-    for lang in {langs[i] for i in held} - {None}:
-        own = np.array([langs[i] == lang for i in held])
-        if labels[held][own].sum() >= 20:
-            model.cuts[lang] = float(_sigmoid(_best_cut(scores[own], labels[held][own], level)))
     return model
 
 
-def _best_cut(scores: np.ndarray, labels: np.ndarray, default: float) -> float:
-    """The middle of the gap between scores at which F1 is greatest."""
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
+def _best_cut(counts: pd.DataFrame, default: float) -> float:
+    """The middle of the gap between steps of scores at which F1 is greatest.
+
+    ``counts`` has for each step its ``least`` and ``most`` score, its ``texts`` and how many are ``toxic``.
+    """
+    counts = counts.sort_values("least", ascending=False)
+    hits, least, most = counts["toxic"].cumsum().to_numpy(), counts["least"].to_numpy(), counts["most"].to_numpy()
     if not len(hits) or not hits[-1]:
         return default
-    best = int(np.argmax(2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])))
-    below = scores[order[best + 1]] if best + 1 < len(order) else scores[order[best]] - 1
-    return float((scores[order[best]] + below) / 2)
+    best = int(np.argmax(2 * hits / (counts["texts"].cumsum().to_numpy() + hits[-1])))
+    below = most[best + 1] if best + 1 < len(most) else least[best] - 1
+    return float((least[best] + below) / 2)
+
+
+def calibrate(model: ToxicityModel, docs: DataFrame, known: DataFrame) -> None:
+    """Set the shift and the cut of each language by all ``docs`` whose doc_id is in ``known`` (doc_id, toxic).
+
+    Texts are scored where they are, so that only scores move to their labels.
+    """
+    score = scorer(docs.sparkSession, model)
+    scored = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "lang", score(F.col("text")).alias("score"))
+    sure = F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-7), F.col("score")))
+    odds = scored.join(known, "doc_id").select("lang", "toxic", F.log(sure / (1 - sure)).alias("odds"))
+    counts = odds.groupBy("lang", F.floor(F.col("odds") * STEPS).alias("step")).agg(
+        F.min("odds").alias("least"), F.max("odds").alias("most"), F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).toPandas()
+    level = float(np.log(CUT / (1 - CUT)))
+    whole = counts.groupby("step").agg({"least": "min", "most": "max", "texts": "sum", "toxic": "sum"})
+    model.shift = level - _best_cut(whole, level)
+    for lang, own in counts.groupby("lang"):
+        if own["toxic"].sum() >= LEAST_TOXIC:
+            model.cuts[lang] = float(_sigmoid(_best_cut(own, level) + model.shift))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -180,22 +191,29 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
-    """Train on at most ``rows`` labelled documents that are not held out, in one task.
+    """Train on at most ``rows`` labelled documents in one task, and calibrate on all others that are not held out.
 
-    ``labels`` has doc_id and toxic (0, 1 or null: no label); of repeated ids the higher label holds.
+    ``labels`` has doc_id and toxic (0, 1 or null: no label); of repeated ids the higher label holds.  A fifth of
+    the labelled documents is never learned from.  Without rows of both classes every text has one low score.
     """
     ensure_workers_can_import(docs.sparkSession)
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").drop_duplicates(["doc_id"])
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    taught = known.where(F.pmod(F.xxhash64("doc_id", F.lit("taught")), F.lit(5)) > 0)
+    taught = write_shared(taught.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "taught")
+    sample = docs.select("doc_id", "text").join(F.broadcast(taught), "doc_id").drop_duplicates(["doc_id"])
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id")
-        model = train(group["text"].tolist(), group["toxic"].to_numpy(), group["lang"].tolist())
-        return pd.DataFrame({"model": [pickle.dumps(model)]})
+        both = group["toxic"].nunique() > 1
+        return pd.DataFrame({"model": [pickle.dumps(train(group["text"].tolist(), group["toxic"].to_numpy()))] if both else []})
 
     found = sample.groupBy().applyInPandas(learn, "model binary").first()
-    return pickle.loads(found["model"]) if found else train([], np.zeros(0), [])
+    if not found:
+        return ToxicityModel()
+    model = pickle.loads(found["model"])
+    calibrate(model, docs, known.join(F.broadcast(taught), "doc_id", "left_anti"))
+    return model
 
 
 def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:

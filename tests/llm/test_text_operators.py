@@ -258,5 +258,17 @@ def test_toxicity_is_learned_and_held_out(spark):
     assert toxicity.score_toxicity(frame.drop("toxic"), untaught).where("toxic").count() == 0
 
 
+def test_cuts_come_from_all_labels_not_learned_from(spark):
+    """Invented words stand for insults.  Few of the rows learned from are in the rare language, but many labels are."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(4000):
+        words = [f"w{rng.randrange(300)}" for _ in range(20)] + ["zlurf"] * (i % 5 == 0)
+        rows.append((i, " ".join(words), "rare" if i % 8 < 1 else "en", int(i % 5 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"), rows=600)
+    assert set(model.cuts) == {"rare", "en"}
+
+
 def test_tokenizer_folder_is_an_argument():
     assert packing.word_tokenizer(os.environ["TOKENIZER_DIR"]) == packing.word_tokenizer()
