@@ -51,24 +51,42 @@ def canonical_address(url: Column) -> Column:
     return F.concat(F.lit("https://"), host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path whose ``.`` and ``..`` parts are carried out."""
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, part: F.when(
+        part == ".", done).when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(
+        F.concat(done, F.array(part)))), "/")
+
+
+def resolved(page: Column, target: Column) -> Column:
+    """The address that a link on a page leads to; null if it has a scheme without ``://``, as mail links have."""
+    site = F.concat(F.lit("https://"), host_of(page))
+    folder = F.concat(F.lit("/"), F.regexp_replace(path_of(page), r"^/|[^/]*$", ""))
+    whole = F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.rlike(r"^[^:]*://"), target)).when(
+        target.startswith("//"), F.concat(F.lit("https:"), target)).when(
+        target.startswith("/"), F.concat(site, target)).when(
+        target.startswith("#"), page).when(
+        target.startswith("?"), F.concat(site, path_of(page), target)).otherwise(F.concat(site, folder, target))
+    return F.when(whole.isNotNull(), F.concat(
+        F.lit("https://"), host_of(whole), _without_dots(path_of(whole)), F.regexp_extract(whole, r"(?s)[?#].*$", 0)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Alias edges (a, b) of pages: usual redirects, ``rel=canonical`` links and refresh redirects in the HTML.
 
-    Targets without a scheme are resolved against the page's host if they start with a slash.  Pages with a
-    null URL or one without ``://`` have no edges.
+    Relative targets are resolved against the page's address.  Pages with a null URL or one without ``://`` have
+    no edges.
     """
     url, html = F.col("url"), F.col("html")
-    canonical = F.when(html.contains("canonical"), F.coalesce(
+    canonical = F.when(F.lower(html).contains("canonical"), F.coalesce(
         F.nullif(F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']?([^"'\s>]+)""", 1), F.lit("")),
         F.nullif(F.regexp_extract(html, r"""(?is)<link\b[^>]*\bhref=["']?([^"'\s>]+)["']?[^>]*\brel=["']?canonical\b""", 1), F.lit(""))))
     refresh = F.when(F.lower(html).contains("refresh"), F.nullif(F.regexp_extract(
         html, r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*\burl=["']?([^"'\s>]+)""", 1), F.lit("")))
     target = F.explode(F.array_compact(F.array(canonical, refresh)))
     usable = pages.where(url.contains("://"))
-    found = usable.select("url", target.alias("target")).select("url", F.when(
-        F.col("target").startswith("/") & ~F.col("target").startswith("//"),
-        F.concat(F.lit("https://"), host_of(url), F.col("target"))).otherwise(F.col("target")).alias("target"))
-    linked = found.where(F.col("target").contains("://"))
+    found = usable.select("url", target.alias("target")).select("url", resolved(url, F.col("target")).alias("target"))
+    linked = found.where(F.col("target").isNotNull())
     return usable.select(url.alias("a"), canonical_address(url).alias("b")).union(
         linked.select(canonical_address(url), canonical_address(F.col("target"))))
 

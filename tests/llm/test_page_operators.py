@@ -42,6 +42,14 @@ def test_urls_get_the_longest_rule_or_their_aliases_verdict(spark):
         10: ("x.com", "/2", None, "block"), 11: ("example.com", "/de/x", "example.com/de/", "block")}
 
 
+def test_links_of_any_form_are_followed(spark):
+    targets = {"//bad.net/x": "bad.net/x", "page.html": "x.com/a/page", "../c/./d": "x.com/c/d", "/e": "x.com/e", "?p=1": "x.com/a/b?p=1",
+               "HTTP://Bad.net/y": "bad.net/y", "z?u=http://q.com/": "x.com/a/z?u=http://q.com/", "mailto:me": None}
+    pages = spark.createDataFrame([("http://x.com/a/b", f'<LINK REL="CANONICAL" HREF="{t}">') for t in targets], "url string, html string")
+    found = {r["b"] for r in url_filters.page_links(pages.coalesce(1)).collect()}
+    assert found == {f"https://{t}" for t in targets.values() if t} | {"https://x.com/a/b"}
+
+
 def test_archives_return_every_page(spark):
     rows = [(i, f"http://x.com/{i}\r\nWARC-Type: no", f"page é {i % 7} " * 40, "clash") for i in range(40)]
     rows += [(50, None, None, "x"), (51, "u", "", "x"), (52, "u", "short", "x"), (53, "u", "short", "x"), (None, "u", rows[0][2], "x")]
