@@ -76,8 +76,8 @@ def update_ledger(texts: DataFrame, ledger: str, text_col: str = "text") -> Data
     text = F.coalesce(F.col(text_col), F.lit(""))
     blobs = texts.select(blob_of(F.col(text_col)).alias("blob"), text.alias("text"))
     due = F.array_except(F.array(*map(F.lit, current)), F.coalesce("seen", F.array().cast("array<string>")))
-    unseen = blobs.join(seen, "blob", "left").select("blob", "text", due.alias("rules")).where(
-        F.size("rules") > 0).dropDuplicates(["blob"])
+    distinct = blobs.dropDuplicates(["blob"])  # before the join, so that copies of a text never meet in one task
+    unseen = distinct.join(seen, "blob", "left").select("blob", "text", due.alias("rules")).where(F.size("rules") > 0)
     names = F.transform("rules", lambda r: F.substring_index(r, "@", 1))
     unseen.select("blob", "rules", _scan("text", names).alias("spans")).write.parquet(f"{ledger}/{uuid.uuid4().hex}")
     return _ledger(spark, ledger)
@@ -87,7 +87,7 @@ def _known_spans(ledger: DataFrame) -> DataFrame:
     """All spans that the current rules found in each text that has any."""
     current = F.array(*(F.lit(f"{name}@{rule[0]}") for name, rule in RULES.items()))
     return ledger.where(F.arrays_overlap("rules", current) & (F.size("spans") > 0)).groupBy(F.col("blob").alias("_blob")).agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("_spans"))
 
 
 def scan_secrets(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFrame:
@@ -96,7 +96,7 @@ def scan_secrets(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFr
     Each span is a struct (start, kind, stop); ``kind`` numbers the rules from 0.  A null text has none.  The
     text itself is not carried to the result; an older ``spans`` column is replaced.
     """
-    found = _known_spans(update_ledger(docs, ledger, text_col)).withColumnRenamed("spans", "_spans")
+    found = _known_spans(update_ledger(docs, ledger, text_col))
     paths = docs.withColumn("_of", blob_of(F.col(text_col))).drop(text_col)
     joined = paths.join(found, F.col("_of") == F.col("_blob"), "left")
     return joined.withColumn("spans", F.coalesce("_spans", F.array().cast(SPANS))).drop("_of", "_blob", "_spans")
@@ -113,7 +113,7 @@ def mask_secrets(docs: DataFrame, ledger: str, text_col: str = "text", mask: str
         return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), F.when(
             span["start"] >= done["at"], F.concat(done["out"], between, F.lit(mask))).otherwise(done["out"]).alias("out"))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
+    masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
                          lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)))
     return joined.withColumn(text_col, F.when(F.col("_blob").isNull(), text).otherwise(masked)).select(docs.columns)
 
@@ -125,12 +125,15 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"], s["stop"])), ",")
 
 
+def _count(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Counts and spans of the secrets in every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = scan_secrets(docs, fresh_dir(spark, "secret-ledger"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(BASE)]
+    counts = [_count(F.col("spans"), kind).alias(f"n_{name}") for kind, name in enumerate(BASE)]
     base = F.filter("spans", lambda s: s["kind"] < len(BASE))
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
