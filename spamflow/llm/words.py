@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
 #: Marks the ASCII white space between words.
 SPACE = np.zeros(256, bool)
@@ -21,6 +22,8 @@ BYTES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that are worked on at once.
 SLICE = 1 << 19
+#: Longer words have their code from XXH64: sums of powers modulo 2^64 agree for some long words of two letters.
+LONG_WORD = 64
 
 
 def word_codes(data: np.ndarray, gap: np.ndarray = SPACE, codes: np.ndarray = BYTES) -> tuple[np.ndarray, ...]:
@@ -39,7 +42,10 @@ def word_codes(data: np.ndarray, gap: np.ndarray = SPACE, codes: np.ndarray = BY
     held = np.flatnonzero(inside[1:-1])
     place = held - np.repeat(starts, sizes)
     first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    return mix(np.add.reduceat(codes[data[held]] * powers[place], first)), starts, ends
+    words = mix(np.add.reduceat(codes[data[held]] * powers[place], first))
+    for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+        words[i] = xxhash.xxh64_intdigest(codes[data[starts[i]:ends[i]]].tobytes())
+    return words, starts, ends
 
 
 def window_codes(words: np.ndarray, size: int, base: np.uint64 = BASE) -> np.ndarray:
