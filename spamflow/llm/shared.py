@@ -20,6 +20,23 @@ def write_shared(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: A key is common when it has more than one in so many rows, so there are never more common ones than this.
+COMMON = 1000
+
+
+def join_any_share(rows: DataFrame, table: DataFrame, key: str, copies: str = "copies") -> DataFrame:
+    """Join every row to the one row of ``table`` with its key, where one key may have a large share of the rows.
+
+    ``table`` is stored and has each key of ``rows`` once, with the number of its rows in ``copies``, which is
+    left out of the result.  Common keys are few and broadcast, so their rows stay where they are; the rest is
+    shuffled by key.  Null keys have no match.
+    """
+    often = F.col(copies) > rows.count() / COMMON
+    common = F.broadcast(table.where(often).drop(copies))
+    rare = rows.join(common.select(key), key, "left_anti").join(table.where(~often).drop(copies), key)
+    return rows.join(common, key).unionByName(rare)
+
+
 def stored_row() -> Column:
     """What tells a row of a stored Parquet table from all others: its file and its place there.
 
