@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import string
+import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +25,7 @@ CAPACITY = 2048
 #: Ends every document.
 END_ID = 0
 #: Words whose ids a Python worker keeps at hand.
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 400_000
 #: ASCII punctuation but the apostrophe, which may begin a token of its own kind.
 PUNCTUATION = string.punctuation.replace("'", "")
 #: Pieces that one task packs.
@@ -51,10 +53,10 @@ class _WordIds(dict):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of whole texts.  Beyond ``CACHED_WORDS`` new words are forgotten after their texts."""
         lists = [(text or "").encode().split() for text in texts]
-        new = {word: self._split(word) for words in lists for word in set(words) if word not in self}
+        new = {word: self._split(word) for word in set().union(*lists) if word not in self}
         parts = list({part for pair in new.values() for part in pair if part not in self.parts})
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
+            self.parts[part] = array("I", found.ids).tobytes()
         self.update((word, self.parts[core] + self.parts[tail]) for word, (core, tail) in new.items())
         encoded = [b"".join(map(self.__getitem__, words)) for words in lists]
         for known, fresh in ((self, new), (self.parts, parts)):
@@ -66,26 +68,28 @@ class _WordIds(dict):
 
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer: str) -> _WordIds:
-    """One table for all tasks of a Python worker."""
+    """One table for all tasks of a Python worker, which has one core to itself."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return _WordIds(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = CAPACITY) -> DataFrame:
+                 capacity: int = CAPACITY, only_checksums: bool = False) -> DataFrame:
     """Tokenise whole texts, close each with ``END_ID`` and cut those longer than ``capacity``.
 
     ``tokenizer`` is the JSON text of a word-level tokenizer: one that drops white space and never joins what it
     separates, so each distinct word is encoded once.  Returns id_col, piece (from 0), start, length and ids
-    (little-endian unsigned 32-bit integers).  A null or empty text is one piece with only ``END_ID``.
+    (little-endian unsigned 32-bit integers) or, with ``only_checksums``, the CRC-32 of these as ids_crc32.  A null or empty text is one piece with only ``END_ID``.
     """
     ensure_workers_can_import(docs.sparkSession)
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), *T._parse_datatype_string(
-        "piece int, start long, length long, ids binary").fields])
+        "piece int, start long, length long, " + ("ids_crc32 long" if only_checksums else "ids binary")).fields])
     names = schema.names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _word_ids(tokenizer)
         end, width = np.array([END_ID], "<u4").tobytes(), 4 * capacity
+        last = pa.int64() if only_checksums else pa.binary()
         for batch in batches:
             for first in range(0, len(batch), 512):
                 part = batch.slice(first, 512)
@@ -94,11 +98,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                     data += end
                     for piece, at in enumerate(range(0, len(data), width)):
                         ids = data[at:at + width]
-                        for column, value in zip(rows, (place, piece, at // 4, len(ids) // 4, ids)):
+                        value = zlib.crc32(ids) if only_checksums else ids
+                        for column, value in zip(rows, (place, piece, at // 4, len(ids) // 4, value)):
                             column.append(value)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0).take(pa.array(rows[0], pa.int32())), pa.array(rows[1], pa.int32()),
-                    pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.int64()), pa.array(rows[4], pa.binary())], names)
+                    pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.int64()), pa.array(rows[4], last)], names)
 
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
 
@@ -199,6 +204,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return result.drop("_open", "_saved")
 
 
+def packed_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Tokenise and pack whole texts: the columns of ``token_pieces`` with ``sequence_id`` and ``offset``.
+
+    Only numbers and lengths of pieces are packed; their ids stay where they were written until then.
+    """
+    pieces = token_pieces(docs, tokenizer, id_col, text_col).withColumn("_number", F.monotonically_increasing_id())
+    pieces = write_shared(pieces, "pieces")
+    places = write_shared(pack(pieces.select("_number", "length")).drop("length"), "places")
+    return pieces.join(places, "_number").drop("_number")
+
+
 def word_tokenizer(folder: str | None = None) -> str:
     """The JSON text of the word-level tokenizer in a folder (default: ``TOKENIZER_DIR``)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -207,6 +223,6 @@ def word_tokenizer(folder: str | None = None) -> str:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
-    pieces = token_pieces(read_table(spark, root, "documents"), word_tokenizer())
-    packed = pack(write_shared(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
+    pieces = token_pieces(read_table(spark, root, "documents"), word_tokenizer(), only_checksums=True)
+    packed = pack(write_shared(pieces, "pieces"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
