@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spamflow.llm.components import connected_components
-from spamflow.llm.shared import parts_for, stored_row, write_shared
+from spamflow.llm.shared import join_any_share, parts_for, stored_row, write_shared
 from spamflow.session import ensure_workers_can_import
 from spamflow.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 #: Fingerprint variants that one task compares.
-VARIANTS_PER_TASK = 2_000_000
+VARIANTS_PER_TASK = 250_000
 #: Longer runs of one variant are searched by flipping bits, not by comparing neighbours.
 LONG_RUN = 48
 
@@ -169,14 +169,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ensure_workers_can_import(docs.sparkSession)
     prints = write_shared(docs.select(
         F.col(id_col).alias("doc_id"), simhash_column(F.col(text_col), shingle_words).alias("fingerprint")), "prints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     classes = fingerprint_classes(distinct.select("fingerprint"), max_bits)
     named = distinct.join(classes, distinct["fingerprint"] == classes["node"]).select("fingerprint", "component", "least")
     smallest = named.groupBy("component").agg(F.min("least").alias("least"))
     linked = named.drop("least").join(smallest, "component").select("fingerprint", F.col("least").alias("linked"))
-    names = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("linked", "least").alias("component_id"))
-    return prints.join(names, "fingerprint").select(F.col("doc_id").alias(id_col), "fingerprint", "component_id")
+    names = write_shared(distinct.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("linked", "least").alias("component_id"), "copies"), "names")
+    return join_any_share(prints, names, "fingerprint").select(F.col("doc_id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -100,13 +100,16 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 7) -> Toxicit
     model, rng = ToxicityModel(), np.random.default_rng(seed)
     labels = np.asarray(labels, np.float32)
     fit = np.arange(len(texts))
-    words, begins = word_buckets(texts)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(np.append(begins, len(words))))
-    counts = np.bincount(np.unique(text_of * BUCKETS + words) % BUCKETS, minlength=BUCKETS)
+    split, counts = [], np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(texts), TEXTS):
+        words, begins = word_buckets(texts[at:at + TEXTS])
+        split += np.split(words.astype(np.int32), begins[1:])
+    for words in split:
+        counts[np.unique(words)] += 1
     counts[0] = 0
     kept = np.flatnonzero(counts >= LEAST_TEXTS)
     model.rows[kept] = np.arange(1, len(kept) + 1)
-    split = np.split(model.rows[words], begins[1:])
+    split = [model.rows[words] for words in split]
     model.embeddings = np.vstack([np.zeros(DIMS), rng.normal(0, 0.1, (len(kept), DIMS))]).astype(np.float32)
     model.filters = rng.normal(0, 0.3, model.filters.shape).astype(np.float32)
     sign = np.tile([1, 1, -1], FILTERS)[:len(WIDTHS) * FILTERS]
@@ -229,12 +232,24 @@ def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Colu
     return score
 
 
+def _cut_of(model: ToxicityModel) -> Column:
+    """The cut of each row's language."""
+    cuts = F.create_map(*(F.lit(x) for pair in model.cuts.items() for x in pair)) if model.cuts else None
+    return F.lit(CUT) if cuts is None else F.coalesce(F.try_element_at(cuts, F.coalesce("lang", F.lit(""))), F.lit(CUT))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``toxic``: whether it reaches the cut of the row's language."""
+    """Add ``score`` (0 to 1) and ``toxic``: whether it reaches the cut of the row's language.
+
+    Older columns of these names are replaced.
+    """
     score = scorer(docs.sparkSession, model)
-    cuts = F.create_map(*(F.lit(x) for pair in model.cuts.items() for x in pair)) if model.cuts else None
-    cut = F.lit(CUT) if cuts is None else F.coalesce(F.try_element_at(cuts, F.coalesce("lang", F.lit(""))), F.lit(CUT))
-    return docs.withColumn("score", score(F.col("text"))).withColumn("toxic", F.col("score") >= cut)
+    return docs.withColumn("score", score(F.col("text"))).withColumn("toxic", F.col("score") >= _cut_of(model))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose score stays below the cut of their language."""
+    return docs.where(scorer(docs.sparkSession, model)(F.col("text")) < _cut_of(model))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
