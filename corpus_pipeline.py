@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamflow.llm.packing import pack, token_pieces, word_tokenizer
+from spamflow.llm.packing import packed_tokens, word_tokenizer
 from spamflow.llm.secret_scan import mask_secrets
 from spamflow.llm.shared import write_shared
 from spamflow.llm.simhash import drop_near_duplicates
 from spamflow.llm.substring_dedup import cut_repeats
-from spamflow.llm.toxicity import fit_toxicity, score_toxicity
+from spamflow.llm.toxicity import fit_toxicity, without_toxic
 from spamflow.session import fresh_dir
 from spamflow.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the cut of their language."""
     model = fit_toxicity(docs, read_table(spark, root, "labels").select("doc_id", "toxic"))
-    return score_toxicity(docs, model).where(~F.col("toxic")).select(docs.columns)
+    return without_toxic(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenise the texts and give every piece its sequence and offset; ``ids`` holds its tokens."""
-    return pack(write_shared(token_pieces(docs, word_tokenizer()), "pieces"))
+    return packed_tokens(docs, word_tokenizer())
 
 
 STAGES = [
