@@ -25,7 +25,7 @@ LEAST_TEXTS = 5
 EPOCHS, BATCH, RATE = 6, 32, 0.15
 #: Scores are shifted so that this one separates the classes best on the labelled rows that were not learned from.
 CUT = 0.3
-#: A language with fewer toxic rows to calibrate on has no cut of its own.
+#: With fewer toxic rows to calibrate on, scores are not shifted and a language has no cut of its own.
 LEAST_TOXIC = 20
 #: Scores are counted in so many steps for each unit of their log-odds.
 STEPS = 50
@@ -182,7 +182,8 @@ def calibrate(model: ToxicityModel, docs: DataFrame, known: DataFrame) -> None:
         F.min("odds").alias("least"), F.max("odds").alias("most"), F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).toPandas()
     level = float(np.log(CUT / (1 - CUT)))
     whole = counts.groupby("step").agg({"least": "min", "most": "max", "texts": "sum", "toxic": "sum"})
-    model.shift = level - _best_cut(whole, level)
+    if whole["toxic"].sum() >= LEAST_TOXIC:
+        model.shift = level - _best_cut(whole, level)
     for lang, own in counts.groupby("lang"):
         if own["toxic"].sum() >= LEAST_TOXIC:
             model.cuts[lang] = float(_sigmoid(_best_cut(own, level) + model.shift))
