@@ -2,23 +2,16 @@
 
 Assignment, update and inertia are single aggregations keyed by group (for
 example a run) and cluster; only centroids (groups x k x dim numbers) ever
-reach the driver.  The batch-by-batch learners loop over batch steps on the
-driver, but every step is one distributed aggregation over that step's rows,
-read from a table partitioned by step so each step scans only its own rows.
+reach the driver.  The batch-by-batch learners run all batches of all groups in
+one job, side by side by group.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from spamflow.session import fresh_dir
-
-STOP_SHIFT = 0.001
-MAX_ROUNDS = 10
 
 
 def _col(c) -> Column:
@@ -118,144 +111,25 @@ def init_centroids(points: DataFrame, group_cols: list[str], k: int, seed: int,
 
 
 # --------------------------------------------------------------------------- batch-by-batch learners
-STEPS_PER_FOLDER = 64
+def _batch_log(points: DataFrame, group_cols: list[str], batch_col: str, coords: str, start, entry: str) -> DataFrame:
+    """One row per group and batch with the log ``entry`` of the model that ``start`` makes for a group."""
+    from spamflow.operators.incremental import learn_in_order
 
+    rows = points.select(*group_cols, batch_col, F.col(coords).alias("coords"))
+    learned = learn_in_order(rows, group_cols, batch_col, [batch_col, "coords"], start, with_parts=False)
+    return learned.select(*group_cols, batch_col, F.from_json("log", entry).alias("_log")).select(*group_cols, batch_col, "_log.*")
 
-def _step_table(points: DataFrame, group_cols: list[str], batch_col: str, name: str) -> tuple[DataFrame, int]:
-    """Write points with ``_step`` (0-based rank of the batch within its group) to the shared folder.
 
-    The table is partitioned by ``_step_bucket`` (64 steps per folder) and sorted by
-    step inside, so reading one step prunes to one folder without making a
-    folder per batch.  The window runs over distinct (group, batch) pairs,
-    i.e. over batches, not rows.
-    """
-    spark = points.sparkSession
-    batches = points.select(*group_cols, batch_col).distinct()
-    w = Window.partitionBy(*group_cols).orderBy(batch_col)
-    steps = batches.withColumn("_step", (F.dense_rank().over(w) - 1).cast("int"))
-    path = fresh_dir(spark, name)
-    stepped = points.join(steps, [*group_cols, batch_col]).withColumn(
-        "_step_bucket", F.floor(F.col("_step") / STEPS_PER_FOLDER).cast("int"))
-    stepped.repartition("_step_bucket").sortWithinPartitions("_step").write.partitionBy("_step_bucket").parquet(path)
-    table = spark.read.parquet(path)
-    n_steps = table.agg(F.max("_step")).first()[0]
-    return table, (int(n_steps) + 1 if n_steps is not None else 0)
-
-
-def _step_rows(table: DataFrame, step: int) -> DataFrame:
-    """The rows of one step (its folder is pruned by bucket, the rest filtered)."""
-    return table.where((F.col("_step_bucket") == step // STEPS_PER_FOLDER) & (F.col("_step") == step)).drop(
-        "_step", "_step_bucket")
-
-
-def _collect_sums(assigned: DataFrame, group_cols: list[str], dim: int, coords: str, with_inertia: bool = False):
-    """Per group: {cluster: (n, sums)}; with ``with_inertia`` also the summed ``distance`` per group."""
-    sums = [F.sum(F.col(coords)[i]).alias(f"_s{i}") for i in range(dim)]
-    extra = [F.sum("distance").alias("_d")] if with_inertia else []
-    agg = assigned.groupBy(*group_cols, "cluster").agg(F.count(F.lit(1)).alias("n"), *sums, *extra)
-    out, inertia = {}, {}
-    for r in agg.collect():
-        key = tuple(r[c] for c in group_cols)
-        out.setdefault(key, {})[int(r["cluster"])] = (int(r["n"]), np.array([r[f"_s{i}"] for i in range(dim)],
-                                                                            dtype=float))
-        if with_inertia:
-            inertia[key] = inertia.get(key, 0.0) + float(r["_d"])
-    return (out, inertia) if with_inertia else out
-
-
-def _centroid_column(group_cols: list[str], state: dict) -> Column:
-    """Each row's group centroids as a literal ``array<array<double>>`` (one literal per group)."""
-    if len(group_cols) == 1:
-        entries = []
-        for key, cents in state.items():
-            entries += [F.lit(key[0]), literal_centroids(cents)]
-        return F.element_at(F.create_map(*entries), F.col(group_cols[0]))
-    col = None
-    for key, cents in state.items():
-        cond = None
-        for c, v in zip(group_cols, key):
-            cond = (F.col(c) == F.lit(v)) if cond is None else cond & (F.col(c) == F.lit(v))
-        col = F.when(cond, literal_centroids(cents)) if col is None else col.when(cond, literal_centroids(cents))
-    return col
-
-
-def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start, coords: str = "coords",
-                max_rounds: int = MAX_ROUNDS, tol: float = STOP_SHIFT) -> DataFrame:
+def warm_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start, coords: str = "coords") -> DataFrame:
     """Custom k-means run batch by batch, each batch warm-started from the previous result.
 
-    On a batch: up to ``max_rounds`` rounds of assign-then-update (an empty
-    cluster keeps its centroid); after each round the shift is the L1 distance
-    between the current centroids and those at the start of the batch, and the
-    batch stops once it falls below ``tol``.  A batch of fewer than 2 rows
-    changes nothing (rounds 0, shift NULL).  Output per (group, batch): rounds,
-    shift, inertia (to the result centroids) and centroids.
-
-    When a round leaves the centroids where they were, every later round would
-    repeat it, so the batch ends there with ``max_rounds`` reported.
+    Output per (group, batch): rounds, shift, inertia (to the result centroids) and centroids, as
+    :class:`spamflow.operators.clusterers.WarmKMeans` defines them.
     """
-    spark = points.sparkSession
-    start = np.asarray(start, dtype=float)
-    k, dim = start.shape
-    table, n_steps = _step_table(points.select(*group_cols, batch_col, coords), group_cols, batch_col,
-                                 "kmeans-steps")
-    group_types = [table.schema[c].dataType for c in group_cols]
-    batch_type = table.schema[batch_col].dataType
-    step_sizes = {}
-    for r in table.groupBy("_step", *group_cols).agg(F.count(F.lit(1)).alias("n"),
-                                                      F.first(batch_col).alias("b")).collect():
-        step_sizes.setdefault(r["_step"], {})[tuple(r[c] for c in group_cols)] = (int(r["n"]), r["b"])
-    state: dict = {}
-    log = []
-    for step in range(n_steps):
-        sizes = step_sizes.get(step, {})
-        rows = _step_rows(table, step).persist(StorageLevel.MEMORY_AND_DISK)
-        for key in sizes:
-            state.setdefault(key, start.copy())
-        begin = {key: state[key].copy() for key in sizes}
-        active = {key for key, (n, _) in sizes.items() if n >= 2}
-        rounds = {key: 0 for key in sizes}
-        shift = {key: None for key in sizes}
-        known_inertia: dict = {}
-        for _ in range(max_rounds):
-            if not active:
-                break
-            cents = _centroid_column(group_cols, {k_: state[k_] for k_ in active})
-            live = rows.where(cents.isNotNull())
-            best = nearest(coords, cents)
-            assigned = live.withColumn("cluster", best["cluster"]).withColumn("distance", best["distance"])
-            sums, distances = _collect_sums(assigned, group_cols, dim, coords, with_inertia=True)
-            for key in list(active):
-                new = state[key].copy()
-                for c, (n, s) in sums.get(key, {}).items():
-                    if n > 0:
-                        new[c] = s / n
-                fixed_point = np.allclose(new, state[key], rtol=1e-12, atol=1e-12)
-                state[key] = new
-                rounds[key] += 1
-                shift[key] = float(np.abs(new - begin[key]).sum())
-                if shift[key] < tol:
-                    active.discard(key)
-                elif fixed_point:
-                    # This round's assignment already used the final centroids.
-                    known_inertia[key] = distances.get(key, 0.0)
-                    rounds[key] = max_rounds
-                    active.discard(key)
-        missing = {k_: state[k_] for k_ in sizes if k_ not in known_inertia}
-        inertia = dict(known_inertia)
-        if missing:
-            cents = _centroid_column(group_cols, missing)
-            found = rows.where(cents.isNotNull()).groupBy(*group_cols).agg(
-                F.sum(nearest(coords, cents)["distance"]).alias("inertia")).collect()
-            inertia.update({tuple(r[c] for c in group_cols): float(r["inertia"]) for r in found})
-        for key, (n, b) in sizes.items():
-            log.append((*key, b, rounds[key], shift[key], inertia.get(key, 0.0),
-                        [list(map(float, r)) for r in state[key]]))
-        rows.unpersist()
-    fields = [T.StructField(c, t) for c, t in zip(group_cols, group_types)]
-    fields += [T.StructField(batch_col, batch_type), T.StructField("rounds", T.IntegerType()),
-               T.StructField("shift", T.DoubleType()), T.StructField("inertia", T.DoubleType()),
-               T.StructField("centroids", T.ArrayType(T.ArrayType(T.DoubleType())))]
-    return spark.createDataFrame(log, T.StructType(fields))
+    from spamflow.operators.clusterers import WarmKMeans
+
+    return _batch_log(points, group_cols, batch_col, coords, lambda key: WarmKMeans(start),
+                      "rounds int, shift double, inertia double, centroids array<array<double>>")
 
 
 def minibatch_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, start, coords: str = "coords") -> DataFrame:
@@ -265,35 +139,7 @@ def minibatch_kmeans(points: DataFrame, group_cols: list[str], batch_col: str, s
     summing to ``s`` moves to ``(n c + s) / (n + m)`` and its count becomes
     ``n + m``.  Output per (group, batch): counts and centroids after it.
     """
-    spark = points.sparkSession
-    start = np.asarray(start, dtype=float)
-    k, dim = start.shape
-    table, n_steps = _step_table(points.select(*group_cols, batch_col, coords), group_cols, batch_col,
-                                 "minibatch-steps")
-    group_types = [table.schema[c].dataType for c in group_cols]
-    batch_type = table.schema[batch_col].dataType
-    state: dict = {}
-    counts: dict = {}
-    log = []
-    step_batches: dict = {}
-    for r in table.groupBy("_step", *group_cols).agg(F.first(batch_col).alias("b")).collect():
-        step_batches.setdefault(r["_step"], {})[tuple(r[c] for c in group_cols)] = r["b"]
-    for step in range(n_steps):
-        rows = _step_rows(table, step)
-        batch_of = step_batches.get(step, {})
-        for key in batch_of:
-            state.setdefault(key, start.copy())
-            counts.setdefault(key, np.zeros(k, dtype=np.int64))
-        cents = _centroid_column(group_cols, {k_: state[k_] for k_ in batch_of})
-        assigned = rows.where(cents.isNotNull()).withColumn("cluster", nearest(coords, cents)["cluster"])
-        sums = _collect_sums(assigned, group_cols, dim, coords)
-        for key, b in batch_of.items():
-            for c, (m, s) in sums.get(key, {}).items():
-                n = counts[key][c]
-                state[key][c] = (n * state[key][c] + s) / (n + m)
-                counts[key][c] = n + m
-            log.append((*key, b, [int(x) for x in counts[key]], [list(map(float, r)) for r in state[key]]))
-    fields = [T.StructField(c, t) for c, t in zip(group_cols, group_types)]
-    fields += [T.StructField(batch_col, batch_type), T.StructField("counts", T.ArrayType(T.LongType())),
-               T.StructField("centroids", T.ArrayType(T.ArrayType(T.DoubleType())))]
-    return spark.createDataFrame(log, T.StructType(fields))
+    from spamflow.operators.clusterers import RunningKMeans
+
+    return _batch_log(points, group_cols, batch_col, coords, lambda key: RunningKMeans(start),
+                      "counts array<long>, centroids array<array<double>>")

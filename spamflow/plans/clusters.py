@@ -91,9 +91,9 @@ def minibatch_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def birch_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """BIRCH per run over its batches: bounded subcluster summaries, Ward into two clusters, every point labelled."""
+    """BIRCH per run over its batches: a tree of subclusters, Ward into two clusters, every point labelled."""
     from spamflow.operators import birch
 
     pts = _points(spark, root, "run_id", "point_id", "batch_seq", "coords", "label")
-    labelled, _ = birch.birch(pts, ["run_id"], "batch_seq", DIM, n_clusters=2)
+    labelled, _ = birch.birch(pts, ["run_id"], "batch_seq")
     return labelled.select("run_id", "point_id", "batch_seq", "cluster", "label")

@@ -54,13 +54,33 @@ def test_birch_labels_every_point_and_separates_blobs(spark):
     b = rng.normal(8, 0.3, (60, 2))
     rows = [(1, i // 20, i, [float(x), float(y)]) for i, (x, y) in enumerate(np.vstack([a, b]))]
     df = spark.createDataFrame(rows, "run_id long, batch_seq long, point_id long, coords array<double>")
-    labelled, subs = birch.birch(df, ["run_id"], "batch_seq", 2, n_clusters=2, cap=8)
+    labelled, subs = birch.birch(df, ["run_id"], "batch_seq")
     got = {r.point_id: r.cluster for r in labelled.collect()}
     assert len(got) == 120
     assert len({got[i] for i in range(60)}) == 1 and len({got[i] for i in range(60, 120)}) == 1
     assert got[0] != got[60]
     assert sum(r.n for r in subs.collect()) == pytest.approx(120)
-    assert subs.count() <= 8
+    assert subs.count() < 60
+
+
+def test_clustering_tree_keeps_all_points_and_its_shape():
+    from spamflow.operators.birch import BRANCHING, ClusteringTree
+
+    rng = np.random.default_rng(3)
+    points = rng.normal(0, 20, (3000, 3))
+    tree = ClusteringTree()
+    for i, p in enumerate(points):
+        tree.insert(1.0, p, float(p @ p))
+        if i == 1500:
+            again = ClusteringTree()
+            again.restore(tree.parts())
+        elif i > 1500:
+            again.insert(1.0, p, float(p @ p))
+    for counts, sums in (tree.subclusters(), tree.subclusters(10_000)):
+        assert counts.sum() == 3000 and np.allclose(sums.sum(axis=0), points.sum(axis=0))
+    assert len(tree.subclusters()[0]) <= 2000 < len(tree.subclusters(10_000)[0])
+    assert tree.parts()["nodes"][:, 0].max() <= BRANCHING
+    assert all(np.allclose(a, b) for a, b in zip(tree.parts().values(), again.parts().values())), "a saved tree grows on alike"
 
 
 def test_ward_merges_nearest_groups():
