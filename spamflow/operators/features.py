@@ -8,10 +8,12 @@ different batches are comparable.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,19 @@ class IdfModel:
                             .alias("value")))
         return weighted.where(F.col("value") != 0.0)
 
+    def weigh_rows(self, messages: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+        """Add each message's TF-IDF as the arrays ``indices`` (ascending) and ``values``, without any shuffle.
+
+        The weights of all buckets, a fixed number, travel as one literal.
+        """
+        weights = [math.log(self.n_docs + 1.0)] * self.num_features
+        for row in self.doc_freq.collect():
+            weights[row["bucket"]] = math.log((self.n_docs + 1.0) / (row["doc_freq"] + 1.0))
+        weight = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+        hashed = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=self.num_features).transform(messages)
+        return hashed.withColumn("_tf", F.unwrap_udt("_tf")).withColumn("indices", F.col("_tf.indices")).withColumn(
+            "values", F.zip_with("_tf.values", "indices", lambda n, i: n * F.get(weight, i))).drop("_tf")
+
 
 def fit_idf(counts: DataFrame, fit_ids: DataFrame, id_col: str, n_docs: int | None = None,
             hash_bits: int = DEFAULT_HASH_BITS) -> IdfModel:

@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spamflow.functions import metrics
+from spamflow.operators import incremental
+from spamflow.operators.clusterers import CLUSTERERS
 from spamflow.operators.features import build_examples, labelled_messages
-from spamflow.session import fresh_dir, path_exists
+from spamflow.plans.reduce import TextBasis
+from spamflow.session import fresh_dir
 from spamflow.sources.envelopes import decode_mail_envelopes
 from spamflow.sources.tables import (MAIL_STREAM, POST_LINES, RUN_PREDICTION_SCHEMA, RUN_PREDICTIONS,
                                      STREAM_LINE_SCHEMA, read_table, stream_table)
-from spamflow.streaming import mail, posts, runs
+from spamflow.streaming import clusters, learners, mail, posts, runs
 from spamflow.streaming.ledger import first_arrivals
 
 
@@ -133,64 +137,92 @@ def stream_running_confusion(spark: SparkSession, root: str, state: str | None =
 
 
 # --------------------------------------------------------------------------- clustering streams
-def _reducer(spark: SparkSession, root: str):
+def _reduced_features(spark: SparkSession, root: str) -> learners.MailFeatures:
     """Frozen idf and ten-dimensional SVD basis fitted once on the labelled records of the train source's batches."""
-    from spamflow.plans.reduce import TextBasis
-    from spamflow.streaming.clusters import Reducer
-
     lines = read_table(spark, root, MAIL_STREAM).where(F.col("source") == "train")
     firsts = first_arrivals(lines.select("line_id", "received_at", *mail.BATCH_KEY, "value"), mail.BATCH_KEY)
     records, _ = decode_mail_envelopes(firsts, mail.BATCH_KEY)
     messages = records.withColumn("msg_id", F.struct(*mail.RECORD_KEY)).withColumn("split", F.lit("train"))
-    tb = TextBasis(build_examples(labelled_messages(messages)))
-    return Reducer(tb.idf, tb.basis)
+    basis = TextBasis(build_examples(labelled_messages(messages)))
+    return learners.MailFeatures(basis.idf, basis.basis)
 
 
 def stream_train_clusterer(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Two centroids updated batch by batch from the reduced train-source stream, with each batch's shift."""
-    from spamflow.streaming import clusters
-
     state = state or fresh_dir(spark, "train-clusterer")
-    clusters.train_clusterer(_mail(spark, root, "train"), state, _reducer(spark, root))
+    clusters.train_clusterer(_mail(spark, root, "train"), state, _reduced_features(spark, root))
     return clusters.training_log(spark, state)
 
 
 def stream_assign_clusters(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Test-source records with reduced coordinates, the frozen clusterer's cluster and the true label."""
-    from spamflow.streaming import clusters
-
     state = state or fresh_dir(spark, "assign-clusters")
-    reducer = _reducer(spark, root)
-    clusters.train_clusterer(_mail(spark, root, "train"), f"{state}/train", reducer)
+    features = _reduced_features(spark, root)
+    clusters.train_clusterer(_mail(spark, root, "train"), f"{state}/train", features)
     centroids = clusters.final_centroids(spark, f"{state}/train")
-    clusters.assign_clusters(_mail(spark, root, "test"), f"{state}/test", reducer, centroids)
+    clusters.assign_clusters(_mail(spark, root, "test"), f"{state}/test", features, centroids)
     return clusters.assigned_points(spark, f"{state}/test")
 
 
-def stream_converge_clusters(spark: SparkSession, root: str, state: str | None = None,
-                             max_epochs: int = 5, tol: float = 0.001) -> DataFrame:
-    """Replay the train stream, carrying the centroids, until a batch's shift is below ``tol`` or ``max_epochs``.
-
-    Each epoch is a fresh pass of the stream (its own checkpoint and ledger)
-    that starts from the centroids the previous epoch ended with.
-    """
-    from spamflow.streaming import clusters
-
+def stream_converge_clusters(spark: SparkSession, root: str, state: str | None = None, max_epochs: int = 5) -> DataFrame:
+    """Replay the train stream, carrying the centroids, until a batch hardly moves them or ``max_epochs`` are over."""
     state = state or fresh_dir(spark, "converge-clusters")
-    reducer = _reducer(spark, root)
-    logs = None
-    for epoch in range(max_epochs):
-        epoch_state = f"{state}/epoch-{epoch}"
-        if epoch > 0:
-            previous = clusters.final_centroids(spark, f"{state}/epoch-{epoch - 1}")
-            start = f"{epoch_state}/centroids/epoch_id=-1"
-            if previous is not None and not path_exists(spark, f"{start}/_SUCCESS"):
-                seed = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(previous)],
-                                             clusters.STATE_SCHEMA)
-                seed.write.mode("overwrite").parquet(start)
-        clusters.train_clusterer(_mail(spark, root, "train"), epoch_state, reducer)
-        log = clusters.training_log(spark, epoch_state).withColumn("epoch", F.lit(epoch))
-        logs = log if logs is None else logs.unionByName(log)
-        if log.where(F.col("shift") < tol).limit(1).count() > 0:
-            break
-    return logs.select("epoch", "batch_seq", "rounds", "shift", "inertia", "centroids")
+    return clusters.converge(lambda: _mail(spark, root, "train"), spark, state, _reduced_features(spark, root), max_epochs)
+
+
+# --------------------------------------------------------------------------- all models side by side
+def stream_compare_classifiers(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """All five classifiers trained on the train-source stream, saved, loaded and tested on the test source."""
+    state = state or fresh_dir(spark, "compare-classifiers")
+    store, names = f"{state}/models", list(incremental.CLASSIFIERS)
+    train_from_stream(spark, root, state, store)
+    _, idf = mail.load_model(spark, store)
+    features = learners.MailFeatures(idf)
+    learners.train_models(_mail(spark, root, "train"), f"{state}/learners", names, features)
+    learners.save_models(spark, f"{state}/learners", names, features, store)
+    mail.score_stream(_mail(spark, root, "test"), f"{state}/test-NB", store, write_predictions=False)
+    learners.test_models(_mail(spark, root, "test"), f"{state}/test", store, names)
+
+    cells = learners.predictions(spark, f"{state}/test").groupBy("model").agg(*metrics.confusion_cells("label", "prediction"))
+    bayes = mail.pooled_metrics(spark, f"{state}/test-NB").select(F.lit("NB").alias("model"), "tp", "fn", "fp", "tn")
+    every = spark.createDataFrame([(name,) for name in ("NB", *names)], "model string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tp", "fn", "fp", "tn")]
+    pooled = every.join(F.broadcast(bayes.unionByName(cells)), "model", "left").select("model", *counts)
+    return metrics.with_metrics(pooled.withColumn("n", F.expr("tp + fn + fp + tn"))).select(
+        "model", "n", "tp", "fn", "fp", "tn", "accuracy", "precision", "recall", "f1")
+
+
+def stream_compare_clusterers(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The three clusterers trained on the train-source stream, saved, loaded and held against the test source's labels."""
+    state = state or fresh_dir(spark, "compare-clusterers")
+    store, names, features = f"{state}/models", list(CLUSTERERS), _reduced_features(spark, root)
+    learners.train_models(_mail(spark, root, "train"), f"{state}/learners", names, features)
+    learners.save_models(spark, f"{state}/learners", names, features, store)
+    learners.test_models(_mail(spark, root, "test"), f"{state}/test", store, names)
+
+    same = F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0))
+    found = learners.predictions(spark, f"{state}/test").groupBy("model").agg(F.count("*").alias("n"), same.alias("accuracy"))
+    every = spark.createDataFrame([(name,) for name in names], "model string")
+    swapped = 1 - F.col("accuracy")
+    return every.join(F.broadcast(found), "model", "left").select(
+        "model", F.coalesce("n", F.lit(0)).alias("n"), "accuracy", swapped.alias("swapped_accuracy"),
+        F.greatest("accuracy", swapped).alias("best"))
+
+
+SAMPLE_FRACTIONS, SAMPLE_SEED = (0.3, 0.5, 1.0), 10
+
+
+def stream_sampling_report(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """What training the spam filter on samples of every delivered batch costs in held-out accuracy."""
+    state, out = state or fresh_dir(spark, "sampling-report"), None
+    mail.sample_statistics(_mail(spark, root, "train"), f"{state}/train", SAMPLE_FRACTIONS, SAMPLE_SEED)
+    for level, fraction in enumerate(SAMPLE_FRACTIONS):
+        store, test = f"{state}/models-{level}", f"{state}/test-{level}"
+        mail.save_trained_model(spark, f"{state}/train", store, level=level)
+        kept = mail.load_model(spark, store)[1].n_docs
+        mail.score_stream(_mail(spark, root, "test"), test, store, write_predictions=False)
+        row = mail.pooled_metrics(spark, test).select(
+            F.lit(fraction).alias("fraction"), F.lit(kept).cast("long").alias("n_train"),
+            F.expr("tp + fn + fp + tn").alias("n_test"), "accuracy", "f1")
+        out = row if out is None else out.unionByName(row)
+    return out

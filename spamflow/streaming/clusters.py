@@ -1,101 +1,65 @@
-"""Streaming clustering of decoded mail in a frozen ten-dimensional space.
-
-A reducer (idf and SVD basis, fitted once on a table of labelled messages) turns each
-record's text into ten coordinates.  Training keeps two centroids in a small
-versioned state table: each epoch reads the centroids of the latest earlier
-epoch, updates them batch by batch with the custom warm-started k-means and
-commits the new centroids together with a per-batch shift log.
-"""
+"""Streaming clustering of decoded mail in a frozen ten-dimensional space by the warm-started k-means."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamflow.functions import text
-from spamflow.operators import kmeans, reduce, sgd
-from spamflow.operators.features import IdfModel, term_counts, with_text_columns
+from spamflow.operators import kmeans
+from spamflow.operators.clusterers import STOP_SHIFT, WarmKMeans
+from spamflow.streaming import learners
 from spamflow.streaming.ledger import commit, read_committed, run_available
 from spamflow.streaming.mail import RECORD_KEY, decode_new_batches
 
-STATE_SCHEMA = "slot int, centroid array<double>"
-LOG_SCHEMA = ("batch_seq long, rounds int, shift double, inertia double, "
-              "centroids array<array<double>>")
+MODEL = "CustomKMeans"
+LOG_ENTRY = "rounds int, shift double, inertia double, centroids array<array<double>>"
 
 
-@dataclass
-class Reducer:
-    idf: IdfModel
-    basis: np.ndarray        # buckets x 10
+class SettlingKMeans(WarmKMeans):
+    """Learns from no further batch once a batch has moved its centroids by less than ``STOP_SHIFT``."""
 
-    def coords(self, records: DataFrame) -> DataFrame:
-        """``RECORD_KEY + [label, coords]`` for decoded records (label 0, 1 or NULL)."""
-        docs = with_text_columns(records.withColumn("label", text.label_value("label_text").cast("int")))
-        counts = term_counts(docs, RECORD_KEY, self.idf.hash_bits)
-        entries = self.idf.weigh(counts, RECORD_KEY)
-        rows = sgd.example_rows(docs.select(*RECORD_KEY, "label"), entries, RECORD_KEY)
-        return reduce.project_rows(rows, self.basis, [*RECORD_KEY, "label"])
+    settled = False
 
+    def learn(self, rows) -> dict | None:
+        if self.settled:
+            return None
+        log = super().learn(rows)
+        self.settled = bool(log) and log["shift"] is not None and log["shift"] < STOP_SHIFT
+        return log
 
-def _latest_centroids(spark: SparkSession, state: str, epoch_id: int):
-    saved = read_committed(spark, f"{state}/centroids", STATE_SCHEMA, before_epoch=epoch_id)
-    if saved is None:
-        return None
-    latest = saved.agg(F.max("epoch_id")).first()[0]
-    if latest is None:
-        return None
-    rows = saved.where(F.col("epoch_id") == latest).orderBy("slot").collect()
-    return np.array([r["centroid"] for r in rows])
+    def parts(self) -> dict[str, np.ndarray]:
+        return super().parts() | {"settled": np.array([self.settled], float)}
 
+    def restore(self, parts: dict[str, np.ndarray]) -> None:
+        super().restore(parts)
+        self.settled = bool(parts["settled"][0])
 
-def train_clusterer(stream: DataFrame, state: str, reducer: Reducer, k: int = 2, seed: int = 7, **trigger) -> None:
-    """Update the centroids once per new train batch; log each batch's shift, inertia and centroids."""
-    spark = stream.sparkSession
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
-            pts = reducer.coords(records).withColumn("_g", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
-            if pts.limit(1).count() == 0:
-                return
-            start = _latest_centroids(spark, state, epoch_id)
-            if start is None:
-                first = pts.agg(F.min("batch_seq")).first()[0]
-                seeds = pts.where(F.col("batch_seq") == first)
-                if seeds.limit(k).count() < k:
-                    seeds = pts
-                init = kmeans.init_centroids(seeds.withColumn(
-                    "_id", F.col("position").cast("long")), ["_g"], k, seed, "_id")
-                start = np.array([r["centroid"] for r in init.orderBy("slot").collect()])
-            log = kmeans.warm_kmeans(pts, ["_g"], "batch_seq", start).drop("_g")
-            commit(log, f"{state}/log", epoch_id)
-            last = log.orderBy(F.col("batch_seq").desc()).first()["centroids"]
-            cents = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(last)], STATE_SCHEMA)
-            commit(cents, f"{state}/centroids", epoch_id)
-            pts.unpersist()
-
-    run_available(stream, process, f"{state}/checkpoint", **trigger)
+def train_clusterer(stream: DataFrame, state: str, features: learners.MailFeatures, **options) -> None:
+    """Update two centroids once per new train batch; log each batch's shift, inertia and centroids."""
+    learners.train_models(stream, state, [MODEL], features, labelled=False, **options)
 
 
 def training_log(spark: SparkSession, state: str) -> DataFrame:
-    rows = read_committed(spark, f"{state}/log", LOG_SCHEMA)
-    return rows.select("batch_seq", "rounds", "shift", "inertia", "centroids")
+    return learners.training_log(spark, state, MODEL, LOG_ENTRY)
+
+
+def final_parts(spark: SparkSession, state: str) -> dict[str, dict[str, np.ndarray]]:
+    return learners.model_parts(learners.latest_models(spark, state))
 
 
 def final_centroids(spark: SparkSession, state: str) -> np.ndarray:
-    return _latest_centroids(spark, state, 1 << 62)
+    return final_parts(spark, state)[MODEL]["centroids"]
 
 
-def assign_clusters(stream: DataFrame, state: str, reducer: Reducer, centroids: np.ndarray, **trigger) -> None:
+def assign_clusters(stream: DataFrame, state: str, features: learners.MailFeatures, centroids: np.ndarray, **trigger) -> None:
     """Append reduced coordinates, nearest frozen centroid and true label for every new record."""
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
-            pts = kmeans.assign(reducer.coords(records), centroids)
+            pts = kmeans.assign(features.rows(records, RECORD_KEY), centroids)
             commit(pts.select("batch_seq", "position", "coords", "cluster", "label"), f"{state}/points", epoch_id)
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
@@ -105,3 +69,20 @@ def assigned_points(spark: SparkSession, state: str) -> DataFrame:
     rows = read_committed(spark, f"{state}/points",
                           "batch_seq long, position int, coords array<double>, cluster int, label int")
     return rows.select("batch_seq", "position", "coords", "cluster", "label")
+
+
+def converge(make_stream, spark: SparkSession, state: str, features: learners.MailFeatures, max_epochs: int) -> DataFrame:
+    """Replay a stream until a batch's shift is below ``STOP_SHIFT`` or ``max_epochs`` passes are over.
+
+    Each pass has a checkpoint and a ledger of its own and begins with the centroids of the pass before.  No batch is
+    learned from after the first one that settles.
+    """
+    logs, parts = None, None
+    for epoch in range(max_epochs):
+        own = f"{state}/epoch-{epoch}"
+        train_clusterer(make_stream(), own, features, make=lambda name, width: SettlingKMeans(), start=parts)
+        log = training_log(spark, own).withColumn("epoch", F.lit(epoch))
+        logs, parts = log if logs is None else logs.unionByName(log), final_parts(spark, own) or parts
+        if parts and parts[MODEL]["settled"][0]:
+            break
+    return logs.select("epoch", "batch_seq", "rounds", "shift", "inertia", "centroids")

@@ -11,9 +11,10 @@ and later copies are replays.  Layout of a job's state folder::
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamflow.functions import metrics, text
@@ -33,12 +34,12 @@ STATS_SCHEMA = "kind string, label double, bucket int, value double"
 
 
 @contextmanager
-def decode_new_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_id: int):
+def decode_new_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_id: int, keep: tuple[str, ...] = ()):
     """Decode this micro-batch's new producer batches; commit ledger and quarantine.
 
     Gives ``(ledger_rows, records)`` for a ``with`` block, whose end releases the cached lines; ``ledger_rows`` has one row per new
     batch key with ``malformed``; ``records`` has ``RECORD_KEY`` plus subject,
-    body and label_text.
+    body and label_text, and those columns of its line that ``keep`` names.
     """
     firsts = new_batches(spark, lines.select("line_id", "source", "batch_seq", "received_at", "value"),
                          f"{state}/ledger", BATCH_KEY, epoch_id)
@@ -49,7 +50,7 @@ def decode_new_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_
     commit(parsed.where(F.col("_env").isNull()).select("line_id", "source", "batch_seq", "value"),
            f"{state}/quarantine", epoch_id)
     commit(ledger_rows, f"{state}/ledger", epoch_id)
-    records = envelopes.explode_mail_records(parsed, BATCH_KEY)
+    records = envelopes.explode_mail_records(parsed, [*BATCH_KEY, *keep])
     try:
         yield ledger_rows, records
     finally:
@@ -101,12 +102,11 @@ def naive_bayes_statistics(labelled: DataFrame, hash_bits: int) -> DataFrame:
     return classes.unionByName(lengths).unionByName(terms)
 
 
-def train_classifier(stream: DataFrame, state: str, featuriser: str = "tf", model: str = "NB",
-                     hash_bits: int = DEFAULT_HASH_BITS, **trigger) -> None:
-    """Update the classifier once per new train batch; commit its statistics and a batch report."""
-    model_store.check_names(featuriser, model)
-    if featuriser != "tf" or model != "NB":
-        raise NotImplementedError("the streaming trainer keeps naive Bayes on hashed TF-IDF features")
+def train_classifier(stream: DataFrame, state: str, hash_bits: int = DEFAULT_HASH_BITS, **trigger) -> None:
+    """Update naive Bayes once per new train batch; commit its statistics and a batch report.
+
+    :func:`spamflow.streaming.learners.train_models` trains all other models.
+    """
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -132,9 +132,40 @@ def trained_batches(spark: SparkSession, state: str) -> DataFrame:
     return rows.select("batch_seq", "n_records", "n_ham", "n_spam")
 
 
-def model_from_statistics(spark: SparkSession, state: str, hash_bits: int = DEFAULT_HASH_BITS):
-    """Fold all committed statistics into ``(FrozenNaiveBayes, IdfModel)``."""
-    stats = read_committed(spark, f"{state}/nb_stats", STATS_SCHEMA)
+def sample_level(fractions: tuple[float, ...], seed: int) -> Column:
+    """Which of some ascending fractions is the first whose sample holds a record, from 0; NULL if none does.
+
+    The seed, the batch and the position decide alone, so samples are nested and the same however the stream is cut.
+    """
+    digits = F.substring(F.md5(F.concat_ws(":", F.lit(seed), "batch_seq", "position")), 1, 12)
+    share = F.conv(digits, 16, 10).cast("double") / float(1 << 48)
+    level = F.when(F.lit(False), 0)
+    for i, fraction in enumerate(fractions):
+        level = level.when(share < fraction, i)
+    return level
+
+
+def sample_statistics(stream: DataFrame, state: str, fractions: tuple[float, ...], seed: int,
+                      hash_bits: int = DEFAULT_HASH_BITS, **trigger) -> None:
+    """Commit naive Bayes statistics of nested samples of each new batch: every record counts once, on its level."""
+    spark = stream.sparkSession
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+            labelled = _labelled(records.withColumn("level", sample_level(fractions, seed))).persist(StorageLevel.MEMORY_AND_DISK)
+            parts = [naive_bayes_statistics(labelled.where(F.col("level") == i), hash_bits).withColumn("level", F.lit(i))
+                     for i in range(len(fractions))]
+            commit(reduce(DataFrame.unionByName, parts), f"{state}/nb_stats", epoch_id)
+            labelled.unpersist()
+
+    run_available(stream, process, f"{state}/checkpoint", **trigger)
+
+
+def model_from_statistics(spark: SparkSession, state: str, hash_bits: int = DEFAULT_HASH_BITS, level: int | None = None):
+    """Fold all committed statistics, or those up to a sample level, into ``(FrozenNaiveBayes, IdfModel)``."""
+    stats = read_committed(spark, f"{state}/nb_stats", STATS_SCHEMA + (", level int" if level is not None else ""))
+    if level is not None:
+        stats = stats.where(F.col("level") <= level)
     totals = stats.groupBy("kind", "label", "bucket").agg(F.sum("value").alias("value"))
     totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
     n_docs = int(totals.where(F.col("kind") == "class").agg(F.sum("value")).first()[0] or 0)
@@ -149,10 +180,10 @@ def model_from_statistics(spark: SparkSession, state: str, hash_bits: int = DEFA
     return model.freeze(), idf
 
 
-def save_trained_model(spark: SparkSession, state: str, model_root: str, featuriser: str = "tf",
-                       model: str = "NB", hash_bits: int = DEFAULT_HASH_BITS) -> str:
-    frozen, idf = model_from_statistics(spark, state, hash_bits)
-    return model_store.save_tables(model_root, featuriser, model, frozen.parameter_rows(), idf.doc_freq,
+def save_trained_model(spark: SparkSession, state: str, model_root: str, hash_bits: int = DEFAULT_HASH_BITS,
+                       level: int | None = None) -> str:
+    frozen, idf = model_from_statistics(spark, state, hash_bits, level)
+    return model_store.save_tables(model_root, "tf", "NB", frozen.parameter_rows(), idf.doc_freq,
                                    {"hash_bits": idf.hash_bits, "n_docs": idf.n_docs, "width": frozen.width})
 
 

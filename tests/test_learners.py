@@ -96,3 +96,11 @@ def test_network_gradient_matches_finite_differences():
         bumped.flat[j] += 1e-6
         numeric = (loss(bumped) - loss(base)) / 1e-6
         assert grad[j] == pytest.approx(numeric, rel=1e-3, abs=1e-6)
+
+
+@pytest.mark.parametrize("job", ["train_svm", "train_logistic", "train_passive_aggressive"])
+def test_linear_classifiers_separate_held_out_mail(spark, sf001, job):
+    from spamflow.plans import classifiers
+
+    found = getattr(classifiers, job)(spark, sf001)
+    assert found.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0] >= 0.9

@@ -88,9 +88,10 @@ def test_streamed_naive_bayes_equals_batch_training(spark, scratch):
 
 
 def test_unknown_names_are_rejected(spark, scratch):
-    stream = stream_folder(spark, scratch, STREAM_LINE_SCHEMA)
     with pytest.raises(ValueError):
-        mail.train_classifier(stream, f"{scratch}/s", model="glove")
+        mail.load_model(spark, scratch, "glove")
+    with pytest.raises(ValueError):
+        mail.load_model(spark, scratch, model="Forest")
 
 
 def test_post_lines_skip_replays_and_quarantine(spark, scratch):
@@ -125,12 +126,12 @@ def test_streamed_clusterer_resumes_and_assigns(spark, scratch):
     import numpy as np
 
     from spamflow.operators.features import IdfModel
-    from spamflow.streaming import clusters
+    from spamflow.streaming import clusters, learners
 
     src, state = f"{scratch}/src", f"{scratch}/state"
     doc_freq = spark.createDataFrame([], "bucket int, doc_freq long")
     basis = np.random.default_rng(0).standard_normal((1 << 14, 2))
-    reducer = clusters.Reducer(IdfModel(14, 10, doc_freq), basis)
+    reducer = learners.MailFeatures(IdfModel(14, 10, doc_freq), basis)
     write_arrivals(spark, src, LINES[:1])
     train = lambda: stream_folder(spark, src, STREAM_LINE_SCHEMA).where(F.col("source") == "train")
     clusters.train_clusterer(train(), state, reducer)
