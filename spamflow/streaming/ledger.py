@@ -52,6 +52,10 @@ def first_arrivals(lines: DataFrame, key_cols: list[str]) -> DataFrame:
 SNAPSHOT_EVERY = 100
 
 
+#: What orders the copies of a batch; the earliest one counts.
+ARRIVAL = ["received_at", "line_id"]
+
+
 def _epoch_keys(spark: SparkSession, ledger: str, key_cols: list[str], first: int, stop: int) -> DataFrame | None:
     paths = [f"{ledger}/{EPOCH}={e}" for e in range(first, stop) if path_exists(spark, f"{ledger}/{EPOCH}={e}")]
     if not paths:
@@ -60,10 +64,10 @@ def _epoch_keys(spark: SparkSession, ledger: str, key_cols: list[str], first: in
 
 
 def _snapshot(spark: SparkSession, ledger: str, key_cols: list[str], upto: int) -> DataFrame | None:
-    """Keys committed by epochs below ``upto`` (a multiple of SNAPSHOT_EVERY), written once and reused."""
+    """Rows of ``key_cols`` committed by epochs below ``upto`` (a multiple of SNAPSHOT_EVERY), written once and reused."""
     if upto <= 0:
         return None
-    path = f"{ledger}_snapshot/upto={upto}"
+    path = f"{ledger}_snapshot/{'-'.join(key_cols)}/upto={upto}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
         parts = [p for p in (_snapshot(spark, ledger, key_cols, upto - SNAPSHOT_EVERY),
                              _epoch_keys(spark, ledger, key_cols, upto - SNAPSHOT_EVERY, upto)) if p is not None]
@@ -95,6 +99,26 @@ def new_batches(spark: SparkSession, lines: DataFrame, ledger: str, key_cols: li
     return firsts.join(seen.distinct(), key_cols, "left_anti")
 
 
+def new_or_earlier_batches(spark: SparkSession, lines: DataFrame, ledger: str, key_cols: list[str], epoch_id: int) -> DataFrame:
+    """As :func:`new_batches`, but also batches of which an earlier copy arrives only now.
+
+    Both copies are then committed, and :func:`first_copies` reads the earlier one, so the result does not depend on how
+    a stream is cut into micro-batches.
+    """
+    firsts = first_arrivals(lines, key_cols)
+    seen = seen_keys(spark, ledger, [*key_cols, *ARRIVAL], epoch_id)
+    if seen is None:
+        return firsts
+    known = seen.groupBy(*key_cols).agg(F.min(F.struct(*ARRIVAL)).alias("_known"))
+    return firsts.join(known, key_cols, "left").where(F.col("_known").isNull() | (F.struct(*ARRIVAL) < F.col("_known"))).drop("_known")
+
+
+def first_copies(rows: DataFrame, ledger: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Those committed ``rows`` that stem from the earliest copy of their batch; both tables have ``epoch_id``."""
+    counted = ledger.groupBy(*key_cols).agg(F.min_by(EPOCH, F.struct(*ARRIVAL)).alias(EPOCH))
+    return rows.join(counted, [*key_cols, EPOCH], "left_semi")
+
+
 def run_available(stream: DataFrame, process, checkpoint: str, idle_timeout_s: float | None = None,
                   processing_time: str | None = None) -> None:
     """Run ``process(batch_df, epoch_id)`` over the stream.

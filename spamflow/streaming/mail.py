@@ -23,7 +23,8 @@ from spamflow.operators.features import (DEFAULT_HASH_BITS, IdfModel, apply_feat
 from spamflow.operators.naive_bayes import FrozenNaiveBayes, NaiveBayesModel
 from spamflow.operators.profile import length_profile, with_label_share
 from spamflow.sources import envelopes, model_store
-from spamflow.streaming.ledger import commit, new_batches, read_committed, run_available
+from spamflow.streaming.ledger import (commit, first_copies, new_batches, new_or_earlier_batches, read_committed,
+                                       run_available)
 
 BATCH_KEY = ["source", "batch_seq"]
 RECORD_KEY = ["source", "batch_seq", "position"]
@@ -34,14 +35,17 @@ STATS_SCHEMA = "kind string, label double, bucket int, value double"
 
 
 @contextmanager
-def decode_new_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_id: int, keep: tuple[str, ...] = ()):
+def decode_new_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_id: int, keep: tuple[str, ...] = (),
+                       corrected: bool = False):
     """Decode this micro-batch's new producer batches; commit ledger and quarantine.
 
     Gives ``(ledger_rows, records)`` for a ``with`` block, whose end releases the cached lines; ``ledger_rows`` has one row per new
     batch key with ``malformed``; ``records`` has ``RECORD_KEY`` plus subject,
-    body and label_text, and those columns of its line that ``keep`` names.
+    body and label_text, and those columns of its line that ``keep`` names.  With ``corrected``, a batch is decoded
+    again when an earlier copy of it arrives late, and results are to be read with ``_counted``.
     """
-    firsts = new_batches(spark, lines.select("line_id", "source", "batch_seq", "received_at", "value"),
+    choose = new_or_earlier_batches if corrected else new_batches
+    firsts = choose(spark, lines.select("line_id", "source", "batch_seq", "received_at", "value"),
                          f"{state}/ledger", BATCH_KEY, epoch_id)
     parsed = envelopes.parse_record_envelopes(firsts, ["line_id", "source", "batch_seq", "received_at"])
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -57,20 +61,26 @@ def decode_new_batches(spark: SparkSession, lines: DataFrame, state: str, epoch_
         parsed.unpersist()
 
 
+def _counted(spark: SparkSession, state: str, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Committed rows without those of copies that turned out not to be the first of their batch."""
+    ledger = read_committed(spark, f"{state}/ledger", "source string, batch_seq long, line_id long, received_at timestamp, malformed boolean")
+    return first_copies(rows, ledger, key or BATCH_KEY)
+
+
 # --------------------------------------------------------------------------- ingest
 def ingest_mail(stream: DataFrame, state: str, **trigger) -> None:
     """Land decoded records, once per producer batch, in ``records`` partitioned by source."""
     spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+        with decode_new_batches(spark, batch, state, epoch_id, corrected=True) as (_, records):
             commit(records, f"{state}/records", epoch_id, ["source"])
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 
 
 def ingested_records(spark: SparkSession, state: str) -> DataFrame:
-    records = read_committed(spark, f"{state}/records", RECORD_SCHEMA)
+    records = _counted(spark, state, read_committed(spark, f"{state}/records", RECORD_SCHEMA))
     return records.select("source", "batch_seq", "position", "subject", "body", "label_text")
 
 
@@ -206,7 +216,7 @@ def score_stream(stream: DataFrame, state: str, model_root: str, featuriser: str
     frozen.theta.persist(StorageLevel.MEMORY_AND_DISK)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+        with decode_new_batches(spark, batch, state, epoch_id, corrected=True) as (_, records):
             examples, entries = apply_featuriser(_labelled(records), idf, RECORD_KEY)
             scored = frozen.predict(examples, entries, RECORD_KEY).select(*RECORD_KEY, "label", "prediction")
             if write_predictions:
@@ -222,12 +232,14 @@ def score_stream(stream: DataFrame, state: str, model_root: str, featuriser: str
 def scored_predictions(spark: SparkSession, state: str) -> DataFrame:
     rows = read_committed(spark, f"{state}/predictions",
                           "position int, label double, prediction double, batch_seq long")
+    rows = _counted(spark, state, rows, ["batch_seq"])
     return rows.select("batch_seq", "position", "label", "prediction")
 
 
 def pooled_metrics(spark: SparkSession, state: str) -> DataFrame:
     """One row: confusion counts over all scored batches (four cells always) and metrics."""
     cells = read_committed(spark, f"{state}/confusion", "batch_seq long, tp long, fn long, fp long, tn long")
+    cells = _counted(spark, state, cells, ["batch_seq"])
     pooled = cells.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("tp", "fn", "fp", "tn")])
     return metrics.with_metrics(pooled).select("tp", "fn", "fp", "tn", "accuracy", "precision", "recall", "f1")
 
@@ -242,7 +254,7 @@ def profile_stream(stream: DataFrame, state: str, run_id: str | None = None, **t
     run_id = run_id or state.rstrip("/").rsplit("/", 1)[-1]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
+        with decode_new_batches(spark, batch, state, epoch_id, corrected=True) as (_, records):
             rows = records.withColumn("length", text.body_length("body"))
             profile = with_label_share(length_profile(rows, BATCH_KEY), BATCH_KEY)
             commit(profile.withColumn("run_id", F.lit(run_id)), f"{state}/profile", epoch_id)
@@ -254,6 +266,7 @@ def batch_profiles(spark: SparkSession, state: str) -> DataFrame:
     rows = read_committed(spark, f"{state}/profile",
                           "source string, batch_seq long, label_text string, n long, mean_length double, "
                           "var_length double, share double, run_id string")
+    rows = _counted(spark, state, rows)
     return rows.select("source", "batch_seq", "label_text", "n", "mean_length", "var_length", "share")
 
 

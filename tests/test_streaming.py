@@ -171,3 +171,19 @@ def test_ledger_snapshots_cover_earlier_epochs(spark, scratch, monkeypatch):
     assert keys == [0, 1, 2, 3, 4]
     keys = sorted(r.batch_seq for r in ledger.seen_keys(spark, path, ["source", "batch_seq"], 3).collect())
     assert keys == [0, 1, 2]
+
+
+def test_first_copy_counts_however_files_are_cut(spark, scratch):
+    """Made-up copies of one batch that differ; the earlier one comes in the later file, and a malformed one last."""
+    late, early = envelope(TRAIN_A), envelope(TRAIN_B)
+    rows = [(7, "train", 0, T0 + dt.timedelta(seconds=9), late), (8, "train", 1, T0 + dt.timedelta(seconds=9), late),
+            (2, "train", 0, T0, early), (1, "train", 1, T0, "{bad"), (9, "train", 0, T0 + dt.timedelta(seconds=20), late)]
+    write_arrivals(spark, f"{scratch}/src", rows)
+    for per_trigger in (1, 200):
+        stream = lambda: stream_folder(spark, f"{scratch}/src", STREAM_LINE_SCHEMA, max_files_per_trigger=per_trigger)
+        mail.ingest_mail(stream(), f"{scratch}/ingest-{per_trigger}")
+        found = mail.ingested_records(spark, f"{scratch}/ingest-{per_trigger}").orderBy("position").collect()
+        assert [(r.batch_seq, r.subject, r.body, r.label_text) for r in found] == [(0, *record) for record in TRAIN_B]
+        mail.profile_stream(stream(), f"{scratch}/profile-{per_trigger}")
+        profile = mail.batch_profiles(spark, f"{scratch}/profile-{per_trigger}").collect()
+        assert {r.batch_seq for r in profile} == {0} and sum(r.n for r in profile) == len(TRAIN_B)
