@@ -67,11 +67,12 @@ def likeness(a: Column, b: Column) -> Column:
 def with_guests(rows: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Cut rows into groups that follow each other by ``key``, and lend each the first row of the group after it.
 
-    ``key`` tells all rows apart.  Adds ``group`` and ``guest``, which is true for the lent copies.  The first
+    ``key`` is a struct that tells all rows apart; rows that agree in its first field stay in one group.  Adds ``group`` and ``guest``, which is true for the lent copies.  The first
     group follows the last one.
     """
     kind = rows.schema["key"].dataType
-    ranged = rows.select("key").repartitionByRange(min(MOST_GROUPS, parts_for(rows.count(), group_rows)), "key")
+    groups = min(MOST_GROUPS, parts_for(rows.count(), group_rows))
+    ranged = rows.select("key").repartitionByRange(groups, F.col(f"key.{kind.names[0]}"))
     firsts = ranged.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.to_json(F.min("key")).alias("first"))
     edges = [json.loads(r["first"]) for r in sorted(firsts.collect(), key=lambda r: r["part"])]
     # Searched in two steps, so that a row is compared with few of the edges.
