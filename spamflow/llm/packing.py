@@ -25,7 +25,7 @@ CAPACITY = 2048
 #: Ends every document.
 END_ID = 0
 #: Words whose ids a Python worker keeps at hand.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: ASCII punctuation but the apostrophe, which may begin a token of its own kind.
 PUNCTUATION = string.punctuation.replace("'", "")
 #: Pieces that one task packs.
