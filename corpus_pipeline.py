@@ -19,6 +19,10 @@ from spamflow.session import fresh_dir
 from spamflow.sources.tables import read_table
 
 
+#: The tokeniser's table stays in the workers beside the other stages, so it is kept small.
+CACHED_WORDS = 250_000
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """Let ``n_chars`` follow the changed text."""
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
@@ -47,7 +51,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenise the texts and give every piece its sequence and offset; ``ids`` holds its tokens."""
-    return packed_tokens(docs, word_tokenizer())
+    return packed_tokens(docs, word_tokenizer(), cached_words=CACHED_WORDS)
 
 
 STAGES = [

@@ -24,8 +24,8 @@ from spamflow.sources.tables import read_table
 CAPACITY = 2048
 #: Ends every document.
 END_ID = 0
-#: Words whose ids a Python worker keeps at hand.
-CACHED_WORDS = 250_000
+#: Words whose ids a Python worker keeps at hand, also while it is idle.  Fewer take less memory and more time.
+CACHED_WORDS = 400_000
 #: ASCII punctuation but the apostrophe, which may begin a token of its own kind.
 PUNCTUATION = string.punctuation.replace("'", "")
 #: Pieces that one task packs.
@@ -35,8 +35,9 @@ PIECES_PER_TASK = 50_000
 class _WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, most: int = CACHED_WORDS) -> None:
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.parts: dict[str, bytes] = {"": b""}
@@ -51,7 +52,7 @@ class _WordIds(dict):
         return core.lower() if core.isascii() else core, whole[len(core):]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of whole texts.  Beyond ``CACHED_WORDS`` new words are forgotten after their texts."""
+        """The ids of whole texts.  Beyond ``most`` words, new ones are forgotten after their texts."""
         lists = [(text or "").encode().split() for text in texts]
         new = {word: self._split(word) for word in set().union(*lists) if word not in self}
         parts = list({part for pair in new.values() for part in pair if part not in self.parts})
@@ -60,21 +61,21 @@ class _WordIds(dict):
         self.update((word, self.parts[core] + self.parts[tail]) for word, (core, tail) in new.items())
         encoded = [b"".join(map(self.__getitem__, words)) for words in lists]
         for known, fresh in ((self, new), (self.parts, parts)):
-            if len(known) > CACHED_WORDS:
+            if len(known) > self.most:
                 for word in fresh:
                     del known[word]
         return encoded
 
 
 @lru_cache(maxsize=1)
-def _word_ids(tokenizer: str) -> _WordIds:
+def _word_ids(tokenizer: str, most: int) -> _WordIds:
     """One table for all tasks of a Python worker, which has one core to itself."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return _WordIds(tokenizer)
+    return _WordIds(tokenizer, most)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = CAPACITY, only_checksums: bool = False) -> DataFrame:
+                 capacity: int = CAPACITY, only_checksums: bool = False, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenise whole texts, close each with ``END_ID`` and cut those longer than ``capacity``.
 
     ``tokenizer`` is the JSON text of a word-level tokenizer: one that drops white space and never joins what it
@@ -87,7 +88,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     names = schema.names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _word_ids(tokenizer)
+        ids_of = _word_ids(tokenizer, cached_words)
         end, width = np.array([END_ID], "<u4").tobytes(), 4 * capacity
         last = pa.int64() if only_checksums else pa.binary()
         for batch in batches:
@@ -204,12 +205,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return result.drop("_open", "_saved")
 
 
-def packed_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def packed_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
+                  cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenise and pack whole texts: the columns of ``token_pieces`` with ``sequence_id`` and ``offset``.
 
     Only numbers and lengths of pieces are packed; their ids stay where they were written until then.
     """
-    pieces = token_pieces(docs, tokenizer, id_col, text_col).withColumn("_number", F.monotonically_increasing_id())
+    pieces = token_pieces(docs, tokenizer, id_col, text_col, cached_words=cached_words).withColumn("_number", F.monotonically_increasing_id())
     pieces = write_shared(pieces, "pieces")
     places = write_shared(pack(pieces.select("_number", "length")).drop("length"), "places")
     return pieces.join(places, "_number").drop("_number")
