@@ -69,8 +69,9 @@ class NetworkClassifier:
     def __init__(self, cfg: mlp.MlpConfig, width: int) -> None:
         self.net = mlp.MlpState(width, cfg)
 
-    def learn(self, rows: pd.DataFrame) -> None:
+    def learn(self, rows: pd.DataFrame) -> dict:
         self.net.step(*_sparse(rows), rows["label"].to_numpy(float))
+        return {"n": len(rows)}
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         return (self.net.predict_proba(*_sparse(rows)) > 0.5).astype(int)

@@ -14,6 +14,7 @@ wins and a tie goes to class 0.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -155,6 +156,21 @@ class FrozenNaiveBayes:
                .drop("_s0", "_s1"))
         return out.withColumn("prediction", F.when(F.col("score1") > F.col("score0"), 1.0).otherwise(0.0))
 
+    def margins(self, rows: DataFrame, length_col: str = "length") -> DataFrame:
+        """Add ``margin``, score 1 minus score 0, to rows with the arrays ``indices, values`` and a length as last feature.
+
+        Terms are added in the order of their indices, so equal features give equal margins.  The ``width`` weights travel
+        as one literal.
+        """
+        weights = [0.0] * self.width
+        for row in self.theta.collect():
+            weights[row["index"]] = row["theta1"] - row["theta0"]
+        weight = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+        prior = self.log_prior1 - self.log_prior0
+        start = F.lit(0.0 if math.isnan(prior) else prior) + F.col(length_col) * F.lit(weights[-1])
+        terms = F.zip_with("indices", "values", lambda i, v: v * F.get(weight, i))
+        return rows.withColumn("margin", F.aggregate(terms, start, lambda total, term: total + term))
+
     def parameter_rows(self) -> DataFrame:
         rows = [self.theta.select(F.lit(float(c)).alias("label"), "index",
                                   F.lit(p).alias("log_prior"), F.col(f"theta{c}").alias("log_theta"))

@@ -185,3 +185,31 @@ SELECT msg_id,
                    lambda t: NOT list_contains([{words}], t)) AS tokens
 FROM mail_corpus
 """
+
+
+def spam_word_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each word of the training messages speaks for spam (above 0) or for ham.
+
+    A message counts once for each of its distinct words.
+    """
+    train = _corpus(spark, root, "split", "subject", "body", "label_text").where(F.col("split") == "train")
+    train = train.withColumn("label", text.label_value("label_text")).where(F.col("label").isNotNull())
+    classes = [F.count_if(F.col("label") == c).alias(name) for c, name in enumerate(("n_ham", "n_spam"))]
+    total = train.agg(*classes).first()
+    words = train.select("label", F.explode(F.array_distinct(text.filtered_tokens())).alias("word")).groupBy("word").agg(*classes)
+    share = {name: F.log((F.col(name) + 1.0) / (total[name] + 2.0)) for name in ("n_ham", "n_spam")}
+    return words.withColumn("evidence", share["n_spam"] - share["n_ham"])
+
+
+def spam_word_evidence_sql() -> str:
+    """The evidence of each word in plain SQL."""
+    return f"""
+WITH t AS ({remove_stopwords_sql()}),
+     m AS (SELECT t.tokens, c.label_text FROM t JOIN mail_corpus c ON t.msg_id = c.msg_id
+           WHERE c.split = 'train' AND c.label_text IN ('ham', 'spam')),
+     n AS (SELECT count_if(label_text = 'ham') AS ham, count_if(label_text = 'spam') AS spam FROM m),
+     w AS (SELECT unnest(list_distinct(tokens)) AS word, label_text FROM m),
+     k AS (SELECT word, count_if(label_text = 'ham')::BIGINT AS n_ham, count_if(label_text = 'spam')::BIGINT AS n_spam
+           FROM w GROUP BY word)
+SELECT word, n_ham, n_spam, ln((n_spam + 1) / (n.spam + 2)) - ln((n_ham + 1) / (n.ham + 2)) AS evidence FROM k, n
+"""

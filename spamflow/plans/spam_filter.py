@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spamflow.functions import metrics
 from spamflow.operators.features import DEFAULT_HASH_BITS, ExampleTable, build_examples, labelled_messages
 from spamflow.operators.naive_bayes import NaiveBayesModel
+from spamflow.operators.thresholds import threshold_tradeoff
 from spamflow.sources.tables import MAIL_CORPUS, read_table
 
 TRAIN_BATCH_SIZE = 70
@@ -78,6 +79,19 @@ def spam_filter_report(spark: SparkSession, root: str) -> DataFrame:
     return _report(scored, n_train)
 
 
+#: Ham that may be lost of every 1000.
+HAM_LIMITS = (0, 1, 10, 100)
+
+
+def spam_filter_tradeoff(spark: SparkSession, root: str) -> DataFrame:
+    """How much spam the default filter can stop for a given loss of ham, and the area under that curve."""
+    table = mail_examples(spark, root)
+    train_ex, train_entries = _split(table, "train")
+    model = NaiveBayesModel.fit(train_ex, train_entries, table.width).freeze()
+    test = read_table(spark, root, MAIL_CORPUS).where(F.col("split") == "test").select("subject", "body", "label_text")
+    return threshold_tradeoff(model.margins(table.idf.weigh_rows(labelled_messages(test))), HAM_LIMITS)
+
+
 def batch_size_comparison(spark: SparkSession, root: str, sizes=(50, 60, 70)) -> DataFrame:
     """Held-out metrics of the filter trained with several batch sizes (they must agree)."""
     table = mail_examples(spark, root, with_ordinal=True)

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamflow.functions import metrics
-from spamflow.operators import incremental
+from spamflow.functions import metrics, text
+from spamflow.operators import embeddings, incremental
 from spamflow.operators.clusterers import CLUSTERERS
 from spamflow.operators.features import build_examples, labelled_messages
 from spamflow.plans.reduce import TextBasis
-from spamflow.session import fresh_dir
+from spamflow.session import fresh_dir, path_exists
 from spamflow.sources.envelopes import decode_mail_envelopes
 from spamflow.sources.tables import (MAIL_STREAM, POST_LINES, RUN_PREDICTION_SCHEMA, RUN_PREDICTIONS,
                                      STREAM_LINE_SCHEMA, read_table, stream_table)
@@ -137,12 +137,16 @@ def stream_running_confusion(spark: SparkSession, root: str, state: str | None =
 
 
 # --------------------------------------------------------------------------- clustering streams
-def _reduced_features(spark: SparkSession, root: str) -> learners.MailFeatures:
-    """Frozen idf and ten-dimensional SVD basis fitted once on the labelled records of the train source's batches."""
+def _train_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records of the train source's batches so far, replays left out."""
     lines = read_table(spark, root, MAIL_STREAM).where(F.col("source") == "train")
     firsts = first_arrivals(lines.select("line_id", "received_at", *mail.BATCH_KEY, "value"), mail.BATCH_KEY)
-    records, _ = decode_mail_envelopes(firsts, mail.BATCH_KEY)
-    messages = records.withColumn("msg_id", F.struct(*mail.RECORD_KEY)).withColumn("split", F.lit("train"))
+    return decode_mail_envelopes(firsts, mail.BATCH_KEY)[0]
+
+
+def _reduced_features(spark: SparkSession, root: str) -> learners.MailFeatures:
+    """Frozen idf and ten-dimensional SVD basis fitted once on the labelled records of the train source's batches."""
+    messages = _train_records(spark, root).withColumn("msg_id", F.struct(*mail.RECORD_KEY)).withColumn("split", F.lit("train"))
     basis = TextBasis(build_examples(labelled_messages(messages)))
     return learners.MailFeatures(basis.idf, basis.basis)
 
@@ -209,6 +213,34 @@ def stream_compare_clusterers(spark: SparkSession, root: str, state: str | None
         F.greatest("accuracy", swapped).alias("best"))
 
 
+def _word_vectors(spark: SparkSession, root: str, folder: str) -> embeddings.WordVectors:
+    """Word vectors learned once from all train-source records; a resumed job finds those it began with in ``folder``."""
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        tokens = _train_records(spark, root).select(text.whitespace_tokens(text.message_text()).alias("tokens"))
+        try:
+            vectors = embeddings.word_vectors(embeddings.fit_word2vec(tokens))
+        except embeddings.NoVocabulary:
+            vectors = spark.createDataFrame([], embeddings.VECTOR_SCHEMA)
+        vectors.write.mode("overwrite").parquet(folder)
+    return embeddings.WordVectors(spark.read.parquet(folder))
+
+
+def stream_word2vec_classifier(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The network on averaged word vectors: trained on the train source, saved, loaded and tested on the test source."""
+    state = state or fresh_dir(spark, "word2vec-classifier")
+    store, features = f"{state}/models", learners.MailVectors(_word_vectors(spark, root, f"{state}/word-vectors"))
+    learners.train_models(_mail(spark, root, "train"), f"{state}/learners", ["MLP"], features)
+    learners.save_models(spark, f"{state}/learners", ["MLP"], features, store)
+    learners.test_models(_mail(spark, root, "test"), f"{state}/test", store, ["MLP"], features.featuriser)
+
+    trained = learners.training_log(spark, f"{state}/learners", "MLP", "n long").agg(F.sum("n")).first()[0]
+    cells = learners.predictions(spark, f"{state}/test").agg(
+        F.count("*").alias("n"), *metrics.confusion_cells("label", "prediction"))
+    return metrics.with_metrics(cells).select(
+        F.lit(features.words.n_words).cast("long").alias("n_words"), F.lit(trained or 0).cast("long").alias("n_train"),
+        F.col("n").alias("n_test"), "tp", "fn", "fp", "tn", "accuracy", "f1")
+
+
 SAMPLE_FRACTIONS, SAMPLE_SEED = (0.3, 0.5, 1.0), 10
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from spamflow.functions import text
 from spamflow.operators import incremental, reduce, sgd
 from spamflow.operators.clusterers import CLUSTERERS
+from spamflow.operators.embeddings import WordVectors
 from spamflow.operators.features import IdfModel, with_text_columns
 from spamflow.session import ensure_workers_can_import
 from spamflow.sources import model_store
@@ -40,6 +41,7 @@ class MailFeatures:
 
     idf: IdfModel
     basis: np.ndarray | None = None
+    featuriser = "tf"
 
     @property
     def width(self) -> int:
@@ -58,12 +60,47 @@ class MailFeatures:
             incremental.part_rows({"basis": self.basis}), incremental.PART_COLUMNS)}
         return {"featuriser": self.idf.doc_freq, **basis}
 
+    def meta(self) -> dict:
+        return {"hash_bits": self.idf.hash_bits, "n_docs": self.idf.n_docs}
+
     @staticmethod
     def load(tables: dict[str, DataFrame], meta: dict) -> MailFeatures:
         basis = incremental.parts_from(tables["basis"].toPandas())["basis"] if "basis" in tables else None
         return MailFeatures(IdfModel(int(meta["hash_bits"]), int(meta["n_docs"]), tables["featuriser"]), basis)
 
 
+@dataclass
+class MailVectors:
+    """Frozen features: the average of fixed word vectors over a record's whitespace tokens."""
+
+    words: WordVectors
+    featuriser = "word2vec"
+
+    @property
+    def width(self) -> int:
+        return self.words.dims
+
+    def rows(self, records: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep``, ``label`` (0, 1 or NULL), ``indices`` and ``values`` of decoded records."""
+        docs = records.withColumns({"label": text.label_value("label_text").cast("int"),
+                                    "tokens": text.whitespace_tokens(text.message_text())})
+        every = F.array(*map(F.lit, range(self.width))).alias("indices")
+        return self.words.embed(docs, [*keep, "label"]).select(*keep, "label", every, F.col("embedding").alias("values"))
+
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        return {"vectors": self.words.table}
+
+    def meta(self) -> dict:
+        return {"dims": self.words.dims}
+
+    @staticmethod
+    def load(tables: dict[str, DataFrame], meta: dict) -> MailVectors:
+        return MailVectors(WordVectors(tables["vectors"], int(meta["dims"])))
+
+
+FEATURES = {kind.featuriser: kind for kind in (MailFeatures, MailVectors)}
+
+
 def new_model(name: str, width: int):
     """An untrained model by its name; the names are those of the model store but for naive Bayes."""
     return CLUSTERERS[name]() if name in CLUSTERERS else incremental.classifier(name, width)
@@ -83,7 +120,7 @@ def model_parts(rows: DataFrame | None) -> dict[str, dict[str, np.ndarray]]:
     return {name: incremental.parts_from(own) for name, own in rows.select("model", "part", "shape", "block", "values").toPandas().groupby("model")}
 
 
-def train_models(stream: DataFrame, state: str, names: list[str], features: MailFeatures, labelled: bool = True,
+def train_models(stream: DataFrame, state: str, names: list[str], features: MailFeatures | MailVectors, labelled: bool = True,
                  make=new_model, start: dict | None = None, **trigger) -> None:
     """Update every named model once per new batch, with its records in a seeded order.
 
@@ -117,15 +154,16 @@ def training_log(spark: SparkSession, state: str, model: str, entry: str) -> Dat
     return rows.select("batch_seq", F.from_json("log", entry).alias("_log")).select("batch_seq", "_log.*")
 
 
-def save_models(spark: SparkSession, state: str, names: list[str], features: MailFeatures, model_root: str) -> None:
+def save_models(spark: SparkSession, state: str, names: list[str], features: MailFeatures | MailVectors,
+                model_root: str) -> None:
     """Save each trained model with its features under its own name; a model that saw no batch is saved untrained."""
     trained = latest_models(spark, state)
     for name in names:
         params = None if trained is None else trained.where(F.col("model") == name).select("part", "shape", "block", "values")
         if params is None:
             params = spark.createDataFrame(incremental.part_rows(new_model(name, features.width).parts()), incremental.PART_COLUMNS)
-        model_store.save_bundle(model_root, "tf", name, {"params": params, **features.tables(spark)},
-                                {"hash_bits": features.idf.hash_bits, "n_docs": features.idf.n_docs})
+        model_store.save_bundle(model_root, features.featuriser, name, {"params": params, **features.tables(spark)},
+                                features.meta())
 
 
 @dataclass
@@ -134,12 +172,12 @@ class SavedModel:
 
     name: str
     parts: dict[str, np.ndarray]
-    features: MailFeatures
+    features: MailFeatures | MailVectors
 
     @staticmethod
-    def load(spark: SparkSession, model_root: str, name: str) -> SavedModel:
-        tables, meta = model_store.load_bundle(spark, model_root, "tf", name)
-        return SavedModel(name, incremental.parts_from(tables["params"].toPandas()), MailFeatures.load(tables, meta))
+    def load(spark: SparkSession, model_root: str, name: str, featuriser: str = "tf") -> SavedModel:
+        tables, meta = model_store.load_bundle(spark, model_root, featuriser, name)
+        return SavedModel(name, incremental.parts_from(tables["params"].toPandas()), FEATURES[featuriser].load(tables, meta))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """``PREDICTION_SCHEMA`` rows; ``prediction`` is the class or the cluster."""
@@ -157,10 +195,10 @@ class SavedModel:
         return self.features.rows(records, RECORD_KEY).mapInPandas(run, T._parse_datatype_string(PREDICTION_SCHEMA))
 
 
-def test_models(stream: DataFrame, state: str, model_root: str, names: list[str], **trigger) -> None:
+def test_models(stream: DataFrame, state: str, model_root: str, names: list[str], featuriser: str = "tf", **trigger) -> None:
     """Let saved models, never refitted, label every record of new batches that is exactly ham or spam."""
     spark = stream.sparkSession
-    models = [SavedModel.load(spark, model_root, name) for name in names]
+    models = [SavedModel.load(spark, model_root, name, featuriser) for name in names]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         with decode_new_batches(spark, batch, state, epoch_id) as (_, records):
