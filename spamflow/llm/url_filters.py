@@ -51,6 +51,11 @@ def canonical_address(url: Column) -> Column:
     return F.concat(F.lit("https://"), host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
+def plain_address(url: Column) -> Column:
+    """A URL without what never tells pages apart: scheme, case of the host and fragment."""
+    return F.concat(F.lit("https://"), host_of(url), path_of(url), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1))
+
+
 def _without_dots(path: Column) -> Column:
     """A path whose ``.`` and ``..`` parts are carried out."""
     return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, part: F.when(
@@ -71,12 +76,14 @@ def resolved(page: Column, target: Column) -> Column:
         F.lit("https://"), host_of(whole), _without_dots(path_of(whole)), F.regexp_extract(whole, r"(?s)[?#].*$", 0)))
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """Alias edges (a, b) of pages: usual redirects, ``rel=canonical`` links and refresh redirects in the HTML.
+def page_links(pages: DataFrame, usual_variants: bool = False) -> DataFrame:
+    """Alias edges (a, b) of pages: ``rel=canonical`` links and refresh redirects in the HTML.
 
-    Relative targets are resolved against the page's address.  Pages with a null URL or one without ``://`` have
-    no edges.
+    Relative targets are resolved against the page's address.  With ``usual_variants``, URLs that sites usually redirect
+    to one address (see :func:`canonical_address`) are aliases too, although no link says so.  Pages with a null URL or
+    one without ``://`` have no edges.
     """
+    address = canonical_address if usual_variants else plain_address
     url, html = F.col("url"), F.col("html")
     canonical = F.when(F.lower(html).contains("canonical"), F.coalesce(
         F.nullif(F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']?([^"'\s>]+)""", 1), F.lit("")),
@@ -87,8 +94,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     usable = pages.where(url.contains("://"))
     found = usable.select("url", target.alias("target")).select("url", resolved(url, F.col("target")).alias("target"))
     linked = found.where(F.col("target").isNotNull())
-    return usable.select(url.alias("a"), canonical_address(url).alias("b")).union(
-        linked.select(canonical_address(url), canonical_address(F.col("target"))))
+    return usable.select(url.alias("a"), address(url).alias("b")).union(
+        linked.select(address(url), address(F.col("target"))))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 
+import pytest
+
 from spamflow.llm import topk, url_filters, warc
 
 PAGES = "page_id long, url string, html string, digest string"
@@ -27,17 +29,18 @@ def test_top_k_matches_all_scores(spark):
     assert topk.top_k(frame.limit(0), frame).count() == 0
 
 
-def test_urls_get_the_longest_rule_or_their_aliases_verdict(spark):
+@pytest.mark.parametrize("usual_variants", [False, True])
+def test_urls_get_the_longest_rule_or_their_aliases_verdict(spark, usual_variants):
     link = '<link rel="canonical" href="http://bad.net/x">'
     rows = [(1, "http://A.Example.NET/en/1", ""), (2, "https://a.example.net/fr/1", ""), (3, "http://x.com/1", link),
             (4, "http://www.x.com/1/?utm_source=a#top", None), (5, "http://notexample.com/de/", ""), (6, None, link), (7, "nonsense", ""),
             (8, "http://org/fr/9?x", ""), (9, "http://bad.net", ""), (10, "http://x.com/2", link), (11, "http://example.com/de/x", "")]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, rule string")
     found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filters.judge_urls(
-        pages, url_filters.page_links(pages).union(spark.createDataFrame([("http://bad.net/x", "https://bad.net/x")], "a string, b string"))).collect()}
+        pages, url_filters.page_links(pages, usual_variants).union(spark.createDataFrame([("http://bad.net/x", "https://bad.net/x")], "a string, b string"))).collect()}
     assert found == {
         1: ("a.example.net", "/en/1", "example.net/en/", "allow"), 2: ("a.example.net", "/fr/1", "net/", "block"),
-        3: ("x.com", "/1", None, "block"), 4: ("www.x.com", "/1/", None, "block"), 5: ("notexample.com", "/de/", None, "allow"),
+        3: ("x.com", "/1", None, "block"), 4: ("www.x.com", "/1/", None, "block" if usual_variants else "allow"), 5: ("notexample.com", "/de/", None, "allow"),
         6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("org", "/fr/9", "org/fr/", "allow"), 9: ("bad.net", "", None, "allow"),
         10: ("x.com", "/2", None, "block"), 11: ("example.com", "/de/x", "example.com/de/", "block")}
 
@@ -46,8 +49,10 @@ def test_links_of_any_form_are_followed(spark):
     targets = {"//bad.net/x": "bad.net/x", "page.html": "x.com/a/page", "../c/./d": "x.com/c/d", "/e": "x.com/e", "?p=1": "x.com/a/b?p=1",
                "HTTP://Bad.net/y": "bad.net/y", "z?u=http://q.com/": "x.com/a/z?u=http://q.com/", "mailto:me": None}
     pages = spark.createDataFrame([("http://x.com/a/b", f'<LINK REL="CANONICAL" HREF="{t}">') for t in targets], "url string, html string")
-    found = {r["b"] for r in url_filters.page_links(pages.coalesce(1)).collect()}
+    found = {r["b"] for r in url_filters.page_links(pages.coalesce(1), usual_variants=True).collect()}
     assert found == {f"https://{t}" for t in targets.values() if t} | {"https://x.com/a/b"}
+    plain = {r["b"] for r in url_filters.page_links(pages.coalesce(1)).collect()}
+    assert plain == (found - {"https://x.com/a/page"}) | {"https://x.com/a/page.html"}
 
 
 def test_archives_return_every_page(spark):
