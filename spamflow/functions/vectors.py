@@ -1,14 +1,16 @@
-"""Sparse vectors as rows.
+"""Sparse vectors without a vector type.
 
-Feature vectors are kept as long tables of ``(id, index, value)`` rows: the
-learners aggregate them with plain ``groupBy`` sums and score them with a join
-against a parameter table whose size is bounded by the vector width.
+A vector is either spread over ``(id, index, value)`` rows, which ``groupBy`` sums and joins aggregate, or kept in one row
+as the arrays ``indices`` and ``values``, which need no shuffle.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +28,18 @@ def vector_entries(df: DataFrame, vector_col: str, keep: list[str]) -> DataFrame
             .where(F.col("value") != 0.0))
 
 
+def number_list(numbers: Iterable[float]) -> Column:
+    """Numbers of a fixed count, such as one for each bucket, as a single array literal."""
+    return F.from_json(F.lit(json.dumps([float(n) for n in numbers])), "array<double>")
+
+
+def dot_product(weights: Iterable[float], start: Column | float = 0.0) -> Column:
+    """``start`` plus the product of ``weights`` and a row's ``indices, values``, added in the order of the arrays."""
+    weight = number_list(weights)
+    terms = F.zip_with("indices", "values", lambda i, v: v * F.get(weight, i))
+    return F.aggregate(terms, F.lit(start), lambda total, term: total + term)
+
+
 def hashed_counts(df: DataFrame, id_cols: list[str], tokens_col: str, num_features: int) -> DataFrame:
     """Term counts of each row's tokens in ``num_features`` buckets.
 

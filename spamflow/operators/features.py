@@ -8,7 +8,6 @@ different batches are comparable.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spamflow.functions import text
-from spamflow.functions.vectors import hashed_counts
+from spamflow.functions.vectors import hashed_counts, number_list
 
 DEFAULT_HASH_BITS = 14
 # Parameter tables up to this many rows are broadcast to every task.
@@ -54,6 +53,12 @@ class IdfModel:
     def num_features(self) -> int:
         return 1 << self.hash_bits
 
+    @staticmethod
+    def fit(messages: DataFrame, hash_bits: int = DEFAULT_HASH_BITS) -> IdfModel:
+        """Fit on all ``messages`` with ``tokens``; only counts of buckets are shuffled."""
+        doc_freq = term_counts(messages, [], hash_bits).groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+        return IdfModel(hash_bits, messages.count(), doc_freq)
+
     def idf_table(self) -> DataFrame:
         """``(bucket, idf)`` for every bucket seen in the fit set."""
         return self.doc_freq.select(
@@ -81,7 +86,7 @@ class IdfModel:
         weights = [math.log(self.n_docs + 1.0)] * self.num_features
         for row in self.doc_freq.collect():
             weights[row["bucket"]] = math.log((self.n_docs + 1.0) / (row["doc_freq"] + 1.0))
-        weight = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+        weight = number_list(weights)
         hashed = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=self.num_features).transform(messages)
         return hashed.withColumn("_tf", F.unwrap_udt("_tf")).withColumn("indices", F.col("_tf.indices")).withColumn(
             "values", F.zip_with("_tf.values", "indices", lambda n, i: n * F.get(weight, i))).drop("_tf")

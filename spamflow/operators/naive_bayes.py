@@ -14,13 +14,13 @@ wins and a tie goes to class 0.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spamflow.functions.vectors import dot_product
 from spamflow.operators.features import maybe_broadcast
 
 CLASSES = (0, 1)
@@ -165,11 +165,9 @@ class FrozenNaiveBayes:
         weights = [0.0] * self.width
         for row in self.theta.collect():
             weights[row["index"]] = row["theta1"] - row["theta0"]
-        weight = F.from_json(F.lit(json.dumps(weights)), "array<double>")
         prior = self.log_prior1 - self.log_prior0
         start = F.lit(0.0 if math.isnan(prior) else prior) + F.col(length_col) * F.lit(weights[-1])
-        terms = F.zip_with("indices", "values", lambda i, v: v * F.get(weight, i))
-        return rows.withColumn("margin", F.aggregate(terms, start, lambda total, term: total + term))
+        return rows.withColumn("margin", dot_product(weights, start))
 
     def parameter_rows(self) -> DataFrame:
         rows = [self.theta.select(F.lit(float(c)).alias("label"), "index",

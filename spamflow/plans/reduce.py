@@ -6,10 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamflow.operators import reduce, sgd
-from spamflow.operators.features import DEFAULT_HASH_BITS, ExampleTable
+from spamflow.operators import reduce
+from spamflow.operators.features import IdfModel
 from spamflow.plans.clusters import DIM
-from spamflow.plans.spam_filter import mail_examples
+from spamflow.plans.spam_filter import labelled_mail
 from spamflow.sources.tables import CLUSTER_POINTS, read_table
 
 SVD_RANK = 10
@@ -23,27 +23,26 @@ def pca_projection(spark: SparkSession, root: str, components: int = 3) -> DataF
 
 
 class TextBasis:
-    """Examples as sparse TF-IDF rows (length dropped) and the SVD basis of their train split."""
+    """Labelled messages as sparse TF-IDF rows and the SVD basis of their train split."""
 
-    def __init__(self, table: ExampleTable, rank: int = SVD_RANK):
-        text_width = 1 << DEFAULT_HASH_BITS
-        entries = table.entries.where(F.col("index") < text_width)
-        self.rows = sgd.example_rows(table.examples, entries).persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, messages: DataFrame, rank: int = SVD_RANK):
+        self.idf = IdfModel.fit(messages.where(F.col("split") == "train"))
+        rows = self.idf.weigh_rows(messages).select("msg_id", "split", "indices", "values")
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.rows.where(F.col("split") == "train")
-        self.width = text_width
-        self.idf = table.idf
-        self.basis, self.singular_values = reduce.truncated_svd(self.train, text_width, rank)
+        self.width = self.idf.num_features
+        self.basis, self.singular_values = reduce.truncated_svd(self.train, self.width, rank)
 
 
 def svd_projection(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled message projected on the ten leading uncentred singular directions of the train features."""
-    tb = TextBasis(mail_examples(spark, root))
+    tb = TextBasis(labelled_mail(spark, root))
     return reduce.project_rows(tb.rows, tb.basis, ["msg_id"])
 
 
 def explained_variance(spark: SparkSession, root: str) -> DataFrame:
     """Share of the train features' total population variance kept by the ten-dimensional projection."""
-    tb = TextBasis(mail_examples(spark, root))
+    tb = TextBasis(labelled_mail(spark, root))
     n = tb.train.count()
     coords = reduce.project_rows(tb.train, tb.basis, ["msg_id"])
     k = tb.basis.shape[1]

@@ -22,10 +22,14 @@ from spamflow.sources.tables import MAIL_CORPUS, read_table
 TRAIN_BATCH_SIZE = 70
 
 
+def labelled_mail(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that are exactly ham or spam, with ``label``, ``tokens`` and ``length``."""
+    return labelled_messages(read_table(spark, root, MAIL_CORPUS).select("msg_id", "split", "subject", "body", "label_text"))
+
+
 def mail_examples(spark: SparkSession, root: str, hash_bits: int = DEFAULT_HASH_BITS,
                   with_ordinal: bool = False, cache_entries: bool = True) -> ExampleTable:
-    corpus = read_table(spark, root, MAIL_CORPUS).select("msg_id", "split", "subject", "body", "label_text")
-    return build_examples(labelled_messages(corpus), hash_bits, with_ordinal=with_ordinal,
+    return build_examples(labelled_mail(spark, root), hash_bits, with_ordinal=with_ordinal,
                           cache_entries=cache_entries)
 
 
@@ -88,8 +92,8 @@ def spam_filter_tradeoff(spark: SparkSession, root: str) -> DataFrame:
     table = mail_examples(spark, root)
     train_ex, train_entries = _split(table, "train")
     model = NaiveBayesModel.fit(train_ex, train_entries, table.width).freeze()
-    test = read_table(spark, root, MAIL_CORPUS).where(F.col("split") == "test").select("subject", "body", "label_text")
-    return threshold_tradeoff(model.margins(table.idf.weigh_rows(labelled_messages(test))), HAM_LIMITS)
+    test = labelled_mail(spark, root).where(F.col("split") == "test")
+    return threshold_tradeoff(model.margins(table.idf.weigh_rows(test)), HAM_LIMITS)
 
 
 def batch_size_comparison(spark: SparkSession, root: str, sizes=(50, 60, 70)) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spamflow.functions import metrics, text
 from spamflow.operators import embeddings, incremental
 from spamflow.operators.clusterers import CLUSTERERS
-from spamflow.operators.features import build_examples, labelled_messages
+from spamflow.operators.features import labelled_messages
 from spamflow.plans.reduce import TextBasis
 from spamflow.session import fresh_dir, path_exists
 from spamflow.sources.envelopes import decode_mail_envelopes
@@ -147,7 +147,7 @@ def _train_records(spark: SparkSession, root: str) -> DataFrame:
 def _reduced_features(spark: SparkSession, root: str) -> learners.MailFeatures:
     """Frozen idf and ten-dimensional SVD basis fitted once on the labelled records of the train source's batches."""
     messages = _train_records(spark, root).withColumn("msg_id", F.struct(*mail.RECORD_KEY)).withColumn("split", F.lit("train"))
-    basis = TextBasis(build_examples(labelled_messages(messages)))
+    basis = TextBasis(labelled_messages(messages))
     return learners.MailFeatures(basis.idf, basis.basis)
 
 

@@ -36,7 +36,7 @@ def sequential(cfg, rows, seed):
 
 def accuracy(model, df):
     test = df.where(F.col("split") == "test")
-    pred = model.predict(test.select("msg_id", "label"), sgd.rows_to_entries(test, ["msg_id", "label"])).collect()
+    pred = model.predict(test).collect()
     return sum(p.label == p.prediction for p in pred) / len(pred)
 
 
@@ -98,6 +98,14 @@ def test_network_gradient_matches_finite_differences():
         assert grad[j] == pytest.approx(numeric, rel=1e-3, abs=1e-6)
 
 
+def test_scoring_shuffles_nothing(spark):
+    rows = separable_rows(spark, 4)
+    scored = sgd.LinearModel(np.arange(WIDTH, dtype=float), 0.5, 0.0).predict(rows)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    for row in scored.collect():
+        assert row.score == pytest.approx(np.dot(row["indices"], row["values"]) + 0.5)
+
+
 @pytest.mark.parametrize("job", ["train_svm", "train_logistic", "train_passive_aggressive"])
 def test_linear_classifiers_separate_held_out_mail(spark, sf001, job):
     from spamflow.plans import classifiers
