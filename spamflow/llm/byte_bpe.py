@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: White space in Unicode, for character classes.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Characters of text whose distinct words are encoded together.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
+#: Words of a block whose merges are looked up together.
+LOOKED_UP = 20_000
 #: Longer words are merged with a heap, whose time does not grow with the square of the length.
-LONG_WORD = 64
-#: Merges are found by the remainder of their code, so that a look-up compares only a few.
-SLOTS = 131_071
+LONG_WORD = 1024
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,43 +41,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def merge_table(ranks: dict[bytes, int]) -> dict[int, int]:
-    """The rank of every mergeable pair of tokens, by the pair's code ``left << 16 | right``."""
-    pairs = {}
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                pairs[left << 16 | right] = rank
-    return pairs
+def merge_rules(ranks: dict[bytes, int]) -> dict[int, tuple[int, int]]:
+    """The two tokens that each longer token is merged from.
+
+    Lower ranks leave exactly two tokens of its bytes, so that merges in the order of their ranks reach it.  A token
+    for which they do not has no rule.
+    """
+    halves = ((rank, merge_long(token, ranks, rank)) for token, rank in ranks.items() if len(token) > 1)
+    return {rank: (parts[0], parts[1]) for rank, parts in halves if len(parts) == 2}
 
 
-def encode_word(parts: Column, pairs: dict[int, int]) -> Column:
-    """Merge an array of byte tokens, always the leftmost pair of the lowest rank, until none is left."""
-    slots: list[list[list[int]]] = [[[], []] for _ in range(SLOTS)]
-    for code, rank in pairs.items():
-        slots[code % SLOTS][0].append(code)
-        slots[code % SLOTS][1].append(rank)
-    codes, found = (F.from_json(F.lit(json.dumps([slot[i] for slot in slots])), "array<array<long>>") for i in (0, 1))
+def letter(token: int) -> str:
+    """The character that stands for a token while a word is merged; surrogates are left out."""
+    return chr(token + 1 if token < 0xD7FF else token + 0x801)
 
-    def find(code: Column, i: Column) -> Column:
-        place = F.array_position(F.get(codes, code % SLOTS), code).cast("int") - 1
-        return F.get(F.get(found, code % SLOTS), place) * 65_536 + i
 
-    def step(tokens: Column, _: Column) -> Column:
-        next_ = F.slice(tokens, 2, F.size(tokens))
-        neighbours = F.zip_with(tokens, next_, lambda left, right: left * 65_536 + right)
-        best = F.array_min(F.transform(F.array_compact(neighbours), find))
-        merged = F.transform(F.array_compact(F.array(best)), lambda b: F.concat(
-            F.slice(tokens, 1, (b % 65_536).cast("int")), F.array(F.shiftright(b, 16)),
-            F.slice(tokens, (b % 65_536).cast("int") + 3, F.size(tokens))))
-        return F.coalesce(F.get(merged, F.lit(0)), tokens)
+def encode_word(word: Column, merges: Column, rules: dict[int, tuple[int, int]]) -> Column:
+    """Fold ranked merges over a word of one :func:`letter` for each byte; ``merges`` are tokens by ascending rank.
 
-    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(F.sequence(F.lit(2), F.size(parts)), parts, step))
+    Each merge joins its pair wherever it stands, from left to right.
+    """
+    pairs = [""] * (max(rules, default=0) + 1)
+    for rank, (left, right) in rules.items():
+        pairs[rank] = letter(left) + letter(right)
+    old, new = (F.from_json(F.lit(json.dumps(texts)), "array<string>") for texts in (pairs, [*map(letter, range(len(pairs)))]))
+    return F.aggregate(merges, word, lambda text, merge: F.replace(text, F.get(old, merge), F.get(new, merge)))
 
 
-def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one word by the same rule, with the open pairs in a heap."""
+def merge_long(word: bytes, ranks: dict[bytes, int], below: float = math.inf) -> list[int]:
+    """The ids of one word by merges of ranks ``below`` a limit, always the leftmost of the lowest, kept in a heap."""
     ends = list(range(1, len(word) + 1))  # where the token that starts at a byte ends; 0 once merged away
     before = list(range(-1, len(word) - 1))
 
@@ -83,7 +77,7 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         middle = ends[start]
         end = ends[middle] if middle < len(word) else 0
         rank = ranks.get(word[start:end]) if end else None
-        return None if rank is None else (rank, start, end)
+        return None if rank is None or rank >= below else (rank, start, end)
 
     heap = [found for start in range(len(word) - 1) if (found := pair(start))]
     heapq.heapify(heap)
@@ -115,26 +109,83 @@ class _Places(dict):
 
     def __missing__(self, unit: str) -> bytes:
         words = self.words
-        self[unit] = found = np.array([words.setdefault(w, len(words)) for w in self.split.findall(unit)], "<i4").tobytes()
+        found = [unit] if unit[unit[0] == " ":].isalpha() else self.split.findall(unit)
+        self[unit] = found = b"".join([words.setdefault(word, len(words)).to_bytes(4, "little") for word in found])
         return found
 
 
-def _blocks(ranks: dict[bytes, int], kind: pa.DataType):
-    """Turn texts into blocks: the distinct words as byte tokens, and each text as numbers of its words."""
-    of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+class _Merges:
+    """Finds all longer tokens within words by a tree of their bytes."""
+
+    GAP = 256
+
+    def __init__(self, ranks: dict[bytes, int], rules: dict[int, tuple[int, int]]) -> None:
+        nodes = {bytes([byte]): byte for byte in range(256)}
+        steps = {}
+        for token in ranks:
+            for end in range(2, len(token) + 1):
+                if token[:end] not in nodes:
+                    nodes[token[:end]] = len(nodes)
+                    steps[nodes[token[:end - 1]] * 257 + token[end - 1]] = nodes[token[:end]]
+        self.steps = np.array(sorted(steps), np.int64)
+        self.next = np.array([steps[step] for step in self.steps.tolist()], np.int64)
+        self.rank = np.full(len(nodes), -1, np.int64)
+        self.lost = np.zeros(len(nodes), bool)
+        for token, rank in ranks.items():
+            if len(token) > 1:
+                self.rank[nodes[token]], self.lost[nodes[token]] = (rank, False) if rank in rules else (-1, True)
+        self.letters = np.array([*(ord(letter(ranks[bytes([byte])])) for byte in range(256)), 0], "<u4")
+
+    def find(self, words: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """The words in letters, how many tokens each has within, these by word and rank, and words with one that has no rule."""
+        sizes = np.array([len(word) + 1 for word in words], np.int64)
+        data = np.full(sizes.sum(), self.GAP, np.int64)
+        of = np.repeat(np.arange(len(words)), sizes)
+        inside = np.ones(len(data), bool)
+        inside[np.cumsum(sizes) - 1] = False
+        data[inside] = np.frombuffer(b"".join(words), np.uint8)
+        at = np.flatnonzero(inside)
+        node, found, lost = data[at], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        while len(at) and len(self.steps):
+            at = at + 1
+            step = node * 257 + data[at]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            goes = self.steps[place] == step
+            at, node = at[goes], self.next[place[goes]]
+            whole = self.rank[node] >= 0
+            found.append(of[at[whole]] << 32 | self.rank[node[whole]])
+            lost.append(of[at[self.lost[node]]])
+        merges = np.sort(np.concatenate(found))
+        texts = self.letters[data].tobytes().decode("utf-32-le").split("\0")[:-1]
+        return texts, np.bincount(merges >> 32, minlength=len(words)), merges & 0xFFFFFFFF, np.unique(np.concatenate(lost))
+
+
+def _blocks(ranks: dict[bytes, int], within: _Merges, kind: pa.DataType):
+    """Turn texts into blocks: the distinct words with their merges, and each text as numbers of its words."""
     unit = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
     def close(places: _Places, ids: list, texts: list[bytes]) -> pa.RecordBatch:
         words = [word.encode() for word in places.words]
-        short = [word if len(word) <= LONG_WORD else b"" for word in words]
-        ends = np.cumsum([0, *map(len, short)])
-        parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(of_byte[np.frombuffer(b"".join(short), np.uint8)]))
-        long = [(i, np.array(merge_long(word, ranks), "<u4").tobytes()) for i, word in enumerate(words) if len(word) > LONG_WORD]
+        apart = {place for place, word in enumerate(words) if len(word) > LONG_WORD}
+        letters, counts, merges = [], [np.zeros(1, np.int64)], []
+        for at in range(0, len(words), LOOKED_UP):
+            part = [b"" if len(word) > LONG_WORD else word for word in words[at:at + LOOKED_UP]]
+            spelled, count, found, lost = within.find(part)
+            letters += spelled
+            counts.append(count)
+            merges.append(found.astype(np.int32))
+            apart.update((lost + at).tolist())
+        for place in apart:
+            letters[place] = ""
+        long = [(place, [ranks[words[place]]] if words[place] in ranks else merge_long(words[place], ranks)) for place in apart]
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)),
+                                         pa.array(np.concatenate([np.zeros(0, np.int32), *merges])))
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         return pa.RecordBatch.from_arrays([
-            whole(pa.array(ids, kind)), whole(pa.array(texts, pa.binary())), whole(parts),
-            whole(pa.array([i for i, _ in long], pa.int32())), whole(pa.array([ids for _, ids in long], pa.binary()))],
-            ["ids", "texts", "words", "long", "long_ids"])
+            whole(pa.array(ids, kind)), whole(pa.array(texts, pa.binary())), whole(pa.array(letters, pa.string())), whole(lists),
+            whole(pa.array([place for place, _ in long], pa.int32())),
+            whole(pa.array([np.array(found, "<u4").tobytes() for _, found in long], pa.binary()))],
+            ["ids", "texts", "words", "merges", "long", "long_ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, ids, texts, size = _Places(), [], [], 0
@@ -160,9 +211,9 @@ def _spell(schema: pa.Schema):
         for batch in batches:
             for row in range(len(batch)):
                 keys, texts, words, long, long_ids = (column[row].values for column in batch.columns)
-                spelled = words.flatten().to_numpy().astype("<u4")
-                ends = np.concatenate([[0], np.cumsum(np.diff(words.offsets.to_numpy()))]) * 4
-                data = spelled.tobytes()
+                letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
+                data = np.where(letters > 0xD7FF, letters - 0x801, letters - 1).astype("<u4").tobytes()
+                ends = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy())]) * 4
                 of_word = [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
                 for place, ids in zip(long.to_pylist(), long_ids.to_pylist()):
                     of_word[place] = ids
@@ -185,11 +236,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     key = docs.schema[id_col].dataType
     out = T.StructType([T.StructField(id_col, key), T.StructField("ids", T.BinaryType())])
     block = T.StructType([T.StructField("ids", T.ArrayType(key)), *T._parse_datatype_string(
-        "texts array<binary>, words array<array<long>>, long array<int>, long_ids array<binary>").fields])
-    pairs = merge_table(ranks)
-    blocks = docs.select(id_col, text_col).mapInArrow(_blocks(ranks, to_arrow_type(key)), block)
-    spelled = blocks.withColumn("words", F.transform("words", lambda word: encode_word(word, pairs)))
-    return spelled.mapInArrow(_spell(to_arrow_schema(out)), out)
+        "texts array<binary>, words array<string>, merges array<array<int>>, long array<int>, long_ids array<binary>").fields])
+    rules = merge_rules(ranks)
+    blocks = docs.select(id_col, text_col).mapInArrow(_blocks(ranks, _Merges(ranks, rules), to_arrow_type(key)), block)
+    spelled = blocks.withColumn("words", F.zip_with("words", "merges", lambda word, merges: encode_word(word, merges, rules)))
+    return spelled.drop("merges").mapInArrow(_spell(to_arrow_schema(out)), out)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

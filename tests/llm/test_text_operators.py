@@ -128,6 +128,16 @@ def test_encoding_matches_the_public_library(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_tokens_that_no_merge_reaches(spark):
+    """A made-up vocabulary: ``abc`` is a token without any two tokens to merge it from, ``dede`` has two ways."""
+    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"de": 257, b"dede": 258, b"ded": 70_000, b"aa": 70_001, b"abcd": 70_002}
+    plain = tiktoken.Encoding("made-up", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["abc", "xabc abcd", "dedededed", "aaaaa", "de" * 300 + "d", "aaa" * 700]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in byte_bpe.encode(docs, ranks).collect()}
+    assert found == {i: plain.encode_ordinary(text) for i, text in enumerate(texts)}
+
+
 def test_secrets_by_the_plain_rule(spark):
     """All credentials here are made up for the test."""
     texts = ["", None, "é password=abcdefgh1 Token: 'short' API_KEY : \"Zz+/_.=-99\"", "AKIA" + "Q" * 11 + " AKIA" + "7" * 12,
