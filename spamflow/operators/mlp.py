@@ -22,6 +22,8 @@ from spamflow.operators.sgd import ordered_for_training
 
 #: A network needs many optimiser steps in a row, so its shards are longer than those of the linear learners.
 SHARD_BATCHES = 100
+#: Rows that are worked on at once as a dense block, and numbers of the optimiser's arrays, which then stay in the cache.
+BLOCK_ROWS, BLOCK_NUMBERS = 128, 16_384
 from spamflow.session import ensure_workers_can_import
 
 
@@ -42,6 +44,17 @@ def _sigmoid(z):
     return 1.0 / (1.0 + np.exp(-np.clip(z, -500, 500)))
 
 
+def _dense_blocks(idx_list, val_list):
+    """(rows, columns, values) of a few sparse rows at a time, dense over the columns that they use."""
+    for at in range(0, len(idx_list), BLOCK_ROWS):
+        own = idx_list[at:at + BLOCK_ROWS]
+        columns, place = np.unique(np.concatenate(own).astype(np.int64), return_inverse=True)
+        values = np.zeros((len(own), len(columns)))
+        np.add.at(values, (np.repeat(np.arange(len(own)), [len(i) for i in own]), place),
+                  np.concatenate(val_list[at:at + BLOCK_ROWS]).astype(float))
+        yield slice(at, at + len(own)), columns, values
+
+
 class MlpState:
     """Parameters ``W1 (d x h), b1 (h), w2 (h), b2 (1)`` and, for Adam, two moments of each."""
 
@@ -59,6 +72,7 @@ class MlpState:
             flat = np.concatenate(params + [np.zeros(sum(self.sizes))] * 2)
         self.flat = np.asarray(flat, dtype=float)
         self.steps = steps
+        self.grads = None   # room for a step's gradients
 
     def views(self, part: int):
         """(W1, b1, w2, b2) views into parameters (0), first moments (1) or second moments (2)."""
@@ -75,47 +89,46 @@ class MlpState:
 
     def forward(self, idx_list, val_list):
         w1, b1, w2, b2 = self.views(0)
-        m = len(idx_list)
-        rows = np.repeat(np.arange(m), [len(i) for i in idx_list])
-        idx = np.concatenate(idx_list).astype(np.int64) if m else np.zeros(0, dtype=np.int64)
-        val = np.concatenate(val_list).astype(float) if m else np.zeros(0)
-        z1 = np.zeros((m, self.cfg.hidden))
-        np.add.at(z1, rows, val[:, None] * w1[idx])
+        z1 = np.zeros((len(idx_list), self.cfg.hidden))
+        for rows, columns, values in _dense_blocks(idx_list, val_list):
+            z1[rows] = values @ w1[columns]
         z1 += b1
         h1 = self.hidden(z1)
-        out = _sigmoid(h1 @ w2 + b2[0])
-        return rows, idx, val, z1, h1, out
+        return z1, h1, _sigmoid(h1 @ w2 + b2[0])
 
     def step(self, idx_list, val_list, y: np.ndarray) -> None:
-        cfg = self.cfg
-        rows, idx, val, z1, h1, out = self.forward(idx_list, val_list)
-        m = len(y)
-        w1, b1, w2, b2 = self.views(0)
+        cfg, m, size = self.cfg, len(y), sum(self.sizes)
+        z1, h1, out = self.forward(idx_list, val_list)
+        w1, _, w2, _ = self.views(0)
         d2 = out - y
-        g_w2 = (h1.T @ d2 + cfg.alpha * w2) / m
-        g_b2 = np.array([d2.mean()])
         deriv = h1 * (1.0 - h1) if cfg.activation == "logistic" else (z1 > 0).astype(float)
         d1 = np.outer(d2, w2) * deriv
-        g_w1 = cfg.alpha * w1
-        np.add.at(g_w1, idx, val[:, None] * d1[rows])
-        g_w1 /= m
-        g_b1 = d1.mean(axis=0)
-        grads = [g_w1, g_b1, g_w2, g_b2]
-        params = [w1, b1, w2, b2]
+        grads = self.grads = np.empty(size) if self.grads is None else self.grads
+        g_w1 = grads[:w1.size].reshape(w1.shape)
+        np.multiply(w1, cfg.alpha / m, out=g_w1)
+        for rows, columns, values in _dense_blocks(idx_list, val_list):
+            g_w1[columns] += values.T @ (d1[rows] / m)
+        grads[w1.size:] = np.concatenate([d1.mean(axis=0), (h1.T @ d2 + cfg.alpha * w2) / m, [d2.mean()]])
         self.steps += 1
+        rate = cfg.rate
         if cfg.solver == "adam":
-            m1 = self.views(1)
-            m2 = self.views(2)
-            rate = cfg.rate * np.sqrt(1 - cfg.beta2 ** self.steps) / (1 - cfg.beta1 ** self.steps)
-            for p, g, a, b in zip(params, grads, m1, m2):
+            rate *= np.sqrt(1 - cfg.beta2 ** self.steps) / (1 - cfg.beta1 ** self.steps)
+        room = np.empty(BLOCK_NUMBERS)
+        for at in range(0, size, BLOCK_NUMBERS):
+            end = min(at + BLOCK_NUMBERS, size)
+            change, term = grads[at:end], room[:end - at]
+            if cfg.solver == "adam":
+                a, b = self.flat[size + at:size + end], self.flat[2 * size + at:2 * size + end]
                 a *= cfg.beta1
-                a += (1 - cfg.beta1) * g
+                a += np.multiply(change, 1 - cfg.beta1, out=term)
                 b *= cfg.beta2
-                b += (1 - cfg.beta2) * g * g
-                p -= rate * a / (np.sqrt(b) + cfg.eps)
-        else:
-            for p, g in zip(params, grads):
-                p -= cfg.rate * g
+                np.multiply(change, 1 - cfg.beta2, out=term)
+                b += np.multiply(term, change, out=term)
+                np.sqrt(b, out=term)
+                term += cfg.eps
+                np.divide(a, term, out=change)
+            change *= rate
+            self.flat[at:end] -= change
 
     def predict_proba(self, idx_list, val_list) -> np.ndarray:
         return self.forward(idx_list, val_list)[-1]

@@ -1,6 +1,7 @@
 """Incremental learners on small made-up separable data."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -112,3 +113,18 @@ def test_linear_classifiers_separate_held_out_mail(spark, sf001, job):
 
     found = getattr(classifiers, job)(spark, sf001)
     assert found.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0] >= 0.9
+
+
+def test_network_needs_little_room_for_many_features():
+    """Scratch memory must not hold the hidden units once for each feature of each row."""
+    rng, width, n = np.random.default_rng(3), 300, 1000
+    idx, val = [np.arange(width)] * n, list(rng.random((n, width)))
+    state = mlp.MlpState(width, mlp.MlpConfig())
+    tracemalloc.start()
+    try:
+        state.step(idx, val, rng.integers(0, 2, n).astype(float))
+        state.predict_proba(idx, val)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 << 20, "one number for each feature, row and hidden unit would take 240 MB"
