@@ -5,6 +5,7 @@ producer batches one after another in the order of their arrival, and commits th
 epoch starts from the same models and no batch counts twice.  State folder: see :mod:`spamflow.streaming.mail`, plus::
 
     learned/epoch_id=n      log entries of batches and the models after epoch n
+    steps/n                 the same for each job of an epoch that takes several
     predictions/epoch_id=n  what loaded models say of each record
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spamflow.functions import text
-from spamflow.operators import incremental, reduce, sgd
+from spamflow.operators import batching, incremental, reduce, sgd
 from spamflow.operators.clusterers import CLUSTERERS
 from spamflow.operators.embeddings import WordVectors
 from spamflow.operators.features import IdfModel, with_text_columns
@@ -33,6 +34,9 @@ LEARNED_SCHEMA = f"model string, batch_seq long, {incremental.LEARNED_COLUMNS}"
 PREDICTION_SCHEMA = ("source string, batch_seq long, position int, label int, coords array<double>, prediction int, "
                      "model string")
 SEED = 5
+#: Producer batches that a task reads at most; the models of a longer micro-batch pass from job to job.
+JOB_BATCHES = 2_000
+ARRIVAL = ["received_at", "line_id"]
 
 
 @dataclass
@@ -120,30 +124,70 @@ def model_parts(rows: DataFrame | None) -> dict[str, dict[str, np.ndarray]]:
     return {name: incremental.parts_from(own) for name, own in rows.select("model", "part", "shape", "block", "values").toPandas().groupby("model")}
 
 
+def in_pieces(records: DataFrame, lines: DataFrame) -> list[DataFrame]:
+    """``records`` cut by the arrival of their ``lines`` into parts of at most ``JOB_BATCHES`` lines, in order."""
+    if lines.count() <= JOB_BATCHES:
+        return [records]
+    arrival = F.struct(F.unix_micros("received_at").alias("at"), F.col("line_id").alias("line"))
+    numbered = batching.sequence_numbers(lines.select(arrival.alias("arrival")), [], "arrival")
+    first = numbered.where((F.col("ordinal") % JOB_BATCHES == 0) & (F.col("ordinal") > 0)).select("ordinal", "arrival")
+    cuts = [F.struct(F.lit(r.arrival["at"]).cast("long").alias("at"), F.lit(r.arrival["line"]).cast("long").alias("line"))
+            for r in first.orderBy("ordinal").collect()]
+    pieces = []
+    for cut in cuts:
+        pieces.append(records.where(arrival < cut) if not pieces else records.where((arrival >= last) & (arrival < cut)))
+        last = cut
+    return [*pieces, records.where(arrival >= last)]
+
+
+def learn_epoch(pieces: list[DataFrame], state: str, epoch_id: int, names: list[str], width: int, make=new_model,
+                start: dict | None = None) -> None:
+    """Let every named model learn from ``pieces`` of feature rows, one after another, and commit logs and models."""
+    spark = pieces[0].sparkSession
+    key = F.md5(F.concat_ws(":", F.lit(SEED), "batch_seq", "position"))
+    parts = model_parts(latest_models(spark, state, epoch_id)) or start or {}
+
+    def learned(rows: DataFrame) -> DataFrame:
+        held = spark.sparkContext.broadcast(parts)
+
+        def begin(chain: tuple):
+            model = make(chain[0], width)
+            if chain[0] in held.value:
+                model.restore(held.value[chain[0]])
+            return model
+
+        rows = rows.withColumn("_key", key).withColumn("model", F.explode(F.array(*map(F.lit, names))))
+        return incremental.learn_in_order(rows, ["model"], "batch_seq", [*ARRIVAL, "_key"], begin)
+
+    if len(pieces) == 1:
+        commit(learned(pieces[0]), f"{state}/learned", epoch_id)
+        return
+    steps, kept = f"{state}/steps/{epoch_id}", F.col("log").isNotNull()
+    latest: dict[str, int] = {}
+    for number, rows in enumerate(pieces):
+        commit(learned(rows), steps, number)
+        done = spark.read.schema(LEARNED_SCHEMA).parquet(f"{steps}/epoch_id={number}")
+        news = model_parts(done.where(F.col("part").isNotNull()))
+        parts, latest = parts | news, latest | dict.fromkeys(news, number)
+    for name, number in latest.items():
+        kept |= (F.col("model") == name) & (F.col("epoch_id") == number)
+    every = read_committed(spark, steps, LEARNED_SCHEMA).where(F.col("epoch_id") < len(pieces))
+    commit(every.where(kept).drop("epoch_id"), f"{state}/learned", epoch_id)
+
+
 def train_models(stream: DataFrame, state: str, names: list[str], features: MailFeatures | MailVectors, labelled: bool = True,
                  make=new_model, start: dict | None = None, **trigger) -> None:
     """Update every named model once per new batch, with its records in a seeded order.
 
     Only records labelled exactly ham or spam count if ``labelled``.  Models begin untrained or with the arrays in ``start``.
     """
-    spark, arrival = stream.sparkSession, ["received_at", "line_id"]
-    key = F.md5(F.concat_ws(":", F.lit(SEED), "batch_seq", "position"))
+    spark = stream.sparkSession
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        with decode_new_batches(spark, batch, state, epoch_id, tuple(arrival)) as (_, records):
+        with decode_new_batches(spark, batch, state, epoch_id, tuple(ARRIVAL)) as (lines, records):
             records = records.where(text.label_value("label_text").isNotNull()) if labelled else records
-            rows = features.rows(records, ["batch_seq", *arrival, "position"]).withColumn("_key", key)
-            held = spark.sparkContext.broadcast(model_parts(latest_models(spark, state, epoch_id)) or start or {})
-            width = features.width
-
-            def begin(chain: tuple):
-                model = make(chain[0], width)
-                if chain[0] in held.value:
-                    model.restore(held.value[chain[0]])
-                return model
-
-            rows = rows.withColumn("model", F.explode(F.array(*map(F.lit, names))))
-            commit(incremental.learn_in_order(rows, ["model"], "batch_seq", [*arrival, "_key"], begin), f"{state}/learned", epoch_id)
+            pieces = [features.rows(piece, ["batch_seq", *ARRIVAL, "position"]) for piece in in_pieces(records, lines)]
+            learn_epoch(pieces, state, epoch_id, names, features.width, make, start)
 
     run_available(stream, process, f"{state}/checkpoint", **trigger)
 

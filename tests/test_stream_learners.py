@@ -78,6 +78,23 @@ def test_models_resume_save_and_load(spark, scratch, basis):
             assert [r.prediction for r in found] == [r.label for r in found]
 
 
+def test_a_long_micro_batch_is_learned_in_several_jobs(spark, scratch, monkeypatch):
+    names, known = CLASSIFIERS, features(spark)
+    write(spark, f"{scratch}/src", lines(5))
+    read, plain = [], incremental.learn_in_order
+    monkeypatch.setattr(incremental, "learn_in_order", lambda rows, *args: (
+        read.append(rows.select("batch_seq").distinct().count()), plain(rows, *args))[1])
+    for jobs, most in (("one", 100), ("three", 2)):
+        monkeypatch.setattr(learners, "JOB_BATCHES", most)
+        learners.train_models(stream_folder(spark, f"{scratch}/src", STREAM_LINE_SCHEMA), f"{scratch}/{jobs}", names, known)
+    assert read == [5, 2, 2, 1]
+    one, three = (learners.model_parts(learners.latest_models(spark, f"{scratch}/{s}")) for s in ("one", "three"))
+    assert one.keys() == three.keys() == set(names)
+    assert all(np.allclose(one[name][part], three[name][part]) for name in names for part in one[name])
+    logs = [sorted(learners.training_log(spark, f"{scratch}/{s}", "MLP", "n long").collect()) for s in ("one", "three")]
+    assert logs[0] == logs[1] and len(logs[0]) == 5
+
+
 def test_an_unfinished_save_is_no_model(spark, scratch):
     with pytest.raises(FileNotFoundError):
         model_store.load_bundle(spark, scratch, "tf", "SVM")
