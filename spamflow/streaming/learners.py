@@ -124,13 +124,14 @@ def model_parts(rows: DataFrame | None) -> dict[str, dict[str, np.ndarray]]:
     return {name: incremental.parts_from(own) for name, own in rows.select("model", "part", "shape", "block", "values").toPandas().groupby("model")}
 
 
-def in_pieces(records: DataFrame, lines: DataFrame) -> list[DataFrame]:
-    """``records`` cut by the arrival of their ``lines`` into parts of at most ``JOB_BATCHES`` lines, in order."""
-    if lines.count() <= JOB_BATCHES:
+def in_pieces(records: DataFrame, lines: DataFrame, most: int | None = None) -> list[DataFrame]:
+    """``records`` cut by the arrival of their ``lines`` into parts of at most ``most`` (``JOB_BATCHES``) lines, in order."""
+    most = most or JOB_BATCHES
+    if lines.count() <= most:
         return [records]
     arrival = F.struct(F.unix_micros("received_at").alias("at"), F.col("line_id").alias("line"))
     numbered = batching.sequence_numbers(lines.select(arrival.alias("arrival")), [], "arrival")
-    first = numbered.where((F.col("ordinal") % JOB_BATCHES == 0) & (F.col("ordinal") > 0)).select("ordinal", "arrival")
+    first = numbered.where((F.col("ordinal") % most == 0) & (F.col("ordinal") > 0)).select("ordinal", "arrival")
     cuts = [F.struct(F.lit(r.arrival["at"]).cast("long").alias("at"), F.lit(r.arrival["line"]).cast("long").alias("line"))
             for r in first.orderBy("ordinal").collect()]
     pieces = []

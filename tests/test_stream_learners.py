@@ -109,6 +109,16 @@ def test_training_stops_at_the_first_settled_batch(spark, scratch):
     assert [r.shift < 0.001 for r in log] == [False] * (len(log) - 1) + [True] and 1 < len(log) < 4
 
 
+def test_mail_is_reduced_once_for_all_passes(spark, scratch, monkeypatch):
+    write(spark, f"{scratch}/src", lines(4))
+    known, reduced = features(spark, True), []
+    monkeypatch.setattr(learners.MailFeatures, "rows", lambda self, *args, plain=learners.MailFeatures.rows: (
+        reduced.append(1), plain(self, *args))[1])
+    monkeypatch.setattr(clusters, "STOP_SHIFT", -1.0)
+    log = clusters.converge(lambda: stream_folder(spark, f"{scratch}/src", STREAM_LINE_SCHEMA), spark, f"{scratch}/state", known, 2)
+    assert log.groupBy("epoch").count().count() == 2 and len(reduced) == 1
+
+
 def test_models_need_no_shuffled_features(spark):
     records = spark.createDataFrame([("train", 0, 0, "agenda", "b", "ham")], "source string, batch_seq long, position int, subject string, body string, label_text string")
     plan = features(spark).rows(records, ["position"])._jdf.queryExecution().executedPlan().toString()
