@@ -135,10 +135,12 @@ class MlpState:
 
 
 def _train_partition(width: int, cfg: MlpConfig, start_bc):
+    """Train the shards of a task one by one; their average, weighted by examples, is all that leaves the task."""
     def run(batches):
         state = None
         shard = None
-        n = 0
+        n = seen = 0
+        total = None        # of the shards so far: parameters times examples
         pending = None      # (batch id, idx list, val list, labels)
 
         def flush():
@@ -147,9 +149,12 @@ def _train_partition(width: int, cfg: MlpConfig, start_bc):
                 state.step(pending[1], pending[2], np.asarray(pending[3], dtype=float))
             pending = None
 
-        def emit():
+        def add():
+            nonlocal seen, total
             vec = np.append(state.flat, state.steps - start_bc.value[1])
-            return parameters.blocks_frame(shard, n, vec)
+            vec *= n
+            total = vec if total is None else np.add(total, vec, out=total)
+            seen += n
 
         for pdf in batches:
             for sh, batch, label, idx, val in zip(pdf["shard"], pdf["batch_id"], pdf["label"], pdf["indices"],
@@ -157,7 +162,7 @@ def _train_partition(width: int, cfg: MlpConfig, start_bc):
                 if sh != shard:
                     if state is not None:
                         flush()
-                        yield emit()
+                        add()
                     shard, n = sh, 0
                     state = MlpState(width, cfg, start_bc.value[0].copy(), start_bc.value[1])
                 if pending is None or pending[0] != batch:
@@ -169,7 +174,9 @@ def _train_partition(width: int, cfg: MlpConfig, start_bc):
                 n += 1
         if state is not None:
             flush()
-            yield emit()
+            add()
+            total /= seen
+            yield parameters.blocks_frame(shard, seen, total)
 
     return run
 

@@ -2,8 +2,10 @@
 
 import hashlib
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +130,17 @@ def test_network_needs_little_room_for_many_features():
     finally:
         tracemalloc.stop()
     assert peak < 20 << 20, "one number for each feature, row and hidden unit would take 240 MB"
+
+
+def test_a_task_returns_one_network_for_all_its_shards():
+    cfg, rng = mlp.MlpConfig(hidden=3), np.random.default_rng(4)
+    start = mlp.MlpState(5, cfg)
+    held = SimpleNamespace(value=(start.flat, 0.0))
+    rows = pd.DataFrame({"shard": [0] * 4 + [1] * 2, "batch_id": [0, 0, 1, 1, 2, 2], "label": [0.0, 1.0] * 3,
+                         "indices": [np.arange(5)] * 6, "values": list(rng.normal(size=(6, 5)))})
+    run = mlp._train_partition(5, cfg, held)
+    both = pd.concat(run(iter([rows])))
+    alone = [pd.concat(run(iter([own]))) for _, own in rows.groupby("shard")]
+    assert len(both) == len(alone[0]) and set(both["n"]) == {6}
+    first, second = (np.concatenate(own["values"].to_list()) for own in alone)
+    assert np.allclose(np.concatenate(both["values"].to_list()), (4 * first + 2 * second) / 6)
