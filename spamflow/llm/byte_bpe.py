@@ -11,7 +11,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -33,6 +32,8 @@ BLOCK_BYTES = 4 << 20
 LOOKED_UP = 20_000
 #: Longer words are merged with a heap, whose time does not grow with the square of the length.
 LONG_WORD = 1024
+#: Texts that are decoded together.
+DECODED_ROWS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -243,16 +244,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     return spelled.drop("merges").mapInArrow(_spell(to_arrow_schema(out)), out)
 
 
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for: their pieces one after the other."""
+def _join(pieces: dict[int, bytes]):
+    """Put the pieces of a few texts at a time together, so that a worker never holds the bytes of a whole batch."""
 
-    @F.pandas_udf(T.BinaryType())
-    def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = {rank: token for token, rank in ranks.items()}
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series([b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in batch], dtype=object)
+            for at in range(0, len(batch), DECODED_ROWS):
+                part = batch[at:at + DECODED_ROWS].to_pylist()
+                yield pa.array([b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in part], pa.binary())
+
+    return run
 
-    return join(ids)
+
+def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """The bytes that token ids stand for: their pieces one after the other."""
+    return F.arrow_udf(_join({rank: token for token, rank in ranks.items()}), T.BinaryType())(ids)
 
 
 def multilingual_ranks(folder: str | None = None) -> dict[bytes, int]:

@@ -128,6 +128,13 @@ def test_encoding_matches_the_public_library(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_a_large_batch_is_decoded_in_parts():
+    ids = pa.array([b"\1\0\0\0" * (i % 3) for i in range(1000)], pa.binary())
+    parts = list(byte_bpe._join({1: b"ab"})(iter([ids])))
+    assert max(map(len, parts)) <= 256
+    assert [text for part in parts for text in part.to_pylist()] == [b"ab" * (i % 3) for i in range(1000)]
+
+
 def test_tokens_that_no_merge_reaches(spark):
     """A made-up vocabulary: ``abc`` is a token without any two tokens to merge it from, ``dede`` has two ways."""
     ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"de": 257, b"dede": 258, b"ded": 70_000, b"aa": 70_001, b"abcd": 70_002}
