@@ -12,7 +12,7 @@ from spamflow.sources.tables import read_table
 from spamflow.streaming import learners
 
 
-@pytest.mark.parametrize("most_held", [0, 1000])
+@pytest.mark.parametrize("most_held", [0, 2, 1000])
 def test_documents_are_averages_over_all_tokens(spark, most_held):
     vectors = {"cash": [1.0, 2.0], "lunch": [-3.0, 0.5]}
     docs = {0: ["cash", "cash", "unknown", "lunch"], 1: [], 2: ["unknown"], 3: ["lunch"]}
@@ -26,6 +26,14 @@ def test_documents_are_averages_over_all_tokens(spark, most_held):
         assert np.allclose(got[i][1], plain)
 
 
+def test_only_rare_words_of_a_large_vocabulary_are_joined(spark):
+    words = embeddings.WordVectors(spark.createDataFrame([("often", [1.0]), ("rare", [2.0])], embeddings.VECTOR_SCHEMA), 1, 1)
+    docs = spark.createDataFrame([(1, ["often", "often", "rare", "new"]), (2, ["often"])], "id int, tokens array<string>")
+    assert {r.id: r.embedding for r in words.embed(docs, ["id"]).collect()} == {1: [1.0], 2: [1.0]}
+    held, often, others = words._held_and_joined(docs, "tokens")
+    assert list(held.value[0]) == [r.word for r in often.collect()] == ["often"] and [r.word for r in others.collect()] == ["rare"]
+
+
 def test_the_network_learns_and_is_tested_on_streams(spark, sf0001):
     state = fresh_dir(spark, "word2vec-test")
     row = stream_word2vec_classifier(spark, sf0001, state).first()
